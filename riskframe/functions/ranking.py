@@ -20,26 +20,21 @@ from pyspark.sql import functions as F
 
 #: Sampled rows per slice used to place the slice bounds.
 SAMPLE_PER_SLICE = 64
+#: Inputs up to this many rows are totalled in one window per group without slicing.
+SINGLE_TASK_ROWS = 1_000_000
 
 
 def _slices(df: DataFrame) -> int:
     return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
 
 
-def _sort_key(row: tuple) -> tuple:
-    return tuple(v for v in row)
-
-
-def _sample_bounds(df: DataFrame, keys: Sequence[str], n: int, seed: int = 17) -> list[tuple]:
+def _sample_bounds(df: DataFrame, keys: Sequence[str], n: int, total: int, seed: int = 17) -> list[tuple]:
     """Up to n-1 distinct key tuples splitting the rows into n slices of similar size."""
-    if n <= 1:
-        return []
-    total = df.count()
-    if total == 0:
+    if n <= 1 or total == 0:
         return []
     fraction = min(1.0, SAMPLE_PER_SLICE * n / total)
     sample = df.select(*keys).dropna().sample(False, fraction, seed).collect()
-    rows = sorted((tuple(r) for r in sample), key=_sort_key)
+    rows = sorted(tuple(r) for r in sample)
     if not rows:
         return []
     picked = []
@@ -90,11 +85,19 @@ def running_totals(
     """
     n = num_slices or _slices(df)
     group_cols = list(group_cols)
+    total = df.count() if n > 1 else 0
+    if n > 1 and num_slices is None and total <= SINGLE_TASK_ROWS:
+        n = 1
+    if n == 1:
+        whole = Window.partitionBy(*group_cols).orderBy(*order_cols).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        return df.withColumns({name: F.sum(expr).over(whole) for name, expr in sums.items()})
     order_names = [f"__k{i}" for i in range(len(order_cols))]
     tmp = {f"__v_{name}": expr for name, expr in sums.items()}
     keyed = df.withColumns({**dict(zip(order_names, order_cols)), **tmp})
     keys = group_cols + order_names
-    bounds = _sample_bounds(keyed, keys, n)
+    bounds = _sample_bounds(keyed, keys, n, total)
     sliced = keyed.withColumn("__slice", _slice_expr(keys, bounds))
     totals = sliced.groupBy("__slice", *group_cols).agg(*[F.sum(c).alias(f"__t_{c}") for c in tmp])
     before = Window.partitionBy(*group_cols).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)

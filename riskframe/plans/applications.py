@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import cleaning, merge, quality
-from riskframe.session import materialize, run_dir, write_parquet
-from riskframe.sources.tables import read_applicants, read_bureau
+from riskframe.session import run_dir, shared_stage, write_parquet
+from riskframe.sources.tables import read_applicants, read_bureau, table_path
 
 #: Applicant attributes whose loaded domain is profiled.
 PROFILED_ATTRIBUTES = [
@@ -22,8 +22,11 @@ def merged_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean modelling table, materialized in the shared checkpoint folder."""
-    return materialize(cleaning.clean_applications(merged_applications(spark, data_dir))[0])
+    """The clean modelling table, materialized once per session and input state."""
+    inputs = [table_path(data_dir, "applicants"), table_path(data_dir, "bureau_reports")]
+    return shared_stage(
+        spark, "clean", inputs, lambda: cleaning.clean_applications(merged_applications(spark, data_dir))[0]
+    )
 
 
 def application_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskframe.operators import evaluation as ev
 from riskframe.operators import scorecard as sc
 from riskframe.operators.quality import first_loaded
+from riskframe.session import materialize
 from riskframe.sources.tables import read_applicants, read_bureau, read_runs, read_scores
 
 FINAL_RUN = "lr_full_final"
@@ -93,7 +94,7 @@ def decile_assignment(spark: SparkSession, data_dir: str, run: str = FINAL_RUN)
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaderboard of all runs."""
-    scored = scored_rows(spark, data_dir).checkpoint(eager=True)
+    scored = materialize(scored_rows(spark, data_dir))
     return ev.model_comparison(scored, read_runs(spark, data_dir))
 
 

@@ -8,14 +8,20 @@ from pyspark.sql import functions as F
 from riskframe.operators import binning, selection
 from riskframe.operators.binning import MODEL_VARIABLES, NUMERIC_VARIABLES, TEXT_VARIABLES
 from riskframe.plans.applications import clean_table, merged_applications
-from riskframe.session import materialize, run_dir, write_parquet
+from riskframe.session import materialize, run_dir, shared_stage, write_parquet
+from riskframe.sources.tables import table_path
 from riskframe.sources.tables import read_bin_plan
 
 
 def clean_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Goods and bads per value of the 27 variables over the clean applications."""
-    stacked = binning.stack_variables(clean_table(spark, data_dir), NUMERIC_VARIABLES, TEXT_VARIABLES)
-    return materialize(binning.value_counts(stacked))
+    inputs = [table_path(data_dir, "applicants"), table_path(data_dir, "bureau_reports")]
+
+    def build():
+        stacked = binning.stack_variables(clean_table(spark, data_dir), NUMERIC_VARIABLES, TEXT_VARIABLES)
+        return binning.value_counts(stacked)
+
+    return shared_stage(spark, "clean_counts", inputs, build)
 
 
 def fine_bin_table(counts: DataFrame) -> DataFrame:

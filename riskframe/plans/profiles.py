@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.operators import profile, rollrate
 from riskframe.operators.quality import first_loaded
 from riskframe.plans.applications import clean_table, merged_applications
-from riskframe.session import run_dir
+from riskframe.session import materialize, run_dir
 from riskframe.sources.tables import read_bureau
 
 
@@ -53,7 +53,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roll_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled 30-to-60 and 60-to-90 day transitions per window; writes one wide matrix per window."""
-    long = rollrate.roll_rate_matrix(merged_applications(spark, data_dir)).checkpoint(eager=True)
+    long = materialize(rollrate.roll_rate_matrix(merged_applications(spark, data_dir)))
     out = run_dir(spark, "roll_rate_matrix")
     for window in rollrate.WINDOW_PAIRS:
         rollrate.roll_rate_wide(long, window).coalesce(1).write.csv(f"{out}/{window}", header=True)

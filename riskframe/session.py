@@ -35,10 +35,46 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and continue from the written copy.
+    """Write ``df`` once into the shared folder and continue from the written table.
 
     Used for intermediate tables that several later steps read, so they are
-    neither recomputed per step nor lost with an executor.
+    computed once and are not lost with an executor.  Writing Parquet keeps
+    the computation to a single pass, where ``checkpoint`` would run the
+    plan twice unless it was persisted first.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return write_parquet(df, run_dir(df.sparkSession, "stage"))
+
+
+def input_signature(spark: SparkSession, paths: list[str]) -> tuple:
+    """(path, length, modification time) of each input, read through the Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    sig = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            sig.append((p, -1, -1))
+            continue
+        summary = fs.getContentSummary(path)
+        status = fs.getFileStatus(path)
+        sig.append((p, int(summary.getLength()), int(status.getModificationTime())))
+    return tuple(sig)
+
+
+_STAGES: dict = {}
+
+
+def shared_stage(spark: SparkSession, name: str, inputs: list[str], build) -> DataFrame:
+    """A materialized intermediate table, reused by later jobs of the same session.
+
+    The table is rebuilt when the session, the shared folder or the size or
+    modification time of any input changes.
+    """
+    key = (id(spark._jsparkSession), shared_dir(spark), name, input_signature(spark, inputs))
+    hit = _STAGES.get(key)
+    if hit is not None:
+        return hit
+    table = materialize(build())
+    _STAGES[key] = table
+    return table
