@@ -25,15 +25,16 @@ INVALID_INCOME = (-0.5, 0.0)
 #: Text columns where an exactly empty value marks a blank form field.
 BLANK_CHECKED = ["gender", "marital_status", "education", "profession", "residence_type"]
 
-#: Quarantine rules in the order they are tried; a row gets the first it fails.
-RULES: list[tuple[str, Column]] = [
-    ("bad_age", F.col("age").isin(*INVALID_AGE)),
-    ("bad_income", F.col("income").isin(*INVALID_INCOME)),
-    *[(f"blank_{c}", F.col(c) == "") for c in BLANK_CHECKED],
-    ("null_dependents", F.col("dependents").isNull()),
-    ("null_trades_6m", F.col("trades_6m").isNull()),
-    ("null_home_loan", F.col("home_loan").isNull()),
-]
+def rules() -> list[tuple[str, Column]]:
+    """Quarantine rules in the order they are tried; a row gets the first it fails."""
+    return [
+        ("bad_age", F.col("age").isin(*INVALID_AGE)),
+        ("bad_income", F.col("income").isin(*INVALID_INCOME)),
+        *[(f"blank_{c}", F.col(c) == "") for c in BLANK_CHECKED],
+        ("null_dependents", F.col("dependents").isNull()),
+        ("null_trades_6m", F.col("trades_6m").isNull()),
+        ("null_home_loan", F.col("home_loan").isNull()),
+    ]
 
 #: Left-closed band edges and labels.
 AGE_BANDS = ([25, 61], ["Youth", "Adults", "Seniors"])
@@ -48,9 +49,9 @@ def fails(rule: Column) -> Column:
     return F.coalesce(rule, F.lit(False))
 
 
-def first_failed_rule(rules: Sequence[tuple[str, Column]] = RULES) -> Column:
+def first_failed_rule(checks: Sequence[tuple[str, Column]] | None = None) -> Column:
     expr = None
-    for name, cond in rules:
+    for name, cond in checks or rules():
         expr = F.when(fails(cond), F.lit(name)) if expr is None else expr.when(fails(cond), F.lit(name))
     return expr
 
@@ -58,7 +59,7 @@ def first_failed_rule(rules: Sequence[tuple[str, Column]] = RULES) -> Column:
 def drop_invalid_values(df: DataFrame) -> DataFrame:
     """Step 1: drop sentinel ages and incomes, blanks in five text columns, and null dependents."""
     keep = F.lit(True)
-    for _, cond in RULES[:8]:
+    for _, cond in rules()[:8]:
         keep = keep & ~fails(cond)
     return df.where(keep)
 

@@ -22,7 +22,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return round(v, 6) + 0.0
     if hasattr(v, "item"):
         return _norm(v.item())
     if isinstance(v, (list, tuple)):
