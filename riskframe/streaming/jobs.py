@@ -52,23 +52,29 @@ def applicant_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_target(spark, f"{out}/table", APPLICANT_OUTPUT)
 
 
+def load_seq_batches(source: DataFrame, batches: int) -> list[DataFrame]:
+    """``batches`` consecutive load_seq ranges of equal width covering the source."""
+    bounds = source.agg(F.min("load_seq").alias("lo"), F.max("load_seq").alias("hi")).first()
+    if bounds["lo"] is None:
+        return []
+    lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    width = max(1, -(-(hi - lo + 1) // batches))
+    return [
+        source.where((F.col("load_seq") >= lo + b * width) & (F.col("load_seq") < lo + (b + 1) * width))
+        for b in range(batches)
+    ]
+
+
 def merge_bureau_batches(spark: SparkSession, source: DataFrame, target: str, batches: int = 8) -> None:
     """Insert-only merge of bureau pulls in ``batches`` consecutive load_seq ranges.
 
     A ``_committed`` marker per batch lets a restarted run skip finished
     batches; re-running a batch rewrites the same rows.
     """
-    bounds = source.agg(F.min("load_seq").alias("lo"), F.max("load_seq").alias("hi")).first()
-    if bounds["lo"] is None:
-        return
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    width = max(1, -(-(hi - lo + 1) // batches))
-    for b in range(batches):
-        start, stop = lo + b * width, lo + (b + 1) * width
+    for b, batch in enumerate(load_seq_batches(source, batches)):
         marker = f"{target}_committed/{b}"
         if path_exists(spark, marker):
             continue
-        batch = source.where((F.col("load_seq") >= start) & (F.col("load_seq") < stop))
         insert_new_keys(batch, target, b)
         spark.createDataFrame([(b,)], "batch_id long").write.mode("overwrite").parquet(marker)
 
