@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import evaluation as ev
 from riskframe.operators import scorecard as sc
-from riskframe.operators.quality import first_loaded
 from riskframe.session import materialize
 from riskframe.sources.tables import read_applicants, read_bureau, read_runs, read_scores
 
@@ -27,9 +26,12 @@ def distinct_scores(spark: SparkSession, data_dir: str, run: str | None = None)
 
 
 def first_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label of each id's first-loaded applicant row (may be null)."""
-    return first_loaded(read_applicants(spark, data_dir).select("application_id", "label", "load_seq")).select(
-        "application_id", "label"
+    """Label of each id's first-loaded applicant row (may be null).
+
+    A scalar ``min_by`` keeps the aggregate hash-based with a partial step.
+    """
+    return read_applicants(spark, data_dir).groupBy("application_id").agg(
+        F.min_by("label", "load_seq").alias("label")
     )
 
 
@@ -137,8 +139,8 @@ def misclassification_rate(spark: SparkSession, data_dir: str, run: str = FINAL_
 
 def loss_rows(spark: SparkSession, data_dir: str, run: str | None = FINAL_RUN) -> DataFrame:
     """Distinct scored rows with the first-loaded label and the first bureau balance as exposure."""
-    ead = first_loaded(read_bureau(spark, data_dir).select("application_id", "outstanding_balance", "load_seq")).select(
-        "application_id", F.col("outstanding_balance").alias("ead")
+    ead = read_bureau(spark, data_dir).groupBy("application_id").agg(
+        F.min_by("outstanding_balance", "load_seq").alias("ead")
     )
     return with_label(distinct_scores(spark, data_dir, run), spark, data_dir).join(ead, "application_id", "left")
 

@@ -1,4 +1,4 @@
-"""Order-free comparison of a Spark result with a reference result."""
+"""Order-free comparison of a Spark result with the DuckDB result of the same query."""
 
 import math
 

@@ -1,4 +1,4 @@
-"""Each query with a reference SQL file gives the same rows as that SQL run by DuckDB."""
+"""Each query with an SQL statement beside its code gives the same rows as DuckDB running that statement."""
 
 import importlib
 import os
@@ -32,7 +32,7 @@ FOLDERS = ["sf0.001", "odd"]
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_duckdb_sql(spark, name, folder):
     data_dir = os.path.join(data_root(), folder)
     if not os.path.isdir(data_dir):
         pytest.skip(f"no {folder} tables")
