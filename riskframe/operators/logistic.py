@@ -3,27 +3,33 @@
 Rows are first reduced to distinct feature patterns with their row and bad
 counts; the binomial likelihood depends on nothing else, so every fit runs
 over the (much smaller) pattern table with the row count as weight.  The
-fit itself is MLlib's iteratively reweighted least squares; only
-coefficients and k x k matrices reach the driver.
+fit is Newton-Raphson (iteratively reweighted least squares): each
+iteration is one pass in which every task reduces its rows to the score
+vector and Fisher information with numpy and Spark adds the task results.
+Model searches fit all their candidate models in that same pass, so a
+search step costs a few Spark jobs however many models it tries.
+Only coefficients and k x k matrices reach the driver.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 
 from riskframe.functions.stats import normal_two_sided_p
 
 MAX_ITER = 25
-EPSILON = 1e-8
+#: A fit has converged when its next Newton step would raise the log-likelihood by less than this.
+EPSILON = 1e-10
 #: Relative residual variance below which a feature counts as collinear with earlier ones.
 ALIAS_TOL = 1e-7
 DEFAULT_FEATURES = ["woe_dpd30_12m", "woe_cc_util_12m", "woe_trades_12m", "woe_inquiries_12m"]
@@ -37,10 +43,6 @@ def pattern_table(df: DataFrame, features: Sequence[str], label: str = "label")
     )
 
 
-def _softplus(eta: Column) -> Column:
-    return F.when(eta > 30, eta).otherwise(F.log1p(F.exp(eta)))
-
-
 @dataclass
 class LogitFit:
     features: list[str]
@@ -81,24 +83,55 @@ class LogitFit:
         return {t: float(inv[i, i]) for i, t in enumerate(self.kept)}
 
 
-def _moment_aggs(features: Sequence[str]) -> list[Column]:
-    cols = [F.lit(1.0)] + [F.col(f) for f in features]
-    aggs = [F.sum("n").alias("N"), F.sum("bads").alias("B")]
-    for i in range(len(cols)):
-        for j in range(i, len(cols)):
-            aggs.append(F.sum(F.col("n") * cols[i] * cols[j]).alias(f"g_{i}_{j}"))
-    return aggs
+def _partition_sums(patterns: DataFrame, features: Sequence[str], models: Sequence[tuple[list[int], np.ndarray | None]]) -> np.ndarray:
+    """Sums over the pattern rows for several models, as one flat vector.
+
+    ``models`` holds, per model, the positions of its columns in
+    ``[1, *features]`` and its coefficients.  With coefficients the model
+    contributes the log-likelihood ``bads eta - n log(1 + e^eta)``, the score
+    ``(bads - n mu) x`` and the Fisher information ``n mu (1 - mu) x x'``;
+    without them, the row and bad totals and the cross-product ``n x x'``.
+    Each task reduces its Arrow batches with numpy, and Spark adds the
+    per-task vectors, so one pass serves every model and only the sums
+    reach the driver.
+    """
+    sizes = [(1 + len(idx) + len(idx) ** 2) if beta is not None else (2 + len(idx) ** 2) for idx, beta in models]
+    total = int(sum(sizes))
+    names = list(features)
+
+    def reduce_partition(batches):
+        acc = np.zeros(total)
+        for batch in batches:
+            n = batch["n"].to_numpy(dtype=float)
+            bads = batch["bads"].to_numpy(dtype=float)
+            x_all = np.column_stack([np.ones(len(batch))] + [batch[f].to_numpy(dtype=float) for f in names])
+            off = 0
+            for (idx, beta), size in zip(models, sizes):
+                x = x_all[:, idx]
+                k = len(idx)
+                if beta is None:
+                    acc[off] += n.sum()
+                    acc[off + 1] += bads.sum()
+                    acc[off + 2:off + size] += (x.T @ (x * n[:, None])).ravel()
+                else:
+                    eta = x @ beta
+                    mu = 1.0 / (1.0 + np.exp(-eta))
+                    acc[off] += float(np.sum(bads * eta - n * np.logaddexp(0.0, eta)))
+                    acc[off + 1:off + 1 + k] += x.T @ (bads - n * mu)
+                    acc[off + 1 + k:off + size] += (x.T @ (x * (n * mu * (1.0 - mu))[:, None])).ravel()
+                off += size
+        yield pd.DataFrame({"sums": [acc]})
+
+    parts = patterns.select("n", "bads", *names).mapInPandas(reduce_partition, "sums array<double>")
+    row = parts.select(Summarizer.sum(array_to_vector("sums")).alias("sums")).first()
+    return np.asarray(row["sums"].toArray()) if row and row["sums"] is not None else np.zeros(total)
 
 
 def gram(patterns: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, float, float]:
     """Row-weighted cross-products of [1, features], and the row and bad totals, in one pass."""
-    r = patterns.agg(*_moment_aggs(features)).first()
     k = len(features) + 1
-    g = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            g[i, j] = g[j, i] = float(r[f"g_{i}_{j}"] or 0.0)
-    return g, float(r["N"] or 0.0), float(r["B"] or 0.0)
+    sums = _partition_sums(patterns, features, [(list(range(k)), None)])
+    return sums[2:].reshape(k, k), float(sums[0]), float(sums[1])
 
 
 def non_aliased(g: np.ndarray, features: Sequence[str], tol: float = ALIAS_TOL) -> list[str]:
@@ -114,47 +147,75 @@ def non_aliased(g: np.ndarray, features: Sequence[str], tol: float = ALIAS_TOL)
     return [features[j - 1] for j in kept_idx[1:]]
 
 
-def saturated_loglik(patterns: DataFrame) -> float:
-    """Log-likelihood of the model that fits every pattern's bad share exactly."""
-    share = F.col("bads") / F.col("n")
-    term = F.when(F.col("bads") > 0, F.col("bads") * F.log(share)).otherwise(0.0) + F.when(
-        F.col("bads") < F.col("n"), (F.col("n") - F.col("bads")) * F.log(F.lit(1.0) - share)
-    ).otherwise(0.0)
-    return float(patterns.agg(F.sum(term)).first()[0] or 0.0)
-
-
-def fisher_information(patterns: DataFrame, names: Sequence[str], beta: np.ndarray) -> np.ndarray:
-    """X'WX at the estimates, with the intercept first, in one aggregation."""
-    cols = [F.lit(1.0)] + [F.col(f) for f in names]
-    eta = F.lit(float(beta[0]))
-    for c, b in zip(cols[1:], beta[1:]):
-        eta = eta + F.lit(float(b)) * c
-    mu = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
-    w = F.col("n") * mu * (F.lit(1.0) - mu)
-    aggs = [F.sum(w * cols[i] * cols[j]).alias(f"h_{i}_{j}") for i in range(len(cols)) for j in range(i, len(cols))]
-    r = patterns.agg(*aggs).first()
-    k = len(cols)
-    h = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            h[i, j] = h[j, i] = float(r[f"h_{i}_{j}"] or 0.0)
-    return h
-
-
-def _glm_fit(patterns: DataFrame, names: Sequence[str], max_iter: int, epsilon: float):
-    """MLlib binomial GLM on pattern rows weighted by their row count."""
-    assembler = VectorAssembler(inputCols=list(names), outputCol="__x")
-    data = assembler.transform(patterns).withColumn("__y", F.col("bads") / F.col("n"))
-    glm = GeneralizedLinearRegression(
-        family="binomial", link="logit", featuresCol="__x", labelCol="__y", weightCol="n",
-        maxIter=max_iter, tol=epsilon, regParam=0.0, fitIntercept=True,
-    )
-    model = glm.fit(data)
-    beta = np.array([model.intercept, *model.coefficients.toArray()])
-    se = list(model.summary.coefficientStandardErrors)
-    # MLlib lists the intercept last.
-    se = np.array([se[-1], *se[:-1]])
-    return beta, se, float(model.summary.deviance)
+def _newton_pass(patterns: DataFrame, models: Mapping[int, tuple[Sequence[str], np.ndarray]]) -> dict[int, tuple]:
+    """Score vector, Fisher information and log-likelihood of several models in one pass."""
+    features = sorted({f for names, _ in models.values() for f in names})
+    pos = {f: i + 1 for i, f in enumerate(features)}
+    layout = [([0] + [pos[f] for f in names], np.asarray(beta, dtype=float)) for names, beta in models.values()]
+    sums = _partition_sums(patterns, features, layout)
+    out = {}
+    off = 0
+    for m, (idx, _) in zip(models, layout):
+        k = len(idx)
+        out[m] = (sums[off + 1:off + 1 + k], sums[off + 1 + k:off + 1 + k + k * k].reshape(k, k), float(sums[off]))
+        off += 1 + k + k * k
+    return out
+
+
+def newton_fit_many(
+    patterns: DataFrame,
+    models: Sequence[Sequence[str]],
+    starts: Sequence[np.ndarray],
+    max_iter: int = MAX_ITER,
+    epsilon: float = EPSILON,
+) -> list[tuple[np.ndarray, np.ndarray, float, bool]]:
+    """Newton-Raphson (IRLS) maximum likelihood for several models at once.
+
+    Every iteration is one aggregation over the pattern table that serves
+    all models still iterating.  A model has converged when the
+    log-likelihood gain its next Newton step would bring is below
+    ``epsilon`` (the coefficients are then within about sqrt(2 epsilon)
+    standard errors of the maximum); a step that lowers the log-likelihood
+    is halved.  Returns (coefficients, information matrix at
+    the coefficients, log-likelihood, converged) per model.
+    """
+    state = {m: [np.asarray(b, dtype=float), None, None] for m, b in enumerate(starts)}
+    done: dict[int, tuple] = {}
+    halvings = {m: 0 for m in state}
+    for _ in range(max_iter + 1):
+        active = {m: (models[m], st[0]) for m, st in state.items() if m not in done}
+        if not active:
+            break
+        stats = _newton_pass(patterns, active)
+        for m, (score, h, ll) in stats.items():
+            beta, prev_beta, prev_ll = state[m]
+            if prev_ll is not None and ll < prev_ll - 1e-9 * (abs(prev_ll) + 1.0) and halvings[m] < 30:
+                halvings[m] += 1
+                state[m] = [(beta + prev_beta) / 2.0, prev_beta, prev_ll]
+                continue
+            halvings[m] = 0
+            try:
+                step = np.linalg.solve(h, score)
+            except np.linalg.LinAlgError:
+                step = np.linalg.lstsq(h, score, rcond=None)[0]
+            gain = float(score @ step) / 2.0
+            if not np.isfinite(gain) or gain < epsilon:
+                done[m] = (beta, h, ll, bool(np.isfinite(gain)))
+                continue
+            state[m] = [beta + step, beta, ll]
+    for m, st in state.items():
+        if m not in done:
+            beta, _, _ = st
+            score, h, ll = _newton_pass(patterns, {m: (models[m], beta)})[m]
+            done[m] = (beta, h, ll, False)
+    return [done[m] for m in range(len(models))]
+
+
+def _covariance(h: np.ndarray) -> np.ndarray:
+    try:
+        return np.linalg.inv(h)
+    except np.linalg.LinAlgError:
+        return np.linalg.pinv(h)
 
 
 def fit_many(
@@ -162,43 +223,46 @@ def fit_many(
     models: Sequence[Sequence[str]],
     max_iter: int = MAX_ITER,
     epsilon: float = EPSILON,
-    with_covariance: bool = False,
+    warm: LogitFit | None = None,
+    g: tuple[np.ndarray, float, float, list[str]] | None = None,
 ) -> list[LogitFit]:
     """Fit several logistic models on the same pattern table.
 
-    Constant and collinear features are found from one cross-product pass and
-    left out.  Each fit is MLlib's iteratively reweighted least squares over
-    the pattern rows; the ungrouped log-likelihood is the saturated one minus
-    half the grouped deviance.
+    Constant and collinear features are found from one cross-product pass
+    (or from ``g``, a cross-product already computed over a superset of the
+    features) and left out.  All models are then fitted together by
+    ``newton_fit_many``, starting from ``warm``'s estimates where it has the
+    term, else from the intercept-only model.  The covariance is the inverse
+    Fisher information at the estimates.
     """
-    all_features = sorted({f for m in models for f in m})
-    g, n_total, b_total = gram(patterns, all_features)
+    if g is None:
+        all_features = sorted({f for m in models for f in m})
+        gm, n_total, b_total = gram(patterns, all_features)
+    else:
+        gm, n_total, b_total, all_features = g
     pos = {f: i + 1 for i, f in enumerate(all_features)}
     p0 = b_total / n_total if n_total else 0.5
     null_ll = b_total * math.log(p0) + (n_total - b_total) * math.log(1 - p0) if 0 < p0 < 1 else 0.0
-    sat_ll = saturated_loglik(patterns)
-    fits = []
+    base = math.log(p0 / (1 - p0)) if 0 < p0 < 1 else 0.0
+    kept_per_model = []
+    starts = []
     for m in models:
         idx = [0] + [pos[f] for f in m]
-        kept = non_aliased(g[np.ix_(idx, idx)], list(m))
-        if kept:
-            beta, se, dev = _glm_fit(patterns, kept, max_iter, epsilon)
-            ll = sat_ll - dev / 2.0
-        else:
-            beta = np.array([math.log(p0 / (1 - p0))])
-            se = np.array([math.sqrt(1.0 / (n_total * p0 * (1 - p0)))])
-            ll = null_ll
-        if with_covariance:
-            cov = np.linalg.inv(fisher_information(patterns, kept, beta))
+        kept = non_aliased(gm[np.ix_(idx, idx)], list(m))
+        kept_per_model.append(kept)
+        if warm is not None and warm.beta is not None:
+            starts.append(np.array([warm.estimate("intercept")] + [warm.estimate(f) or 0.0 for f in kept]))
         else:
-            cov = np.diag(se ** 2)
-        fits.append(LogitFit(list(m), kept, beta, cov, ll, null_ll, int(n_total), True))
+            starts.append(np.array([base] + [0.0] * len(kept)))
+    results = newton_fit_many(patterns, kept_per_model, starts, max_iter, epsilon)
+    fits = []
+    for m, kept, (beta, h, ll, converged) in zip(models, kept_per_model, results):
+        fits.append(LogitFit(list(m), kept, beta, _covariance(h), ll, null_ll, int(n_total), converged))
     return fits
 
 
-def fit(patterns: DataFrame, features: Sequence[str], with_covariance: bool = False) -> LogitFit:
-    return fit_many(patterns, [list(features)], with_covariance=with_covariance)[0]
-
+def fit(patterns: DataFrame, features: Sequence[str], warm: LogitFit | None = None, g=None) -> LogitFit:
+    return fit_many(patterns, [list(features)], warm=warm, g=g)[0]
 
 def coefficient_frame(spark, fitted: LogitFit) -> DataFrame:
     """(term, estimate) rows: the intercept, then every requested feature (null when left out)."""
@@ -259,14 +323,16 @@ def predict(df: DataFrame, coefficients: DataFrame | dict[str, float | None]) ->
 def stepwise_aic(patterns: DataFrame, candidates: Sequence[str], start: Sequence[str] | None = None, max_steps: int = 100) -> list[tuple]:
     """Both-direction stepwise search by AIC; returns (step, action, term, aic, n_terms) rows."""
     current = list(start if start is not None else candidates)
-    cur_fit = fit(patterns, current)
+    everything = sorted({*candidates, *current})
+    g = (*gram(patterns, everything), everything)
+    cur_fit = fit(patterns, current, g=g)
     trace = [(0, "start", None, cur_fit.aic, len(current))]
     for step in range(1, max_steps + 1):
         moves = [("drop", t, [f for f in current if f != t]) for t in current]
         moves += [("add", t, [*current, t]) for t in candidates if t not in current]
         if not moves:
             break
-        fits = fit_many(patterns, [m[2] for m in moves])
+        fits = fit_many(patterns, [m[2] for m in moves], warm=cur_fit, g=g)
         best = None
         for (action, term, feats), f in zip(moves, fits):
             key = (f.aic, term)
@@ -282,10 +348,12 @@ def stepwise_aic(patterns: DataFrame, candidates: Sequence[str], start: Sequence
 def backward_elimination(patterns: DataFrame, features: Sequence[str], max_vif: float = 5.0, max_p: float = 0.05) -> list[tuple]:
     """Drop the worst-VIF term while any VIF exceeds ``max_vif``, then the worst p-value; returns the trace."""
     current = list(features)
+    g = (*gram(patterns, sorted(current)), sorted(current))
     trace = [(0, None, None, None, len(current))]
     step = 0
+    f = None
     while current:
-        f = fit(patterns, current, with_covariance=len(current) >= 2)
+        f = fit(patterns, current, warm=f, g=g)
         aliased = [t for t in current if t not in f.kept]
         if aliased:
             worst = sorted(aliased)[0]

@@ -223,7 +223,7 @@ def test_logistic_drops_collinear_feature(spark):
         x = float(rng.integers(0, 5))
         rows.append((x, 2 * x, float(rng.integers(0, 3)), int(rng.random() < 0.2 + 0.1 * x)))
     df = spark.createDataFrame(rows, "a double, b double, c double, label int")
-    fit = logistic.fit(logistic.pattern_table(df, ["a", "b", "c"]), ["a", "b", "c"], with_covariance=True)
+    fit = logistic.fit(logistic.pattern_table(df, ["a", "b", "c"]), ["a", "b", "c"])
     assert fit.estimate("b") is None and fit.estimate("a") is not None
     assert all(v >= 1.0 - 1e-9 for v in fit.vif().values())
 
@@ -253,3 +253,65 @@ def test_lineage_handles_broken_and_cyclic_chains(spark):
     assert got["child"]["dropped_features"] == ["a"] and got["child"]["added_features"] == ["c"]
     assert got["orphan"]["broken"] and got["orphan"]["root_run"] == "orphan"
     assert got["x"]["cyclic"] and got["x"]["root_run"] == "y" and got["x"]["depth"] == 1
+
+
+def _newton_reference(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Plain per-row Newton-Raphson logistic fit in numpy, to check the distributed one."""
+    xd = np.column_stack([np.ones(len(y)), x])
+    beta = np.zeros(xd.shape[1])
+    for _ in range(100):
+        mu = 1.0 / (1.0 + np.exp(-xd @ beta))
+        h = xd.T @ (xd * (mu * (1 - mu))[:, None])
+        step = np.linalg.solve(h, xd.T @ (y - mu))
+        beta = beta + step
+        if np.abs(step).max() < 1e-13:
+            break
+    mu = 1.0 / (1.0 + np.exp(-xd @ beta))
+    h = xd.T @ (xd * (mu * (1 - mu))[:, None])
+    return beta, np.linalg.inv(h)
+
+
+def test_logistic_fit_matches_row_level_newton(spark):
+    rng = np.random.default_rng(7)
+    n = 3000
+    a = rng.integers(0, 6, n).astype(float)
+    b = np.round(rng.normal(0, 1, n), 1)
+    c = rng.integers(0, 3, n).astype(float)
+    y = (rng.random(n) < 1 / (1 + np.exp(-(-2.0 + 0.4 * a - 0.7 * b + 0.1 * c)))).astype(int)
+    rows = [(float(a[i]), float(b[i]), float(c[i]), int(y[i])) for i in range(n)]
+    # Odd rows: a null feature and a null label are left out of the fit.
+    rows += [(None, 1.0, 1.0, 1), (1.0, 1.0, 1.0, None)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, label int")
+    fitted = logistic.fit(logistic.pattern_table(df, ["a", "b", "c"]), ["a", "b", "c"])
+    beta, cov = _newton_reference(np.column_stack([a, b, c]), y)
+    assert fitted.n == n
+    for i, term in enumerate(["intercept", "a", "b", "c"]):
+        assert math.isclose(fitted.estimate(term), beta[i], abs_tol=1e-6)
+        assert math.isclose(fitted.std_errors()[term], math.sqrt(cov[i, i]), rel_tol=1e-6)
+    mu = 1 / (1 + np.exp(-(np.column_stack([np.ones(n), a, b, c]) @ beta)))
+    ll = float(np.sum(y * np.log(mu) + (1 - y) * np.log(1 - mu)))
+    assert math.isclose(fitted.loglik, ll, rel_tol=1e-9)
+    p0 = y.mean()
+    assert math.isclose(fitted.null_loglik, n * (p0 * math.log(p0) + (1 - p0) * math.log(1 - p0)), rel_tol=1e-9)
+
+
+def test_model_searches_match_one_at_a_time_fits(spark):
+    rng = np.random.default_rng(11)
+    n = 2000
+    cols = {k: rng.integers(0, 4, n).astype(float) for k in ["a", "b", "c", "d"]}
+    cols["e"] = cols["a"] + rng.integers(0, 2, n)
+    eta = -1.5 + 0.5 * cols["a"] - 0.3 * cols["b"]
+    y = (rng.random(n) < 1 / (1 + np.exp(-eta))).astype(int)
+    names = ["a", "b", "c", "d", "e"]
+    rows = [tuple(float(cols[k][i]) for k in names) + (int(y[i]),) for i in range(n)]
+    df = spark.createDataFrame(rows, ", ".join(f"{k} double" for k in names) + ", label int")
+    patterns = logistic.pattern_table(df, names).cache()
+    trace = logistic.stepwise_aic(patterns, names)
+    current = list(names)
+    for step, action, term, aic, n_terms in trace[1:]:
+        current = [f for f in current if f != term] if action == "drop" else [*current, term]
+        alone = logistic.fit(patterns, current)
+        assert math.isclose(alone.aic, aic, rel_tol=1e-9) and n_terms == len(current)
+    moves = [[f for f in current if f != t] for t in current] + [[*current, t] for t in names if t not in current]
+    final_aic = trace[-1][3]
+    assert all(logistic.fit(patterns, m).aic >= final_aic - 1e-9 for m in moves)
