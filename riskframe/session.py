@@ -75,6 +75,18 @@ def input_signature(spark: SparkSession, paths: list[str]) -> tuple:
 _STAGES: dict = {}
 
 
+def shared_value(spark: SparkSession, name: str, inputs: list[str], build):
+    """A value built once per session and input state, such as a fitted model, and reused by later jobs.
+
+    Like ``shared_stage`` it is rebuilt when the session, the shared folder or
+    the size or modification time of any input changes.
+    """
+    key = (id(spark._jsparkSession), shared_dir(spark), name, input_signature(spark, inputs))
+    if key not in _STAGES:
+        _STAGES[key] = build()
+    return _STAGES[key]
+
+
 def shared_stage(spark: SparkSession, name: str, inputs: list[str], build) -> DataFrame:
     """A materialized intermediate table, reused by later jobs of the same session.
 

@@ -315,3 +315,35 @@ def test_model_searches_match_one_at_a_time_fits(spark):
     moves = [[f for f in current if f != t] for t in current] + [[*current, t] for t in names if t not in current]
     final_aic = trace[-1][3]
     assert all(logistic.fit(patterns, m).aic >= final_aic - 1e-9 for m in moves)
+
+
+def test_trees_learn_a_rule_and_rank_its_feature_first(spark):
+    from riskframe.operators import trees
+
+    rng = np.random.default_rng(5)
+    n = 1200
+    names = trees.NUMERIC_VARIABLES
+    text = binning.TEXT_VARIABLES
+    rows = []
+    for i in range(n):
+        nums = {c: float(rng.integers(0, 10)) for c in names}
+        # Made-up applications: default exactly when dpd30_12m is 7 or more.
+        label = int(nums["dpd30_12m"] >= 7)
+        words = {t: ["a", "b", "c"][int(rng.integers(0, 3))] for t in text}
+        rows.append((i, label, *[nums[c] for c in names], *[words[t] for t in text]))
+    # Odd rows: a missing number and a text level never seen in training.
+    rows.append((n, 0, *[None] * len(names), *["zz"] * len(text)))
+    schema = "application_id long, label int, " + ", ".join(f"{c} double" for c in names) + ", " + ", ".join(f"{t} string" for t in text)
+    df = trees.balance_weights(trees.fill_missing(spark.createDataFrame(rows, schema)))
+    train, test = df.where(F.col("application_id") % 4 != 0), df.where(F.col("application_id") % 4 == 0)
+    prep = trees.fit_prep(train)
+    tree = trees.fit_tree(train, 20, 6, prep=prep)
+    forest = trees.fit_forest(train, num_trees=20, prep=prep)
+    for name, model in [("tree", tree), ("forest", forest)]:
+        pred = trees.predict(model, test, name)
+        assert pred.count() == test.count()
+        accuracy = pred.where(F.col("predicted") == F.col("label")).count() / pred.count()
+        assert accuracy >= 0.95, (name, accuracy)
+        assert pred.where((F.col("prob_bad") < 0) | (F.col("prob_bad") > 1)).count() == 0
+        ranking = trees.importances(model, name)
+        assert ranking[0][1] == "dpd30_12m" and [r[3] for r in ranking] == list(range(1, len(ranking) + 1))
