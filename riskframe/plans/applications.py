@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import cleaning, merge, quality
-from riskframe.session import run_dir, shared_stage, write_parquet
+from riskframe.session import remember_stage, run_dir, shared_stage, write_parquet
 from riskframe.sources.tables import read_applicants, read_bureau, table_path
 
 #: Applicant attributes whose loaded domain is profiled.
@@ -21,11 +21,14 @@ def merged_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.merge_applications(read_applicants(spark, data_dir), read_bureau(spark, data_dir))
 
 
+def _inputs(data_dir: str) -> list[str]:
+    return [table_path(data_dir, "applicants"), table_path(data_dir, "bureau_reports")]
+
+
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean modelling table, materialized once per session and input state."""
-    inputs = [table_path(data_dir, "applicants"), table_path(data_dir, "bureau_reports")]
     return shared_stage(
-        spark, "clean", inputs, lambda: cleaning.clean_applications(merged_applications(spark, data_dir))[0]
+        spark, "clean", _inputs(data_dir), lambda: cleaning.clean_applications(merged_applications(spark, data_dir))[0]
     )
 
 
@@ -35,12 +38,16 @@ def application_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def application_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the clean modelling table and a report of rows dropped per rule."""
+    """Write the clean modelling table and a report of rows dropped per rule.
+
+    Later jobs of the same session that need the clean table read this one.
+    """
     merged = merged_applications(spark, data_dir)
     out = run_dir(spark, "application_clean")
     cleaning.drop_report(merged).write.parquet(f"{out}/drop_report")
     clean, _ = cleaning.clean_applications(merged)
-    return write_parquet(clean, f"{out}/applications")
+    table = write_parquet(clean, f"{out}/applications")
+    return remember_stage(spark, "clean", _inputs(data_dir), table)
 
 
 def invalid_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

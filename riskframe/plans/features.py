@@ -8,20 +8,31 @@ from pyspark.sql import functions as F
 from riskframe.operators import binning, selection
 from riskframe.operators.binning import MODEL_VARIABLES, NUMERIC_VARIABLES, TEXT_VARIABLES
 from riskframe.plans.applications import clean_table, merged_applications
-from riskframe.session import materialize, run_dir, shared_stage, write_parquet
+from riskframe.session import materialize, remember_stage, run_dir, shared_stage, write_parquet
 from riskframe.sources.tables import table_path
 from riskframe.sources.tables import read_bin_plan
 
 
+def application_inputs(data_dir: str) -> list[str]:
+    """The input files every table derived from the clean applications depends on."""
+    return [table_path(data_dir, "applicants"), table_path(data_dir, "bureau_reports")]
+
+
 def clean_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Goods and bads per value of the 27 variables over the clean applications."""
-    inputs = [table_path(data_dir, "applicants"), table_path(data_dir, "bureau_reports")]
+    """Goods and bads per value of the 27 variables over the clean applications (shared per session)."""
 
     def build():
         stacked = binning.stack_variables(clean_table(spark, data_dir), NUMERIC_VARIABLES, TEXT_VARIABLES)
         return binning.value_counts(stacked)
 
-    return shared_stage(spark, "clean_counts", inputs, build)
+    return shared_stage(spark, "clean_counts", application_inputs(data_dir), build)
+
+
+def clean_woe_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fine bins with WOE and IV of the 27 variables over the clean applications (shared per session)."""
+    return shared_stage(
+        spark, "clean_woe", application_inputs(data_dir), lambda: woe_table_of(clean_counts(spark, data_dir))
+    )
 
 
 def fine_bin_table(counts: DataFrame) -> DataFrame:
@@ -43,19 +54,19 @@ def quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def woe_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight of evidence and cumulative information value per fine bin."""
-    return woe_table_of(clean_counts(spark, data_dir)).select(
+    return clean_woe_table(spark, data_dir).select(
         "variable", "bin_no", "n", "goods", "bads", "share", "woe", "iv_part", "cum_iv"
     )
 
 
 def information_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variables ranked by total information value."""
-    return binning.information_value(woe_table_of(clean_counts(spark, data_dir)))
+    return binning.information_value(clean_woe_table(spark, data_dir))
 
 
 def top_variables_by_iv(spark: SparkSession, data_dir: str, first: int = 1, count: int = 6) -> DataFrame:
     """WOE tables of one page of the information-value ranking."""
-    woe = woe_table_of(clean_counts(spark, data_dir))
+    woe = clean_woe_table(spark, data_dir)
     return binning.top_variables(woe, binning.information_value(woe), first, count)
 
 
@@ -66,9 +77,8 @@ def chi_square_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chi-square and information value per variable, for choosing model features."""
-    counts = clean_counts(spark, data_dir)
-    iv = binning.information_value(woe_table_of(counts))
-    return selection.feature_screening(selection.chi_square_test(counts), iv)
+    iv = binning.information_value(clean_woe_table(spark, data_dir))
+    return selection.feature_screening(selection.chi_square_test(clean_counts(spark, data_dir)), iv)
 
 
 def coarse_classing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +128,12 @@ def fit_woe_encoder(clean: DataFrame) -> tuple[binning.WoeEncoder, DataFrame]:
     return binning.WoeEncoder.from_table(table, NUMERIC_VARIABLES, TEXT_VARIABLES), table
 
 
+def clean_woe_encoder(spark: SparkSession, data_dir: str) -> tuple[binning.WoeEncoder, DataFrame]:
+    """The encoder of the shared WOE table of all clean applications, and that table."""
+    table = clean_woe_table(spark, data_dir)
+    return binning.WoeEncoder.from_table(table, NUMERIC_VARIABLES, TEXT_VARIABLES), table
+
+
 def encode(clean: DataFrame, encoder: binning.WoeEncoder) -> DataFrame:
     cols = [binning.WoeEncoder.column(encoder, v).alias(f"woe_{v}") for v in MODEL_VARIABLES]
     return clean.select("application_id", "label", "balance_lakh", *cols)
@@ -125,8 +141,8 @@ def encode(clean: DataFrame, encoder: binning.WoeEncoder) -> DataFrame:
 
 def woe_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model input table: each application's 27 values replaced by their bin's WOE; keeps the bin table."""
-    clean = clean_table(spark, data_dir)
-    encoder, table = fit_woe_encoder(clean)
+    encoder, table = clean_woe_encoder(spark, data_dir)
     out = run_dir(spark, "woe_encode")
     table.write.parquet(f"{out}/bins")
-    return write_parquet(encode(clean, encoder), f"{out}/encoded")
+    encoded = write_parquet(encode(clean_table(spark, data_dir), encoder), f"{out}/encoded")
+    return remember_stage(spark, "encoded", application_inputs(data_dir), encoded)

@@ -14,9 +14,8 @@ from riskframe.operators import sampling
 from riskframe.operators import scorecard as sc
 from riskframe.operators.binning import APPLICANT_VARIABLES, BUREAU_VARIABLES
 from riskframe.plans.applications import clean_table
-from riskframe.plans.features import encode, fit_woe_encoder
+from riskframe.plans.features import application_inputs, clean_woe_encoder, encode, fit_woe_encoder
 from riskframe.session import materialize, run_dir, shared_stage, write_parquet
-from riskframe.sources.tables import table_path
 
 APPLICANT_WOE = [f"woe_{v}" for v in APPLICANT_VARIABLES]
 BUREAU_WOE = [f"woe_{v}" for v in BUREAU_VARIABLES]
@@ -29,14 +28,12 @@ def stratified_split(spark: SparkSession, data_dir: str, ratio: float = sampling
 
 def encoded_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """WOE model input over all clean applications, bins fitted on the same rows (shared per session)."""
-    inputs = [table_path(data_dir, "applicants"), table_path(data_dir, "bureau_reports")]
 
     def build():
-        clean = clean_table(spark, data_dir)
-        encoder, _ = fit_woe_encoder(clean)
-        return encode(clean, encoder)
+        encoder, _ = clean_woe_encoder(spark, data_dir)
+        return encode(clean_table(spark, data_dir), encoder)
 
-    return shared_stage(spark, "encoded", inputs, build)
+    return shared_stage(spark, "encoded", application_inputs(data_dir), build)
 
 
 def _patterns(encoded: DataFrame, features) -> DataFrame:

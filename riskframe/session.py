@@ -87,6 +87,12 @@ def shared_value(spark: SparkSession, name: str, inputs: list[str], build):
     return _STAGES[key]
 
 
+def remember_stage(spark: SparkSession, name: str, inputs: list[str], table: DataFrame) -> DataFrame:
+    """Register a table a job has already written as the shared stage ``name``."""
+    _STAGES[(id(spark._jsparkSession), shared_dir(spark), name, input_signature(spark, inputs))] = table
+    return table
+
+
 def shared_stage(spark: SparkSession, name: str, inputs: list[str], build) -> DataFrame:
     """A materialized intermediate table, reused by later jobs of the same session.
 
