@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.quality import first_loaded
 
+#: Batches with at most this many keys ship their keys to every task (8 bytes each),
+#: so the target is scanned once without being shuffled.
+BROADCAST_KEYS = 2_000_000
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -44,21 +48,36 @@ def insert_new_keys(
     order_col: str = "load_seq",
     columns: Sequence[str] | None = None,
 ) -> None:
-    """Insert each key's first row of ``batch`` unless an earlier batch already holds the key."""
+    """Insert each key's first row of ``batch`` unless an earlier batch already holds the key.
+
+    The keys already present are found by scanning the target's key column
+    against the batch's keys: broadcast when the batch has at most
+    ``BROADCAST_KEYS`` keys (counted first), so the target, which grows with
+    every batch, is never shuffled; a larger batch falls back to a shuffled
+    anti-join.
+    """
     spark = batch.sparkSession
     rows = first_loaded(batch, key, order_col)
     if columns is not None:
         rows = rows.select(*columns)
-    if path_exists(spark, target):
-        earlier = spark.read.parquet(target).where(F.col("batch_id") < batch_id).select(key)
-        rows = rows.join(earlier, key, "left_anti")
-    (
-        rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(target)
-    )
+    firsts = rows.persist()
+    try:
+        if path_exists(spark, target):
+            earlier = spark.read.parquet(target).where(F.col("batch_id") < batch_id).select(key)
+            if firsts.count() <= BROADCAST_KEYS:
+                earlier = earlier.join(F.broadcast(firsts.select(key)), key, "left_semi")
+            rows = firsts.join(earlier, key, "left_anti")
+        else:
+            rows = firsts
+        (
+            rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(target)
+        )
+    finally:
+        firsts.unpersist()
 
 
 def read_target(spark: SparkSession, target: str, columns: Sequence[str]) -> DataFrame:
