@@ -7,22 +7,29 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import evaluation as ev
 from riskframe.operators import scorecard as sc
-from riskframe.session import materialize
-from riskframe.sources.tables import read_applicants, read_bureau, read_runs, read_scores
+from riskframe.session import shared_stage
+from riskframe.sources.tables import read_applicants, read_bureau, read_runs, read_scores, table_path
 
 FINAL_RUN = "lr_full_final"
 
 
+def _score_inputs(data_dir: str) -> list[str]:
+    return [table_path(data_dir, "model_scores"), table_path(data_dir, "applicants")]
+
+
 def distinct_scores(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
-    """Score rows with a probability, each delivered row counted once.
+    """Score rows with a probability, each delivered row counted once (shared per session).
 
-    Repartitioning on the id first lets the de-duplication and the later
-    join on the id share one shuffle of the largest table.
+    The de-duplication is an aggregate over every column, so copies are
+    combined inside each task before the shuffle and an id delivered many
+    times is spread over tasks by its distinct rows.
     """
-    scores = read_scores(spark, data_dir).where(F.col("prob_bad").isNotNull())
-    if run is not None:
-        scores = scores.where(F.col("run_id") == run)
-    return scores.repartition("application_id").dropDuplicates()
+
+    def build():
+        return read_scores(spark, data_dir).where(F.col("prob_bad").isNotNull()).dropDuplicates()
+
+    scores = shared_stage(spark, "distinct_scores", _score_inputs(data_dir), build)
+    return scores if run is None else scores.where(F.col("run_id") == run)
 
 
 def first_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +43,18 @@ def first_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_rows(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
-    """Distinct scores joined to the first-loaded label; unlabelled and unknown ids dropped."""
-    labels = first_labels(spark, data_dir).where(F.col("label").isNotNull())
-    return distinct_scores(spark, data_dir, run).join(labels, "application_id", "inner")
+    """Distinct scores joined to the first-loaded label; unlabelled and unknown ids dropped (shared per session).
+
+    The join on the id is left to AQE, which splits a skewed id's partition
+    of the scores across tasks.
+    """
+
+    def build():
+        labels = first_labels(spark, data_dir).where(F.col("label").isNotNull())
+        return distinct_scores(spark, data_dir).join(labels, "application_id", "inner")
+
+    rows = shared_stage(spark, "scored_rows", _score_inputs(data_dir), build)
+    return rows if run is None else rows.where(F.col("run_id") == run)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str, cutoff: float = ev.DEFAULT_CUTOFF) -> DataFrame:
@@ -96,8 +112,7 @@ def decile_assignment(spark: SparkSession, data_dir: str, run: str = FINAL_RUN)
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaderboard of all runs."""
-    scored = materialize(scored_rows(spark, data_dir))
-    return ev.model_comparison(scored, read_runs(spark, data_dir))
+    return ev.model_comparison(scored_rows(spark, data_dir), read_runs(spark, data_dir))
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
