@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskframe.functions.joins import bounded_broadcast
 from riskframe.functions.quantiles import values_at_ranks
 from riskframe.functions.ranking import global_rank, running_totals
 
@@ -301,9 +302,9 @@ def coarse_classing(counts: DataFrame, plan: DataFrame) -> DataFrame:
         | (is_range & in_range)
         | (is_null_row & value_null)
     )
-    planned = counts.join(F.broadcast(plan.select("variable").distinct()), "variable", "left_semi")
+    planned = counts.join(bounded_broadcast(plan.select("variable").distinct()), "variable", "left_semi")
     keyed = planned.withColumn("__vid", F.monotonically_increasing_id())
-    matched = keyed.join(F.broadcast(p), match, "left")
+    matched = keyed.join(bounded_broadcast(p), match, "left")
     per_value = matched.groupBy("__vid", "variable", "cnt", "goods", "bads").agg(
         F.countDistinct("p_group").alias("groups"), F.max("p_group").alias("g")
     )

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.functions.joins import bounded_broadcast
 from riskframe.functions.quantiles import exact_quantiles
 from riskframe.functions.ranking import global_rank, running_totals
 from riskframe.functions.stats import safe_div
@@ -82,7 +83,7 @@ def cutoff_sweep(scored: DataFrame, runs: DataFrame, steps: int = SWEEP_STEPS) -
     probability; the counts at cutoff k are the rows with m >= k.
     """
     types = runs.select("run_id", "model_type")
-    rows = scored.join(F.broadcast(types), "run_id", "left")
+    rows = scored.join(bounded_broadcast(types), "run_id", "left")
     lo, hi = sweep_range(F.col("model_type"))
     guess = F.floor(1 + (F.col("prob_bad") - lo) * (steps - 1) / (hi - lo))
     guess = F.least(F.greatest(guess, F.lit(0)), F.lit(steps)).cast("int")
@@ -224,7 +225,7 @@ def model_comparison(scored: DataFrame, runs: DataFrame, cutoff: float = DEFAULT
         metrics.join(auc, "run_id", "left")
         .join(ks, "run_id", "left")
         .join(top, "run_id", "left")
-        .join(F.broadcast(runs.select("run_id", "model_type")), "run_id", "left")
+        .join(runs.select("run_id", "model_type"), "run_id", "left")
     )
     rank = F.row_number().over(Window.orderBy(F.col("auc").desc_nulls_last(), F.col("run_id").asc()))
     return joined.select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions.joins import BROADCAST_MAX_ROWS
 from riskframe.session import materialize
 
 
@@ -41,10 +42,13 @@ def model_run_lineage(runs: DataFrame, max_steps: int | None = None) -> DataFram
         F.lit(False).alias("cyclic"),
         F.lit(False).alias("done"),
     )
-    limit = max_steps if max_steps is not None else reg.count() + 1
+    n_runs = reg.count()
+    limit = max_steps if max_steps is not None else n_runs + 1
+    # The registry is shipped to every task only below a row bound; above it the joins shuffle.
+    hint = F.broadcast if n_runs <= BROADCAST_MAX_ROWS else (lambda df: df)
     for _ in range(limit):
-        step = state.join(F.broadcast(links), state["cur"] == links["node"], "left").join(
-            F.broadcast(links.select(F.col("node").alias("known"))), F.col("next") == F.col("known"), "left"
+        step = state.join(hint(links), state["cur"] == links["node"], "left").join(
+            hint(links.select(F.col("node").alias("known"))), F.col("next") == F.col("known"), "left"
         )
         active = ~F.col("done")
         no_parent = F.col("next").isNull()
@@ -64,7 +68,7 @@ def model_run_lineage(runs: DataFrame, max_steps: int | None = None) -> DataFram
             break
     parent = reg.select(F.col("run_id").alias("p_id"), F.col("features").alias("p_features"))
     me = reg.select(F.col("run_id").alias("m_id"), "parent_run", "features")
-    diff = me.join(F.broadcast(parent), F.col("parent_run") == F.col("p_id"), "left").select(
+    diff = me.join(hint(parent), F.col("parent_run") == F.col("p_id"), "left").select(
         F.col("m_id").alias("run_id"),
         F.when(F.col("p_id").isNotNull(), F.array_sort(F.array_except(F.col("p_features"), F.col("features"))))
         .otherwise(F.array().cast("array<string>")).alias("dropped_features"),

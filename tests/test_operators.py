@@ -347,3 +347,15 @@ def test_trees_learn_a_rule_and_rank_its_feature_first(spark):
         assert pred.where((F.col("prob_bad") < 0) | (F.col("prob_bad") > 1)).count() == 0
         ranking = trees.importances(model, name)
         assert ranking[0][1] == "dpd30_12m" and [r[3] for r in ranking] == list(range(1, len(ranking) + 1))
+
+
+def test_bounded_broadcast_hints_only_small_tables(spark):
+    from riskframe.functions.joins import bounded_broadcast
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(5).withColumnRenamed("id", "k")
+    hinted = big.join(bounded_broadcast(small, max_rows=10), "k")._jdf.queryExecution().logical().toString()
+    plain = big.join(bounded_broadcast(big.select("k"), max_rows=10), "k")._jdf.queryExecution().logical().toString()
+    assert "broadcast" in hinted.lower()
+    assert "broadcast" not in plain.lower()
+    assert big.join(bounded_broadcast(small, max_rows=10), "k").count() == 5
