@@ -9,6 +9,7 @@ from riskframe.operators.quality import first_loaded
 from riskframe.plans.applications import clean_table, merged_applications
 from riskframe.session import materialize, run_dir
 from riskframe.sources.tables import read_bureau
+from riskframe.sources.tables import write_csv
 
 
 def frequency_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,8 @@ def roll_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     long = materialize(rollrate.roll_rate_matrix(merged_applications(spark, data_dir)))
     out = run_dir(spark, "roll_rate_matrix")
     for window in rollrate.WINDOW_PAIRS:
-        rollrate.roll_rate_wide(long, window).coalesce(1).write.csv(f"{out}/{window}", header=True)
+        # A wide matrix has a row per delinquency count, so one file per window is small.
+        write_csv(rollrate.roll_rate_wide(long, window).coalesce(1), f"{out}/{window}")
     return long
 
 

@@ -2,7 +2,8 @@
 
 Every table is read with an explicit schema so that a malformed file fails
 loudly instead of silently changing types, and so that Spark can prune
-columns and push filters into the Parquet scan.
+columns and push filters into the Parquet scan.  Tables with flat columns
+can also be given as headed CSV files, with ``NA`` for a missing value.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 APPLICANT_FIELDS = [
@@ -89,13 +91,25 @@ APPLICANT_COLUMNS = [n for n, _ in APPLICANT_FIELDS if n not in ("received_at",
 TEXT_COLUMNS = ["gender", "marital_status", "education", "profession", "residence_type"]
 
 
+#: Token that marks a missing value in CSV files.
+CSV_NULL = "NA"
+
+
 def table_path(data_dir: str, name: str) -> str:
-    return os.path.join(data_dir, f"{name}.parquet")
+    """``name.parquet`` in the data folder, or ``name.csv`` when only the CSV file is there."""
+    parquet = os.path.join(data_dir, f"{name}.parquet")
+    csv = os.path.join(data_dir, f"{name}.csv")
+    if "://" not in data_dir and not os.path.exists(parquet) and os.path.exists(csv):
+        return csv
+    return parquet
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the known tables from ``data_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if path.endswith(".csv"):
+        return read_csv(spark, path, SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,3 +142,26 @@ def snake_case(name: str) -> str:
 def normalise_columns(df: DataFrame) -> DataFrame:
     """Rename every column to snake_case, so no name holds a dot Spark would read as field access."""
     return df.toDF(*[snake_case(c) for c in df.columns])
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read headed CSV with ``NA`` as the missing token into the declared schema.
+
+    Headers are matched to the schema by their snake_case name, not by
+    position, and each column is cast to its declared type; a declared
+    column absent from the file is an error.  Only flat schemas can be read
+    from CSV.  A quoted empty field (``""``) is a blank string, which the
+    cleaning rules treat apart from a missing value; an unquoted empty
+    field reads as missing.
+    """
+    raw = spark.read.option("header", True).option("nullValue", CSV_NULL).option("inferSchema", False).csv(path)
+    named = normalise_columns(raw)
+    missing = [f.name for f in schema.fields if f.name not in named.columns]
+    if missing:
+        raise ValueError(f"{path} lacks columns {missing}")
+    return named.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as headed CSV files with ``NA`` for missing values."""
+    df.write.option("header", True).option("nullValue", CSV_NULL).csv(path)

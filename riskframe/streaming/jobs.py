@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import scorecard as sc
 from riskframe.session import run_dir
-from riskframe.sources.tables import BUREAU_FIELDS, SCHEMAS, table_path
+from riskframe.sources.tables import BUREAU_FIELDS, SCHEMAS, read_bureau, table_path
 from riskframe.streaming.keyed import insert_new_keys, path_exists, read_target, stream_source
 
 APPLICANT_OUTPUT = [f.name for f in SCHEMAS["applicants"].fields]
@@ -82,7 +82,7 @@ def merge_bureau_batches(spark: SparkSession, source: DataFrame, target: str, ba
 def bureau_insert_merge(spark: SparkSession, data_dir: str, batches: int = 8) -> DataFrame:
     """Bureau pulls merged batch by batch into a keyed table, inserting only new ids."""
     out = run_dir(spark, "bureau_insert_merge")
-    source = spark.read.schema(SCHEMAS["bureau_reports"]).parquet(table_path(data_dir, "bureau_reports"))
+    source = read_bureau(spark, data_dir)
     merge_bureau_batches(spark, source, f"{out}/table", batches)
     return read_target(spark, f"{out}/table", BUREAU_OUTPUT)
 

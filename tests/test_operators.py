@@ -359,3 +359,29 @@ def test_bounded_broadcast_hints_only_small_tables(spark):
     assert "broadcast" in hinted.lower()
     assert "broadcast" not in plain.lower()
     assert big.join(bounded_broadcast(small, max_rows=10), "k").count() == 5
+
+
+def test_csv_tables_read_by_header_name_and_round_trip(spark, tmp_path):
+    from riskframe.sources.tables import SCHEMAS, read_csv, read_table, write_csv
+
+    # Made-up applicant rows with the file's own header spelling, columns out of order,
+    # NA for missing values and a quoted blank text field.
+    header = "Load Seq,Application ID,Age,Gender,Marital.Status,Dependents,Income,Education,Profession,Residence Type,Months Residence,Months Company,Label,Received At,Loaded At"
+    lines = [
+        header,
+        "2,101,35,F,Married,2,25.5,Masters,SAL,Rented,12,40,0,2024-01-02 03:04:05,2024-01-03 00:00:00",
+        '1,102,NA,"",Single,NA,NA,NA,SE,Owned,NA,7,1,2024-01-02 03:04:05,2024-01-03 00:00:00',
+    ]
+    folder = tmp_path / "data"
+    folder.mkdir()
+    (folder / "applicants.csv").write_text("\n".join(lines) + "\n")
+    df = read_table(spark, str(folder), "applicants")
+    assert df.schema == SCHEMAS["applicants"]
+    rows = {r["application_id"]: r for r in df.collect()}
+    assert rows[101]["income"] == 25.5 and rows[101]["load_seq"] == 2 and rows[101]["residence_type"] == "Rented"
+    assert rows[102]["age"] is None and rows[102]["income"] is None and rows[102]["label"] == 1
+    assert rows[102]["gender"] == "" and rows[102]["education"] is None
+    out = str(tmp_path / "copy")
+    write_csv(df, out)
+    again = read_csv(spark, out, SCHEMAS["applicants"])
+    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in df.collect())
