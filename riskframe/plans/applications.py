@@ -16,13 +16,18 @@ PROFILED_ATTRIBUTES = [
 ]
 
 
-def merged_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+def _inputs(data_dir: str) -> list[str]:
+    return [table_path(data_dir, "applicants"), table_path(data_dir, "bureau_reports")]
+
+
+def merge_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-loaded labelled rows of both files, full-outer merged on the id (not written)."""
     return merge.merge_applications(read_applicants(spark, data_dir), read_bureau(spark, data_dir))
 
 
-def _inputs(data_dir: str) -> list[str]:
-    return [table_path(data_dir, "applicants"), table_path(data_dir, "bureau_reports")]
+def merged_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged application table, materialized once per session and input state."""
+    return shared_stage(spark, "merged", _inputs(data_dir), lambda: merge_inputs(spark, data_dir))
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +38,12 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def application_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read both files with declared schemas, keep first loads, drop unlabelled rows, merge and write."""
-    return write_parquet(merged_applications(spark, data_dir), run_dir(spark, "application_ingest"))
+    """Read both files with declared schemas, keep first loads, drop unlabelled rows, merge and write.
+
+    Later jobs of the same session that need the merged table read this one.
+    """
+    table = write_parquet(merge_inputs(spark, data_dir), run_dir(spark, "application_ingest"))
+    return remember_stage(spark, "merged", _inputs(data_dir), table)
 
 
 def application_clean(spark: SparkSession, data_dir: str) -> DataFrame:
