@@ -385,3 +385,30 @@ def test_csv_tables_read_by_header_name_and_round_trip(spark, tmp_path):
     write_csv(df, out)
     again = read_csv(spark, out, SCHEMAS["applicants"])
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in df.collect())
+
+
+def test_shared_tables_are_rebuilt_when_an_input_changes(spark, tmp_path):
+    import time
+
+    from riskframe.session import remember_stage, shared_stage, shared_value
+
+    src = str(tmp_path / "input.parquet")
+    spark.range(3).write.parquet(src)
+    builds = []
+
+    def build():
+        builds.append(1)
+        return spark.read.parquet(src)
+
+    first = shared_stage(spark, "probe", [src], build)
+    again = shared_stage(spark, "probe", [src], build)
+    assert len(builds) == 1 and again.count() == first.count() == 3
+    assert shared_value(spark, "probe_value", [src], lambda: len(builds)) == 1
+    time.sleep(1.1)
+    spark.range(5).write.mode("overwrite").parquet(src)
+    changed = shared_stage(spark, "probe", [src], build)
+    assert len(builds) == 2 and changed.count() == 5
+    assert shared_value(spark, "probe_value", [src], lambda: len(builds)) == 2
+    written = spark.range(7)
+    assert remember_stage(spark, "probe", [src], written) is written
+    assert shared_stage(spark, "probe", [src], build).count() == 7 and len(builds) == 2
