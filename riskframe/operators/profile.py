@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.functions.quantiles import exact_quantiles, ranked_value_counts
-from riskframe.functions.stats import safe_div
 
 #: Default (variable, width) pairs of the exploratory histograms.
 HISTOGRAM_WIDTHS = {
