@@ -80,3 +80,17 @@ def test_score_stream_drops_repeated_deliveries(spark):
     )
     assert got.count() == want.count()
     assert got.where(F.col("decision").isNull()).count() == 0
+
+
+def test_insert_merge_gives_the_same_table_without_broadcast(spark, monkeypatch):
+    from riskframe.streaming import keyed
+
+    src = os.path.join(data_root(), "odd", "bureau_reports.parquet")
+    df = spark.read.schema(SCHEMAS["bureau_reports"]).parquet(src)
+    broadcast_target = os.path.join(tempfile.mkdtemp(prefix="merge-"), "table")
+    jobs.merge_bureau_batches(spark, df, broadcast_target, batches=3)
+    # A bound of zero keys sends every batch through the shuffled anti-join.
+    monkeypatch.setattr(keyed, "BROADCAST_KEYS", 0)
+    shuffled_target = os.path.join(tempfile.mkdtemp(prefix="merge-"), "table")
+    jobs.merge_bureau_batches(spark, df, shuffled_target, batches=3)
+    assert _rows(spark.read.parquet(shuffled_target)) == _rows(spark.read.parquet(broadcast_target))
