@@ -36,7 +36,7 @@ RULES = (
     Rule("mean_word_length", least=1.5, most=15.0),
     Rule("symbols_per_word", most=0.2),
     Rule("stop_word_ratio", least=0.04),
-    Rule("repeated_line_ratio", most=0.3),
+    Rule("repeated_line_ratio", most=0.5),
 )
 
 
