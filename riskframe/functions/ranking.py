@@ -3,12 +3,10 @@
 A window ``partitionBy(g).orderBy(k)`` sends every row of a group to one
 task; one hot group (a model run holding a tenth of all scores, or the good
 class holding 96% of applications) then sets the runtime of the whole job.
-Here each row is given a slice: the number of sampled bounds at or below its
-(group, order) key.  The bounds are drawn once and used as literals, so the
-slice is a pure function of the row and every branch of the plan agrees on
-it.  Each slice is totalled, the totals (one row per slice and group, so
-bounded by slices + groups) give each slice its offset, and the running
-total inside a slice is a window over that slice only.
+Here Spark deals the rows into slices by ranges of (group, order) and the
+sliced table is written once.  Each slice is totalled, the totals (one row
+per slice and group) give each slice its offset, and the running total
+inside a slice is a window over that slice only.
 """
 
 from __future__ import annotations
@@ -18,55 +16,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Sampled rows per slice used to place the slice bounds.
-SAMPLE_PER_SLICE = 64
-#: Inputs up to this many rows are totalled in one window per group without slicing.
-SINGLE_TASK_ROWS = 1_000_000
-
-
-def _slices(df: DataFrame) -> int:
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-
-
-def _sample_bounds(df: DataFrame, keys: Sequence[str], n: int, total: int, seed: int = 17) -> list[tuple]:
-    """Up to n-1 distinct key tuples splitting the rows into n slices of similar size."""
-    if n <= 1 or total == 0:
-        return []
-    fraction = min(1.0, SAMPLE_PER_SLICE * n / total)
-    sample = df.select(*keys).dropna().sample(False, fraction, seed).collect()
-    rows = sorted(tuple(r) for r in sample)
-    if not rows:
-        return []
-    picked = []
-    for i in range(1, n):
-        b = rows[min(len(rows) - 1, (i * len(rows)) // n)]
-        if not picked or b != picked[-1]:
-            picked.append(b)
-    return picked
-
+from riskframe.session import materialize
 
-def _ge(keys: Sequence[str], bound: tuple) -> Column:
-    """Lexicographic ``keys >= bound`` for non-null keys."""
-    expr = F.col(keys[-1]) >= F.lit(bound[-1])
-    for k, v in zip(reversed(keys[:-1]), reversed(bound[:-1])):
-        expr = (F.col(k) > F.lit(v)) | ((F.col(k) == F.lit(v)) & expr)
-    return expr
-
-
-def _slice_expr(keys: Sequence[str], bounds: Sequence[tuple]) -> Column:
-    """Number of bounds at or below the key, by binary search (log2 comparisons per row)."""
-
-    def count(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_ge(keys, bounds[mid]), count(mid + 1, hi)).otherwise(count(lo, mid))
-
-    any_null = F.lit(False)
-    for k in keys:
-        any_null = any_null | F.col(k).isNull()
-    # Rows with a null key sort first, so they form slice -1 of their group.
-    return F.when(any_null, F.lit(-1)).otherwise(count(0, len(bounds)))
+#: Inputs up to this many rows are totalled in one window per group, which gives the same rows sooner.
+SINGLE_TASK_ROWS = 1_000_000
 
 
 def running_totals(
@@ -80,40 +33,33 @@ def running_totals(
 
     ``order_cols`` are plain expressions sorted ascending (negate a number to
     sort it descending) and must order the rows of a group uniquely;
-    otherwise tied rows get running values in an arbitrary order.  The result
-    keeps every input column and adds one column per entry of ``sums``.
+    otherwise tied rows get running values in an arbitrary order.  Rows with a
+    null group form a group of their own.  The result keeps every input column
+    and adds one column per entry of ``sums``.
     """
-    n = num_slices or _slices(df)
-    group_cols = list(group_cols)
-    total = df.count() if n > 1 else 0
-    if n > 1 and num_slices is None and total <= SINGLE_TASK_ROWS:
-        n = 1
-    if n == 1:
-        whole = Window.partitionBy(*group_cols).orderBy(*order_cols).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
+    groups = list(group_cols)
+    if num_slices is None and df.limit(SINGLE_TASK_ROWS + 1).count() <= SINGLE_TASK_ROWS:
+        whole = Window.partitionBy(*groups).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
         return df.withColumns({name: F.sum(expr).over(whole) for name, expr in sums.items()})
-    order_names = [f"__k{i}" for i in range(len(order_cols))]
-    tmp = {f"__v_{name}": expr for name, expr in sums.items()}
-    keyed = df.withColumns({**dict(zip(order_names, order_cols)), **tmp})
-    keys = group_cols + order_names
-    bounds = _sample_bounds(keyed, keys, n, total)
-    sliced = keyed.withColumn("__slice", _slice_expr(keys, bounds))
-    totals = sliced.groupBy("__slice", *group_cols).agg(*[F.sum(c).alias(f"__t_{c}") for c in tmp])
-    before = Window.partitionBy(*group_cols).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = num_slices or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    orders = [f"__k{i}" for i in range(len(order_cols))]
+    values = {f"__v{i}": expr for i, expr in enumerate(sums.values())}
+    keyed = df.withColumns({**dict(zip(orders, order_cols, strict=True)), **values})
+    sliced = materialize(keyed.repartitionByRange(slices, *groups, *orders).withColumn("__slice", F.spark_partition_id()))
+
+    before = Window.partitionBy(*groups).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = sliced.groupBy("__slice", *groups).agg(*[F.sum(v).alias(v) for v in values])
     offsets = totals.select(
-        "__slice",
-        *group_cols,
-        *[F.coalesce(F.sum(f"__t_{c}").over(before), F.lit(0)).alias(f"__o_{c}") for c in tmp],
-    )
-    within = Window.partitionBy("__slice", *group_cols).orderBy(*order_names).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+        F.col("__slice").alias("__s"),
+        *[F.col(g).alias(f"__g{i}") for i, g in enumerate(groups)],
+        *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"__o{v}") for v in values],
     )
-    running = sliced.withColumns({f"__r_{name}": F.sum(f"__v_{name}").over(within) for name in sums})
-    joined = running.join(offsets, ["__slice", *group_cols], "left")
-    out = joined.withColumns({name: F.col(f"__o___v_{name}") + F.col(f"__r_{name}") for name in sums})
-    drop = ["__slice", *order_names, *tmp, *[f"__o_{c}" for c in tmp], *[f"__r_{name}" for name in sums]]
-    return out.drop(*drop)
+    same = F.col("__slice") == F.col("__s")
+    for i, g in enumerate(groups):
+        same &= F.col(g).eqNullSafe(F.col(f"__g{i}"))
+    within = Window.partitionBy("__slice", *groups).orderBy(*orders).rowsBetween(Window.unboundedPreceding, 0)
+    running = sliced.withColumns({f"__r{v}": F.sum(v).over(within) for v in values}).join(offsets, same)
+    return running.select(*df.columns, *[(F.col(f"__o{v}") + F.col(f"__r{v}")).alias(name) for v, name in zip(values, sums, strict=True)])
 
 
 def global_rank(

@@ -19,6 +19,7 @@ from riskframe.functions.joins import bounded_broadcast
 from riskframe.functions.quantiles import exact_quantiles
 from riskframe.functions.ranking import global_rank, running_totals
 from riskframe.functions.stats import safe_div
+from riskframe.session import materialize
 
 DEFAULT_CUTOFF = 0.05
 #: Sweep ranges: logistic runs from 0.001 to 0.80, all other runs from 0.01 to 0.99.
@@ -47,7 +48,8 @@ def metrics_from_counts(counts: DataFrame, by: Sequence[str] = ("run_id",)) -> D
     acc = safe_div(tp + tn, n)
     sens = safe_div(tp, tp + fn)
     spec = safe_div(tn, tn + fp)
-    pe = safe_div((tp + fp) * (tp + fn) + (tn + fn) * (tn + fp), n * n)
+    share = n.cast("double")  # products of counts would overflow for runs of billions of rows
+    pe = safe_div(tp + fp, share) * safe_div(tp + fn, share) + safe_div(tn + fn, share) * safe_div(tn + fp, share)
     return counts.select(
         *by,
         n.cast("long").alias("n"),
@@ -131,7 +133,10 @@ def probability_counts(scored: DataFrame) -> DataFrame:
 
 def roc_curve(scored: DataFrame) -> DataFrame:
     """TPR and FPR at each distinct probability t, counting rows with prob_bad >= t."""
-    counts = probability_counts(scored)
+    return roc_from_counts(probability_counts(scored))
+
+
+def roc_from_counts(counts: DataFrame) -> DataFrame:
     totals = counts.groupBy("run_id").agg(F.sum("bads").alias("B"), F.sum("goods").alias("G"))
     cum = running_totals(counts, ["run_id"], [-F.col("prob_bad")], {"cb": F.col("bads"), "cg": F.col("goods")})
     return cum.join(totals, "run_id").select(
@@ -145,7 +150,7 @@ def roc_curve(scored: DataFrame) -> DataFrame:
 def _auc_from_counts(counts: DataFrame, order: Column) -> DataFrame:
     """Mann-Whitney AUC: share of (bad, good) pairs ranked right, ties counting one half."""
     cum = running_totals(counts, ["run_id"], [order], {"cg": F.col("goods")})
-    part = F.col("bads") * ((F.col("cg") - F.col("goods")) + 0.5 * F.col("goods"))
+    part = F.col("bads").cast("double") * ((F.col("cg") - F.col("goods")) + 0.5 * F.col("goods"))
     agg = cum.groupBy("run_id").agg(
         F.sum("bads").alias("n_bad"), F.sum("goods").alias("n_good"), F.sum(part).alias("wins")
     )
@@ -153,7 +158,7 @@ def _auc_from_counts(counts: DataFrame, order: Column) -> DataFrame:
         "run_id",
         F.col("n_bad").cast("long").alias("n_bad"),
         F.col("n_good").cast("long").alias("n_good"),
-        F.when((F.col("n_bad") > 0) & (F.col("n_good") > 0), F.col("wins") / (F.col("n_bad") * F.col("n_good"))).alias("auc"),
+        F.when((F.col("n_bad") > 0) & (F.col("n_good") > 0), F.col("wins") / F.col("n_bad").cast("double") / F.col("n_good")).alias("auc"),
     )
 
 
@@ -178,11 +183,10 @@ def approx_roc_auc(scored: DataFrame, bins: int = 100000) -> DataFrame:
 def ks_statistic(roc: DataFrame) -> DataFrame:
     """Largest TPR - FPR per run, with the largest threshold reaching it."""
     gap = roc.where(F.col("tpr").isNotNull() & F.col("fpr").isNotNull()).withColumn("d", F.col("tpr") - F.col("fpr"))
-    best = gap.groupBy("run_id").agg(F.max("d").alias("ks"))
-    at = gap.join(best, "run_id").where(F.col("d") == F.col("ks")).groupBy("run_id", "ks").agg(
-        F.max("threshold").alias("ks_threshold")
+    best = gap.groupBy("run_id").agg(F.max(F.struct("d", "threshold")).alias("best"))
+    return best.select(
+        "run_id", F.greatest(F.col("best.d"), F.lit(0.0)).alias("ks"), F.col("best.threshold").alias("ks_threshold")
     )
-    return at.select("run_id", F.greatest(F.col("ks"), F.lit(0.0)).alias("ks"), "ks_threshold")
 
 
 def decile_ranks(scored: DataFrame, groups: int = DECILES) -> DataFrame:
@@ -217,9 +221,17 @@ def gain_lift_table(scored: DataFrame, groups: int = DECILES) -> DataFrame:
 
 def model_comparison(scored: DataFrame, runs: DataFrame, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
     """Leaderboard of runs: AUC, KS, top-decile gain and cutoff metrics, best AUC first."""
-    metrics = classification_metrics(scored, cutoff).select("run_id", "n", "accuracy", "sensitivity", "specificity")
-    auc = roc_auc(scored).select("run_id", "auc")
-    ks = ks_statistic(roc_curve(scored)).select("run_id", "ks")
+    counts = materialize(probability_counts(scored))
+    reached = F.col("prob_bad") >= F.lit(cutoff)
+    confusion = counts.groupBy("run_id").agg(
+        *[
+            F.coalesce(F.sum(F.when(side, F.col(n))), F.lit(0)).alias(name)
+            for name, side, n in (("tp", reached, "bads"), ("fn", ~reached, "bads"), ("tn", ~reached, "goods"), ("fp", reached, "goods"))
+        ]
+    )
+    metrics = metrics_from_counts(confusion).select("run_id", "n", "accuracy", "sensitivity", "specificity")
+    auc = _auc_from_counts(counts, F.col("prob_bad")).select("run_id", "auc")
+    ks = ks_statistic(roc_from_counts(counts)).select("run_id", "ks")
     top = gain_lift_table(scored).where(F.col("bucket") == 1).select("run_id", F.col("gain").alias("top_decile_gain"))
     joined = (
         metrics.join(auc, "run_id", "left")

@@ -33,8 +33,6 @@ TARGET_RATE_VARIABLES = [
     "auto_loan", "dpd30_6m", "dpd60_6m", "dpd90_6m", "dpd30_12m", "dpd60_12m", "dpd90_12m",
 ]
 DPD_COLUMNS = ["dpd30_6m", "dpd60_6m", "dpd90_6m", "dpd30_12m", "dpd60_12m", "dpd90_12m"]
-#: Largest number of levels a crosstab column may have, since the grid holds every pair.
-CROSSTAB_MAX_LEVELS = 10000
 
 
 def stack_as_text(df: DataFrame, columns: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
@@ -165,19 +163,14 @@ def grouped_mean(df: DataFrame, dpd_columns: Sequence[str] | None = None) -> Dat
 def crosstab(df: DataFrame, a: str = "education", b: str = "residence_type") -> DataFrame:
     """Two-way counts over every pair of seen levels, zero cells included.
 
-    The grid holds every pair, so the column levels are fetched (checked
-    against ``CROSSTAB_MAX_LEVELS``) and each level of ``a`` is expanded
-    against them; the counts come from one aggregation.
+    The result itself holds every pair of levels, so the two level tables,
+    never the rows, are paired; the counts come from one aggregation.
     """
     kept = df.where(F.col(a).isNotNull() & F.col(b).isNotNull()).select(
         F.col(a).cast("string").alias("a_level"), F.col(b).cast("string").alias("b_level")
     )
     counts = kept.groupBy("a_level", "b_level").agg(F.count(F.lit(1)).alias("n"))
-    b_levels = [r[0] for r in kept.select("b_level").distinct().limit(CROSSTAB_MAX_LEVELS + 1).collect()]
-    if len(b_levels) > CROSSTAB_MAX_LEVELS:
-        raise ValueError(f"column {b} has more than {CROSSTAB_MAX_LEVELS} levels; a crosstab grid is not useful")
-    a_levels = kept.select("a_level").distinct()
-    grid = a_levels.select("a_level", F.explode(F.array(*[F.lit(v) for v in b_levels])).alias("b_level"))
+    grid = kept.select("a_level").distinct().join(kept.select("b_level").distinct())
     return grid.join(counts, ["a_level", "b_level"], "left").select(
         "a_level", "b_level", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")
     )
@@ -189,9 +182,9 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> D
     kept = df.dropna(subset=columns).select(*[F.col(c).cast("double").alias(c) for c in columns])
     aggs = [F.count(F.lit(1)).alias("__n")]
     for i, x in enumerate(columns):
-        aggs.append(F.var_samp(x).alias(f"var__{i}"))
+        aggs.append(F.var_pop(x).alias(f"var__{i}"))
         for j in range(i + 1, len(columns)):
-            aggs.append(F.corr(x, columns[j]).alias(f"corr__{i}__{j}"))
+            aggs.append(F.covar_pop(x, columns[j]).alias(f"cov__{i}__{j}"))
     wide = kept.agg(*aggs)
     cells = []
     for i, x in enumerate(columns):
@@ -200,8 +193,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> D
                 r: Column = F.when(F.col(f"var__{i}") > 0, F.lit(1.0))
             else:
                 lo, hi = min(i, j), max(i, j)
-                r = F.col(f"corr__{lo}__{hi}")
-                r = F.when(~F.isnan(r), r)
+                r = F.try_divide(F.col(f"cov__{lo}__{hi}"), F.sqrt(F.col(f"var__{i}")) * F.sqrt(F.col(f"var__{j}")))
             cells.append(F.struct(F.lit(x).alias("col_a"), F.lit(y).alias("col_b"), r.cast("double").alias("r")))
     return wide.select(F.col("__n").cast("long").alias("n"), F.explode(F.array(*cells)).alias("c")).select(
         "c.col_a", "c.col_b", "n", "c.r"

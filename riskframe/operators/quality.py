@@ -71,7 +71,7 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
     for f in df.schema.fields:
         aggs.append(F.count_if(F.col(f.name).isNull()).alias(f"n__{f.name}"))
         if isinstance(f.dataType, T.StringType):
-            aggs.append(F.count_if(F.trim(F.col(f.name)) == "").alias(f"b__{f.name}"))
+            aggs.append(F.count_if(F.col(f.name).rlike(r"^\s*$")).alias(f"b__{f.name}"))
     wide = df.agg(*aggs)
     rows = []
     for f in df.schema.fields:

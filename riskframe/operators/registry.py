@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.joins import BROADCAST_MAX_ROWS
 from riskframe.session import materialize
 
 
+def _stripped(text: Column) -> Column:
+    """The text without white space of any kind at its ends."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def model_params(runs: DataFrame) -> DataFrame:
     """One row per run and parameter from 'name=value; ...' text; a repeated name keeps its last value."""
     entries = runs.select("run_id", "model_type", F.posexplode(F.split(F.col("params"), ";")).alias("pos", "entry"))
-    entries = entries.withColumn("entry", F.trim(F.col("entry"))).where(F.col("entry") != "")
+    entries = entries.withColumn("entry", _stripped(F.col("entry"))).where(F.col("entry") != "")
     eq = F.locate("=", F.col("entry"))
     parsed = entries.select(
         "run_id", "model_type", "pos",
-        F.when(eq > 0, F.trim(F.expr("substring(entry, 1, locate('=', entry) - 1)"))).otherwise(F.col("entry")).alias("param"),
-        F.when(eq > 0, F.trim(F.expr("substring(entry, locate('=', entry) + 1)"))).alias("value"),
+        F.when(eq > 0, _stripped(F.expr("substring(entry, 1, locate('=', entry) - 1)"))).otherwise(F.col("entry")).alias("param"),
+        F.when(eq > 0, _stripped(F.expr("substring(entry, locate('=', entry) + 1)"))).alias("value"),
     )
     last = parsed.groupBy("run_id", "param").agg(
         F.max_by(F.struct("value", "model_type"), "pos").alias("v")

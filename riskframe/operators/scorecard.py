@@ -162,3 +162,28 @@ def loss_avoided(losses: DataFrame, pd_cutoff: float = PD_CUTOFF, lgd: float = L
         F.col("goods_lost").cast("long").alias("goods_lost"),
         F.col("bads_approved").cast("long").alias("bads_approved"),
     )
+
+
+def decision_summary(rows: DataFrame, pd_cutoff: float = PD_CUTOFF, lgd: float = LGD) -> DataFrame:
+    """Per run: approval rate, misclassified share of the labelled rows, expected loss and loss avoided."""
+    labelled, bad = F.col("label").isNotNull(), F.col("label") == 1
+    rejected = F.col("prob_bad") >= F.lit(pd_cutoff)
+    el = F.col("prob_bad") * F.col("ead") * F.lit(lgd)
+    sums = rows.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(rejected).alias("rejected"),
+        F.count_if(labelled).alias("labelled"),
+        F.count_if(rejected != bad).alias("wrong"),
+        F.coalesce(F.sum(el), F.lit(0.0)).alias("total_el"),
+        F.coalesce(F.sum(F.when(bad, el)), F.lit(0.0)).alias("defaulter_el"),
+        F.coalesce(F.sum(F.when(bad & rejected, F.lit(lgd) * F.col("ead"))), F.lit(0.0)).alias("avoided"),
+    )
+    return sums.select(
+        "run_id",
+        "n",
+        (F.lit(1.0) - safe_div(F.col("rejected"), F.col("n"))).alias("approval_rate"),
+        safe_div(100 * F.col("wrong"), F.col("labelled")).alias("misclassified_pct"),
+        "total_el",
+        "defaulter_el",
+        F.when(F.col("labelled") > 0, F.col("avoided")).alias("loss_avoided"),
+    )

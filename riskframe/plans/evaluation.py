@@ -22,14 +22,15 @@ def distinct_scores(spark: SparkSession, data_dir: str, run: str | None = None)
 
     The de-duplication is an aggregate over every column, so copies are
     combined inside each task before the shuffle and an id delivered many
-    times is spread over tasks by its distinct rows.
+    times is spread over tasks by its distinct rows.  For one run only that
+    run's rows are read and de-duplicated.
     """
 
     def build():
-        return read_scores(spark, data_dir).where(F.col("prob_bad").isNotNull()).dropDuplicates()
+        scores = read_scores(spark, data_dir).where(F.col("prob_bad").isNotNull())
+        return (scores if run is None else scores.where(F.col("run_id") == run)).dropDuplicates()
 
-    scores = shared_stage(spark, "distinct_scores", _score_inputs(data_dir), build)
-    return scores if run is None else scores.where(F.col("run_id") == run)
+    return shared_stage(spark, f"distinct_scores {run or ''}", _score_inputs(data_dir), build)
 
 
 def first_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +52,9 @@ def scored_rows(spark: SparkSession, data_dir: str, run: str | None = None) -> D
 
     def build():
         labels = first_labels(spark, data_dir).where(F.col("label").isNotNull())
-        return distinct_scores(spark, data_dir).join(labels, "application_id", "inner")
+        return distinct_scores(spark, data_dir, run).join(labels, "application_id", "inner")
 
-    rows = shared_stage(spark, "scored_rows", _score_inputs(data_dir), build)
-    return rows if run is None else rows.where(F.col("run_id") == run)
+    return shared_stage(spark, f"scored_rows {run or ''}", _score_inputs(data_dir), build)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str, cutoff: float = ev.DEFAULT_CUTOFF) -> DataFrame:
@@ -183,19 +183,5 @@ def loss_avoided(spark: SparkSession, data_dir: str, run: str = FINAL_RUN, pd_cu
 
 
 def portfolio_decision_summary(spark: SparkSession, data_dir: str, pd_cutoff: float = sc.PD_CUTOFF) -> DataFrame:
-    """Approval rate, misclassification and losses of every run at the policy cutoff, in one pass per measure."""
-    rows = loss_rows(spark, data_dir, None)
-    losses = rows.select(
-        "run_id", "application_id", "label", "prob_bad", F.col("ead").cast("long").alias("ead"),
-        (F.col("prob_bad") * F.col("ead") * F.lit(sc.LGD)).alias("el"),
-    )
-    approval = sc.approval_rates(losses, pd_cutoff, ["run_id"]).select("run_id", "n", "approval_rate")
-    mis = sc.misclassification_rate(losses.where(F.col("label").isNotNull()), pd_cutoff, ["run_id"]).select(
-        "run_id", F.col("pct").alias("misclassified_pct")
-    )
-    port = sc.portfolio_loss(losses, ["run_id"]).select("run_id", "total_el", "defaulter_el")
-    avoided = sc.loss_avoided(losses, pd_cutoff, sc.LGD, ["run_id"]).select("run_id", "loss_avoided")
-    return (
-        approval.join(mis, "run_id", "left").join(port, "run_id", "left").join(avoided, "run_id", "left")
-        .select("run_id", "n", "approval_rate", "misclassified_pct", "total_el", "defaulter_el", "loss_avoided")
-    )
+    """Approval rate, misclassification and losses of every run at the policy cutoff, in one aggregation."""
+    return sc.decision_summary(loss_rows(spark, data_dir, None), pd_cutoff)

@@ -53,9 +53,10 @@ def logistic_summary(spark: SparkSession, data_dir: str, features=tuple(lg.DEFAU
 
 
 def vif(spark: SparkSession, data_dir: str, features=tuple(lg.DEFAULT_FEATURES)) -> DataFrame:
-    """Variance inflation factor of each feature of the fit."""
+    """Variance inflation factor of each feature; null for one that the fit left out as constant or collinear."""
     fitted = lg.fit(_patterns(encoded_table(spark, data_dir), list(features)), list(features))
-    rows = [(t, v) for t, v in fitted.vif().items()]
+    known = fitted.vif()
+    rows = [(t, known.get(t)) for t in features]
     schema = T.StructType([T.StructField("term", T.StringType()), T.StructField("vif", T.DoubleType())])
     return spark.createDataFrame(rows, schema)
 
@@ -134,17 +135,6 @@ def woe_scorecard_build(
         ["sample"],
     )
     metrics.write.parquet(f"{out}/metrics")
-    with open(f"{out}/model.json".replace("file:", ""), "w") if out.startswith("/") else _NullWriter() as fh:
-        fh.write(json.dumps({"features": list(features), "coefficients": coefs, "aic": fitted.aic}))
+    model = json.dumps({"features": list(features), "coefficients": coefs, "aic": fitted.aic})
+    spark.range(1).select(F.lit(model).alias("value")).write.text(f"{out}/model_json")
     return table
-
-
-class _NullWriter:
-    def __enter__(self):
-        return self
-
-    def __exit__(self, *exc):
-        return False
-
-    def write(self, text: str) -> None:
-        return None

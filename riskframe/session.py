@@ -33,6 +33,12 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the file or folder exists, in whatever store its path names."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run of job ``name`` inside the shared folder."""
     return f"{shared_dir(spark)}/riskframe/{name}/{uuid.uuid4().hex}"

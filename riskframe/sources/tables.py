@@ -8,13 +8,14 @@ can also be given as headed CSV files, with ``NA`` for a missing value.
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskframe.session import path_exists
+
 APPLICANT_FIELDS = [
     ("application_id", T.LongType()),
     ("age", T.IntegerType()),
@@ -97,19 +98,38 @@ CSV_NULL = "NA"
 
 def table_path(data_dir: str, name: str) -> str:
     """``name.parquet`` in the data folder, or ``name.csv`` when only the CSV file is there."""
-    parquet = os.path.join(data_dir, f"{name}.parquet")
-    csv = os.path.join(data_dir, f"{name}.csv")
-    if "://" not in data_dir and not os.path.exists(parquet) and os.path.exists(csv):
-        return csv
-    return parquet
+    spark = SparkSession.active()
+    parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
+    return csv if not path_exists(spark, parquet) and path_exists(spark, csv) else parquet
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the known tables from ``data_dir`` with its declared schema."""
+    """Read one of the known tables from ``data_dir`` with its declared schema, whatever the spelling of its headers."""
     path = table_path(data_dir, name)
     if path.endswith(".csv"):
         return read_csv(spark, path, SCHEMAS[name])
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    raw = spark.read.parquet(path)
+    if set(SCHEMAS[name].names) <= set(raw.columns):
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return conform(raw, SCHEMAS[name], path)
+
+
+def stream_table(spark: SparkSession, source: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The files of a known table as a stream: a folder or single file of Parquet, or of headed CSV if named so."""
+    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    if source.rstrip("/").endswith(".csv"):
+        options |= {"header": True, "nullValue": CSV_NULL}
+        headers = spark.read.options(**options).csv(source).schema
+        raw = spark.readStream.schema(headers).options(**options).csv(stream_source(spark, source))
+        return conform(raw, SCHEMAS[name], source)
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(stream_source(spark, source))
+
+
+def stream_source(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts: a folder as it is, a single file as a one-file glob."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return path if fs.exists(p) and fs.getFileStatus(p).isDirectory() else f"{path[:-1]}[{path[-1]}]"
 
 
 def read_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,6 +175,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     field reads as missing.
     """
     raw = spark.read.option("header", True).option("nullValue", CSV_NULL).option("inferSchema", False).csv(path)
+    return conform(raw, schema, path)
+
+
+def conform(raw: DataFrame, schema: T.StructType, path: str) -> DataFrame:
+    """The declared columns, matched by snake_case name and cast to their declared types; a missing one is an error."""
     named = normalise_columns(raw)
     missing = [f.name for f in schema.fields if f.name not in named.columns]
     if missing:

@@ -14,32 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators.quality import first_loaded
+from riskframe.session import path_exists
 
 #: Batches with at most this many keys ship their keys to every task (8 bytes each),
 #: so the target is scanned once without being shuffled.
 BROADCAST_KEYS = 2_000_000
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
-def is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
-
-
-def stream_source(spark: SparkSession, path: str) -> str:
-    """A path the file stream source accepts: a folder as it is, a single file as a one-file glob."""
-    if is_directory(spark, path):
-        return path
-    return f"{path[:-1]}[{path[-1]}]"
-
-
 def insert_new_keys(
     batch: DataFrame,
     target: str,

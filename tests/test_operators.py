@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.quantiles import exact_quantiles
 from riskframe.functions.ranking import global_rank, running_totals
-from riskframe.operators import binning, cleaning, evaluation, logistic, registry, rollrate, sampling, scorecard, selection
+from riskframe.operators import binning, cleaning, evaluation, logistic, profile, quality, registry, rollrate, sampling, scorecard, selection
+from riskframe.sources import tables
 
 
 def test_running_totals_sliced_matches_window(spark):
@@ -30,8 +31,53 @@ def test_global_rank_descending_with_null_group(spark):
     df = spark.createDataFrame(rows, "g int, p double, k long")
     ours = global_rank(df, ["g"], [-F.col("p"), F.col("k")], num_slices=5)
     ref = df.withColumn("r2", F.row_number().over(Window.partitionBy("g").orderBy(F.desc("p"), "k")))
-    joined = ours.join(ref, ["k"])
-    assert joined.where(F.col("rank") != F.col("r2")).count() == 0
+    ranks = {r.k: (r.rank, r.r2) for r in ours.select("k", "rank").join(ref.select("k", "r2"), "k").collect()}
+    assert len(ranks) == 300 and all(a == b for a, b in ranks.values())
+
+
+def test_ranking_with_thousands_of_slices(spark):
+    df = spark.range(3000).select((F.col("id") % 2).alias("g"), F.col("id"))
+    ranked = global_rank(df, ["g"], [F.col("id")], num_slices=2000)
+    assert ranked.where(F.col("rank") == F.floor(F.col("id") / 2) + 1).count() == 3000
+
+
+def test_rates_and_area_of_runs_with_billions_of_rows(spark):
+    big = 4_000_000_000
+    counts = spark.createDataFrame([("r", big, big, 3 * big, big)], "run_id string, tp long, fn long, tn long, fp long")
+    row = evaluation.metrics_from_counts(counts).first()
+    assert row.n == 6 * big and math.isclose(row.accuracy, 4 / 6) and math.isclose(row.kappa, 0.25)
+    by_prob = spark.createDataFrame([("r", 0.1, big, 3 * big), ("r", 0.9, 3 * big, big)], "run_id string, prob_bad double, bads long, goods long")
+    assert math.isclose(evaluation._auc_from_counts(by_prob, F.col("prob_bad")).first().auc, 0.75)
+
+
+def test_constant_column_has_no_correlation(spark):
+    df = spark.createDataFrame([(1, 5, 2), (2, 5, 4), (3, 5, 7), (None, 5, 9)], "a int, b int, c int")
+    got = {(r.col_a, r.col_b): r.r for r in profile.correlation_matrix(df, ["a", "b", "c"]).collect()}
+    assert got[("a", "b")] is None and got[("b", "b")] is None and got[("a", "a")] == 1.0
+    assert math.isclose(got[("a", "c")], float(np.corrcoef([1, 2, 3], [2, 4, 7])[0, 1]))
+
+
+def test_crosstab_of_many_levels(spark):
+    df = spark.range(10_050).select(F.col("id").alias("x"), (F.col("id") % 2).alias("y"))
+    grid = profile.crosstab(df, "y", "x")
+    assert grid.agg(F.count("*"), F.sum("n")).first()[:] == (20_100, 10_050)
+
+
+def test_tabs_and_line_breaks_are_white_space(spark):
+    df = spark.createDataFrame([("\t\n",), (" ",), ("",), ("x ",), (None,)], "t string")
+    row = quality.null_profile(df, "t").first()
+    assert (row.nulls, row.blanks) == (1, 3)
+    runs = spark.createDataFrame([("r", "tree", "\tdepth =\n 5 ;\t")], "run_id string, model_type string, params string")
+    assert [(r.param, r.value) for r in registry.model_params(runs).collect()] == [("depth", "5")]
+
+
+def test_parquet_headers_are_normalised_and_missing_columns_refused(spark, tmp_path):
+    row = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in tables.SCHEMAS["bin_plan"]])
+    row.withColumnRenamed("group_no", "Group No").withColumn("variable", F.lit("age")).write.parquet(f"{tmp_path}/bin_plan.parquet")
+    assert tables.read_bin_plan(spark, str(tmp_path)).first().variable == "age"
+    row.drop("level").write.parquet(f"{tmp_path}/other/bin_plan.parquet")
+    with pytest.raises(ValueError, match="level"):
+        tables.read_bin_plan(spark, f"{tmp_path}/other")
 
 
 def test_exact_quantiles_match_linear_interpolation(spark):

@@ -57,7 +57,7 @@ def test_insert_merge_batches_are_idempotent(spark):
     jobs.merge_bureau_batches(spark, df, target, batches=3)
     before = _rows(spark.read.parquet(target))
     # Re-apply the first two batches, as a restart after a lost commit would.
-    for b, batch in enumerate(jobs.load_seq_batches(df, 3)[:2]):
+    for b, (_, batch) in enumerate(jobs.load_seq_batches(df, 3)[:2]):
         insert_new_keys(batch, target, b)
     after = _rows(spark.read.parquet(target))
     assert before == after
@@ -66,6 +66,27 @@ def test_insert_merge_batches_are_idempotent(spark):
     assert _rows(got) == _rows(want)
 
 
+def test_merge_goes_on_where_it_stopped_when_the_source_has_grown(spark):
+    df = spark.read.schema(SCHEMAS["bureau_reports"]).parquet(os.path.join(data_root(), "sf0.001", "bureau_reports.parquet"))
+    folder = tempfile.mkdtemp(prefix="merge-")
+    half = df.agg(F.expr("cast((min(load_seq) + max(load_seq)) / 2 as long)")).first()[0]
+    df.where(F.col("load_seq") <= half).write.parquet(f"{folder}/early/bureau_reports.parquet")
+    df.write.parquet(f"{folder}/late/bureau_reports.parquet")
+    for part in ("early", "late", "late"):
+        got = jobs.bureau_insert_merge(spark, f"{folder}/{part}", state_dir=f"{folder}/state")
+    want = first_loaded(df)
+    assert _rows(got.select(*want.columns)) == _rows(want)
+
+
+def test_stream_jobs_continue_with_the_same_state_folder(spark):
+    folder = tempfile.mkdtemp(prefix="stream-")
+    src = os.path.join(data_root(), "sf0.001")
+    first = jobs.applicant_stream_dedup(spark, src, state_dir=f"{folder}/a").count()
+    assert first == jobs.applicant_stream_dedup(spark, src, state_dir=f"{folder}/a").count() > 0
+    first = jobs.stream_score_decisions(spark, src, state_dir=f"{folder}/s").count()
+    assert first == jobs.stream_score_decisions(spark, src, state_dir=f"{folder}/s").count() > 0
+
+
 def test_score_stream_drops_repeated_deliveries(spark):
     src = os.path.join(data_root(), "odd", "model_scores.parquet")
     scratch = tempfile.mkdtemp(prefix="scores-")
