@@ -133,8 +133,8 @@ def add_bands(df: DataFrame) -> DataFrame:
 def clean_applications(merged: DataFrame, util_fill: float = UTIL_FILL) -> tuple[DataFrame, Caps | None]:
     """Merged applications to the clean modelling table; also returns the fitted utilisation caps."""
     step1 = drop_invalid_values(merged)
-    step2 = materialize(step1.withColumn("cc_util_12m", F.coalesce(F.col("cc_util_12m"), F.lit(int(util_fill)))))
-    caps = fit_caps(step2, ["cc_util_12m"])
+    step2 = step1.withColumn("cc_util_12m", F.coalesce(F.col("cc_util_12m"), F.lit(int(util_fill))))
+    caps = fit_caps(step2, ["cc_util_12m"])  # reads only that column and those that the rules look at
     step3 = step2.withColumn("cc_util_capped", cap_column("cc_util_12m", caps))
     step4 = step3.where(F.col("trades_6m").isNotNull() & F.col("home_loan").isNotNull())
     return add_bands(step4), caps.get("cc_util_12m")

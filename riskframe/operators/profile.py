@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskframe.functions.quantiles import exact_quantiles, ranked_value_counts
+from riskframe.functions.quantiles import exact_quantiles
 
 #: Default (variable, width) pairs of the exploratory histograms.
 HISTOGRAM_WIDTHS = {
@@ -107,28 +107,30 @@ def boxplot_stats(df: DataFrame, columns: Sequence[str] | None = None, k: float
     both = stacked.select(
         "variable", "value", F.explode(F.array(F.lit(-1), F.col("label"))).alias("grp")
     ).where(F.col("grp").isNotNull())
-    q = exact_quantiles(both, ["variable", "grp"], "value", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    out = box_stats(both, ["variable", "grp"], k)
+    return out.select("variable", F.when(F.col("grp") >= 0, F.col("grp")).cast("int").alias("label"), *BOX_COLUMNS)
+
+
+BOX_COLUMNS = ["n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"]
+
+
+def box_stats(rows: DataFrame, keys: Sequence[str], k: float = 1.5) -> DataFrame:
+    """Box statistics of the column ``value`` per key, with whiskers at the last values within k box lengths."""
+    q = exact_quantiles(rows, keys, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75})
     fences = q.select(
-        "variable", "grp", "n", "q1", "median", "q3",
+        *keys, "n", "q1", "median", "q3",
         (F.col("q1") - k * (F.col("q3") - F.col("q1"))).alias("lo"),
         (F.col("q3") + k * (F.col("q3") - F.col("q1"))).alias("hi"),
     )
-    counts = ranked_value_counts(both, ["variable", "grp"], "value").select("variable", "grp", "value", "cnt")
-    # One fence row per variable and group: a small, bounded broadcast.
-    tagged = counts.join(F.broadcast(fences.select("variable", "grp", "lo", "hi")), ["variable", "grp"])
-    whiskers = tagged.groupBy("variable", "grp").agg(
+    counts = rows.where(F.col("value").isNotNull()).groupBy(*keys, F.col("value").cast("double").alias("value")).agg(F.count("*").alias("cnt"))
+    # One fence row per key: a small, bounded broadcast.
+    tagged = counts.join(F.broadcast(fences.select(*keys, "lo", "hi")), list(keys))
+    whiskers = tagged.groupBy(*keys).agg(
         F.min(F.when(F.col("value") >= F.col("lo"), F.col("value"))).alias("lower_whisker"),
         F.max(F.when(F.col("value") <= F.col("hi"), F.col("value"))).alias("upper_whisker"),
         F.sum(F.when((F.col("value") < F.col("lo")) | (F.col("value") > F.col("hi")), F.col("cnt")).otherwise(0)).alias("outliers"),
     )
-    out = fences.join(whiskers, ["variable", "grp"])
-    return out.select(
-        "variable",
-        F.when(F.col("grp") >= 0, F.col("grp")).cast("int").alias("label"),
-        F.col("n").cast("long").alias("n"),
-        "q1", "median", "q3", "lower_whisker", "upper_whisker",
-        F.col("outliers").cast("long").alias("outliers"),
-    )
+    return fences.join(whiskers, list(keys)).select(*keys, *[F.col(c).cast("long" if c in ("n", "outliers") else "double").alias(c) for c in BOX_COLUMNS])
 
 
 def target_rate_by_level(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

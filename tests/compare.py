@@ -19,6 +19,8 @@ def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, pd.Timestamp) and v == v.normalize():  # DuckDB hands dates over as midnights
+        return v.date()
     if isinstance(v, float):
         if math.isnan(v):
             return None

@@ -13,6 +13,7 @@ MODULES = [
     "riskframe.plans.applications",
     "riskframe.plans.evaluation",
     "riskframe.plans.features",
+    "riskframe.plans.monitoring",
     "riskframe.plans.profiles",
     "riskframe.plans.registry",
 ]
