@@ -20,6 +20,8 @@ from riskframe.llm.text import filled
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts of more bytes are encoded in parts of about this size by different tasks.
 PART_BYTES = 1 << 18
+#: Rows whose texts and ids a task holds at once.
+ROWS_AT_ONCE = 500
 #: Longest text that is encoded in one go.
 LEAF_BYTES = 1 << 13
 #: First width of the window around a join, in bytes, and tokens on either side that must agree.
@@ -103,6 +105,12 @@ def _boundary(data: bytes, at: int) -> int:
     return at
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 @lru_cache(maxsize=2)
 def _coder(spec: str) -> ByteBpe:
     return ByteBpe(spec)
@@ -130,7 +138,7 @@ def encode(docs: DataFrame, tokenizer: str, part_bytes: int = PART_BYTES) -> Dat
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(shared.value)
-        for batch in batches:
+        for batch in _small(batches):
             ids = [coder.encode(t.encode()).tobytes() for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
@@ -182,7 +190,7 @@ def decode(coded: DataFrame, tokenizer: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(shared.value)
-        for batch in batches:
+        for batch in _small(batches):
             texts = [coder.decode(np.frombuffer(i, "<u4")) for i in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
