@@ -14,8 +14,10 @@ Only coefficients and k x k matrices reach the driver.
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -147,6 +149,22 @@ def non_aliased(g: np.ndarray, features: Sequence[str], tol: float = ALIAS_TOL)
     return [features[j - 1] for j in kept_idx[1:]]
 
 
+def infinite_vif(g: np.ndarray, features: Sequence[str]) -> list[str]:
+    """Features that are constant or an exact linear combination of the others and a constant.
+
+    Leaving such a feature out takes nothing from the space that the features span.
+    """
+    rank = len(non_aliased(g, features))
+    if rank == len(features):
+        return []
+    found = []
+    for i, name in enumerate(features):
+        rest = [j for j in range(len(features) + 1) if j != i + 1]
+        if len(non_aliased(g[np.ix_(rest, rest)], [f for f in features if f != name])) == rank:
+            found.append(name)
+    return found
+
+
 def _newton_pass(patterns: DataFrame, models: Mapping[int, tuple[Sequence[str], np.ndarray]]) -> dict[int, tuple]:
     """Score vector, Fisher information and log-likelihood of several models in one pass."""
     features = sorted({f for names, _ in models.values() for f in names})
@@ -257,6 +275,8 @@ def fit_many(
     results = newton_fit_many(patterns, kept_per_model, starts, max_iter, epsilon)
     fits = []
     for m, kept, (beta, h, ll, converged) in zip(models, kept_per_model, results):
+        if not converged:
+            warnings.warn(f"the logistic fit on {list(m)} has not converged after {max_iter} steps", stacklevel=2)
         fits.append(LogitFit(list(m), kept, beta, _covariance(h), ll, null_ll, int(n_total), converged))
     return fits
 
@@ -320,14 +340,17 @@ def predict(df: DataFrame, coefficients: DataFrame | dict[str, float | None]) ->
     return df.select("application_id", "label", link.alias("link"), (F.lit(1.0) / (F.lit(1.0) + F.exp(-link))).alias("prob_bad"))
 
 
-def stepwise_aic(patterns: DataFrame, candidates: Sequence[str], start: Sequence[str] | None = None, max_steps: int = 100) -> list[tuple]:
-    """Both-direction stepwise search by AIC; returns (step, action, term, aic, n_terms) rows."""
+def stepwise_aic(patterns: DataFrame, candidates: Sequence[str], start: Sequence[str] | None = None) -> list[tuple]:
+    """Both-direction stepwise search by AIC; returns (step, action, term, aic, n_terms) rows.
+
+    Every step lowers the AIC, so no model comes back and the search ends.
+    """
     current = list(start if start is not None else candidates)
     everything = sorted({*candidates, *current})
     g = (*gram(patterns, everything), everything)
     cur_fit = fit(patterns, current, g=g)
     trace = [(0, "start", None, cur_fit.aic, len(current))]
-    for step in range(1, max_steps + 1):
+    for step in count(1):
         moves = [("drop", t, [f for f in current if f != t]) for t in current]
         moves += [("add", t, [*current, t]) for t in candidates if t not in current]
         if not moves:
@@ -354,9 +377,10 @@ def backward_elimination(patterns: DataFrame, features: Sequence[str], max_vif:
     f = None
     while current:
         f = fit(patterns, current, warm=f, g=g)
-        aliased = [t for t in current if t not in f.kept]
+        at = [0] + [1 + g[3].index(t) for t in current]
+        aliased = infinite_vif(g[0][np.ix_(at, at)], current)
         if aliased:
-            worst = sorted(aliased)[0]
+            worst = min(aliased)
             reason, value = "vif", float("inf")
         else:
             vif = f.vif() if len(current) >= 2 else {}

@@ -458,3 +458,33 @@ def test_shared_tables_are_rebuilt_when_an_input_changes(spark, tmp_path):
     written = spark.range(7)
     assert remember_stage(spark, "probe", [src], written) is written
     assert shared_stage(spark, "probe", [src], build).count() == 7 and len(builds) == 2
+
+
+def test_backward_elimination_drops_the_first_name_of_a_dependent_set(spark):
+    rng = np.random.default_rng(6)
+    rows = [(float(a), float(b), float(a + b), 1.0, 10, int(rng.integers(1, 9))) for a in range(4) for b in range(4)]
+    patterns = spark.createDataFrame(rows, "m double, k double, z double, c double, n long, bads long")
+    trace = logistic.backward_elimination(patterns, ["z", "m", "k", "c"], 5.0, 1.0)
+    assert [(t[1], t[2], t[3]) for t in trace] == [(None, None, None), ("c", "vif", math.inf), ("k", "vif", math.inf)]
+
+
+
+def test_coarse_groups_pool_their_values(spark):
+    rows = [
+        ("age", 20.0, None, 10, 8, 2), ("age", 30.0, None, 10, 9, 1), ("age", 50.0, None, 20, 18, 2), ("age", None, None, 5, 1, 4),
+        ("gender", None, "F", 30, 24, 6), ("gender", None, "", 10, 6, 4), ("gender", None, "X", 10, 10, 0), ("other", 1.0, None, 9, 9, 0),
+    ]
+    counts = spark.createDataFrame(rows, "variable string, num double, txt string, cnt long, goods long, bads long")
+    plan = spark.createDataFrame(
+        [
+            ("age", 1, None, 30.0, None), ("age", 2, 30.0, 40.0, None), ("age", 1, 40.0, None, None), ("age", 3, None, None, None),
+            ("gender", 1, None, None, "F"), ("gender", 2, None, None, ""),
+        ],
+        "variable string, group_no int, lower double, upper double, level string",
+    )
+    got = {(r.variable, r.group_no): r for r in binning.coarse_classing(counts, plan).collect()}
+    assert {k: (r.n, r.goods, r.bads) for k, r in got.items()} == {
+        ("age", 1): (30, 26, 4), ("age", 2): (10, 9, 1), ("age", 3): (5, 1, 4),
+        ("gender", 1): (30, 24, 6), ("gender", 2): (10, 6, 4), ("gender", None): (10, 10, 0),
+    }
+    assert math.isclose(abs(got[("age", 1)].woe), abs(math.log((26 / 36) / (4 / 9))))
