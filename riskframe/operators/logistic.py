@@ -1,28 +1,28 @@
-"""Unpenalised logistic regression over distinct feature patterns.
+"""Unpenalised logistic regression with MLlib, over distinct feature patterns.
 
 Rows are first reduced to distinct feature patterns with their row and bad
 counts; the binomial likelihood depends on nothing else, so every fit runs
-over the (much smaller) pattern table with the row count as weight.  The
-fit is Newton-Raphson (iteratively reweighted least squares): each
-iteration is one pass in which every task reduces its rows to the score
-vector and Fisher information with numpy and Spark adds the task results.
-Model searches fit all their candidate models in that same pass, so a
-search step costs a few Spark jobs however many models it tries.
-Only coefficients and k x k matrices reach the driver.
+over the (much smaller) pattern table, with the share of bads as label and
+the row count as weight.  The fits are MLlib's
+``GeneralizedLinearRegression``.  Model searches fit the candidate models of
+a step side by side.
 """
 
 from __future__ import annotations
 
 import math
 import warnings
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import count
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+from pyspark import inheritable_thread_target
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,10 +30,12 @@ from pyspark.sql import types as T
 from riskframe.functions.stats import normal_two_sided_p
 
 MAX_ITER = 25
-#: A fit has converged when its next Newton step would raise the log-likelihood by less than this.
-EPSILON = 1e-10
-#: Relative residual variance below which a feature counts as collinear with earlier ones.
+#: A fit has converged when no coefficient moves by more than this.
+TOLERANCE = 1e-9
+#: Share of a feature's variance left by earlier features below which it counts as collinear with them.
 ALIAS_TOL = 1e-7
+#: Candidate models of a search step that are fitted at the same time.
+PARALLEL_FITS = 8
 DEFAULT_FEATURES = ["woe_dpd30_12m", "woe_cc_util_12m", "woe_trades_12m", "woe_inquiries_12m"]
 
 
@@ -45,244 +47,174 @@ def pattern_table(df: DataFrame, features: Sequence[str], label: str = "label")
     )
 
 
+@contextmanager
+def _proportions(patterns: DataFrame) -> Iterator[DataFrame]:
+    """The patterns with their share of bads as ``label`` and their rows as ``weight``, kept in executor storage for the fits."""
+    share = (F.col("bads") / F.col("n")).alias("label")
+    rows = patterns.select("*", share, F.col("n").cast("double").alias("weight")).drop("n", "bads").persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def _vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return VectorAssembler(inputCols=list(features), outputCol="x").transform(rows).select("x", "label", "weight")
+
+
 @dataclass
 class LogitFit:
+    """Estimates and standard errors by term; ``kept`` are the features that the fit did not leave out."""
+
     features: list[str]
     kept: list[str]
-    beta: np.ndarray | None
-    cov: np.ndarray | None
-    loglik: float
-    null_loglik: float
+    estimates: dict[str, float]
+    errors: dict[str, float]
+    deviance: float
+    null_deviance: float
     n: int
-    converged: bool
+    #: Variance of each kept feature, times the weight, under the weights of the last step of the fit.
+    spread: dict[str, float]
 
     @property
-    def deviance(self) -> float:
-        return -2.0 * self.loglik
+    def loglik(self) -> float:
+        return -self.deviance / 2.0
 
     @property
-    def null_deviance(self) -> float:
-        return -2.0 * self.null_loglik
+    def null_loglik(self) -> float:
+        return -self.null_deviance / 2.0
 
     @property
     def aic(self) -> float:
         return self.deviance + 2.0 * (len(self.kept) + 1)
 
     def estimate(self, term: str) -> float | None:
-        names = ["intercept", *self.kept]
-        return float(self.beta[names.index(term)]) if term in names and self.beta is not None else None
+        return self.estimates.get(term)
 
     def std_errors(self) -> dict[str, float]:
-        names = ["intercept", *self.kept]
-        return {t: float(math.sqrt(max(self.cov[i, i], 0.0))) for i, t in enumerate(names)}
+        return self.errors
 
     def vif(self) -> dict[str, float]:
-        """Diagonal of the inverse correlation matrix of the feature coefficients."""
-        c = self.cov[1:, 1:]
-        d = np.sqrt(np.diag(c))
-        r = c / np.outer(d, d)
-        inv = np.linalg.inv(r)
-        return {t: float(inv[i, i]) for i, t in enumerate(self.kept)}
-
-
-def _partition_sums(patterns: DataFrame, features: Sequence[str], models: Sequence[tuple[list[int], np.ndarray | None]]) -> np.ndarray:
-    """Sums over the pattern rows for several models, as one flat vector.
-
-    ``models`` holds, per model, the positions of its columns in
-    ``[1, *features]`` and its coefficients.  With coefficients the model
-    contributes the log-likelihood ``bads eta - n log(1 + e^eta)``, the score
-    ``(bads - n mu) x`` and the Fisher information ``n mu (1 - mu) x x'``;
-    without them, the row and bad totals and the cross-product ``n x x'``.
-    Each task reduces its Arrow batches with numpy, and Spark adds the
-    per-task vectors, so one pass serves every model and only the sums
-    reach the driver.
-    """
-    sizes = [(1 + len(idx) + len(idx) ** 2) if beta is not None else (2 + len(idx) ** 2) for idx, beta in models]
-    total = int(sum(sizes))
-    names = list(features)
-
-    def reduce_partition(batches):
-        acc = np.zeros(total)
-        for batch in batches:
-            n = batch["n"].to_numpy(dtype=float)
-            bads = batch["bads"].to_numpy(dtype=float)
-            x_all = np.column_stack([np.ones(len(batch))] + [batch[f].to_numpy(dtype=float) for f in names])
-            off = 0
-            for (idx, beta), size in zip(models, sizes):
-                x = x_all[:, idx]
-                k = len(idx)
-                if beta is None:
-                    acc[off] += n.sum()
-                    acc[off + 1] += bads.sum()
-                    acc[off + 2:off + size] += (x.T @ (x * n[:, None])).ravel()
-                else:
-                    eta = x @ beta
-                    mu = 1.0 / (1.0 + np.exp(-eta))
-                    acc[off] += float(np.sum(bads * eta - n * np.logaddexp(0.0, eta)))
-                    acc[off + 1:off + 1 + k] += x.T @ (bads - n * mu)
-                    acc[off + 1 + k:off + size] += (x.T @ (x * (n * mu * (1.0 - mu))[:, None])).ravel()
-                off += size
-        yield pd.DataFrame({"sums": [acc]})
-
-    parts = patterns.select("n", "bads", *names).mapInPandas(reduce_partition, "sums array<double>")
-    row = parts.select(Summarizer.sum(array_to_vector("sums")).alias("sums")).first()
-    return np.asarray(row["sums"].toArray()) if row and row["sums"] is not None else np.zeros(total)
-
-
-def gram(patterns: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, float, float]:
-    """Row-weighted cross-products of [1, features], and the row and bad totals, in one pass."""
-    k = len(features) + 1
-    sums = _partition_sums(patterns, features, [(list(range(k)), None)])
-    return sums[2:].reshape(k, k), float(sums[0]), float(sums[1])
-
-
-def non_aliased(g: np.ndarray, features: Sequence[str], tol: float = ALIAS_TOL) -> list[str]:
+        """Diagonal of the inverse correlation matrix of the feature coefficients.
+
+        It equals the variance of a coefficient over what it would be if the
+        other features were uncorrelated with its own.
+        """
+        return {t: self.errors[t] ** 2 * self.spread[t] for t in self.kept}
+
+
+def correlations(rows: DataFrame, features: Sequence[str]) -> np.ndarray:
+    """Correlation matrix of the features, with zeros in the row and column of a constant one."""
+    ends = rows.agg(*[F.min(f) for f in features], *[F.max(f) for f in features]).first()
+    varying = [i for i in range(len(features)) if ends[i] != ends[i + len(features)]]
+    out = np.zeros((len(features), len(features)))
+    if varying:
+        r = Correlation.corr(_vectors(rows, [features[i] for i in varying]), "x").first()[0].toArray()
+        out[np.ix_(varying, varying)] = r
+    return out
+
+
+def non_aliased(r: np.ndarray, features: Sequence[str], tol: float = ALIAS_TOL) -> list[str]:
     """Features left after dropping constant ones and those collinear with earlier ones (in order)."""
-    kept_idx = [0]
-    for j in range(1, len(features) + 1):
-        idx = kept_idx
-        gss = g[np.ix_(idx, idx)]
-        gsj = g[idx, j]
-        resid = g[j, j] - gsj @ np.linalg.solve(gss, gsj)
-        if g[j, j] > 0 and resid > tol * g[j, j]:
-            kept_idx.append(j)
-    return [features[j - 1] for j in kept_idx[1:]]
-
-
-def infinite_vif(g: np.ndarray, features: Sequence[str]) -> list[str]:
+    kept: list[int] = []
+    for j in range(len(features)):
+        with_kept = r[kept, j]
+        if r[j, j] - with_kept @ np.linalg.solve(r[np.ix_(kept, kept)], with_kept) > tol:
+            kept.append(j)
+    return [features[j] for j in kept]
+
+
+def infinite_vif(r: np.ndarray, features: Sequence[str]) -> list[str]:
     """Features that are constant or an exact linear combination of the others and a constant.
 
     Leaving such a feature out takes nothing from the space that the features span.
     """
-    rank = len(non_aliased(g, features))
+    rank = len(non_aliased(r, features))
     if rank == len(features):
         return []
     found = []
     for i, name in enumerate(features):
-        rest = [j for j in range(len(features) + 1) if j != i + 1]
-        if len(non_aliased(g[np.ix_(rest, rest)], [f for f in features if f != name])) == rank:
+        rest = [j for j in range(len(features)) if j != i]
+        if len(non_aliased(r[np.ix_(rest, rest)], [features[j] for j in rest])) == rank:
             found.append(name)
     return found
 
 
-def _newton_pass(patterns: DataFrame, models: Mapping[int, tuple[Sequence[str], np.ndarray]]) -> dict[int, tuple]:
-    """Score vector, Fisher information and log-likelihood of several models in one pass."""
-    features = sorted({f for names, _ in models.values() for f in names})
-    pos = {f: i + 1 for i, f in enumerate(features)}
-    layout = [([0] + [pos[f] for f in names], np.asarray(beta, dtype=float)) for names, beta in models.values()]
-    sums = _partition_sums(patterns, features, layout)
-    out = {}
-    off = 0
-    for m, (idx, _) in zip(models, layout):
-        k = len(idx)
-        out[m] = (sums[off + 1:off + 1 + k], sums[off + 1 + k:off + 1 + k + k * k].reshape(k, k), float(sums[off]))
-        off += 1 + k + k * k
-    return out
-
+@dataclass
+class _Sample:
+    """What all fits of a search share: the patterns, their totals and the correlations of the features."""
 
-def newton_fit_many(
-    patterns: DataFrame,
-    models: Sequence[Sequence[str]],
-    starts: Sequence[np.ndarray],
-    max_iter: int = MAX_ITER,
-    epsilon: float = EPSILON,
-) -> list[tuple[np.ndarray, np.ndarray, float, bool]]:
-    """Newton-Raphson (IRLS) maximum likelihood for several models at once.
-
-    Every iteration is one aggregation over the pattern table that serves
-    all models still iterating.  A model has converged when the
-    log-likelihood gain its next Newton step would bring is below
-    ``epsilon`` (the coefficients are then within about sqrt(2 epsilon)
-    standard errors of the maximum); a step that lowers the log-likelihood
-    is halved.  Returns (coefficients, information matrix at
-    the coefficients, log-likelihood, converged) per model.
-    """
-    state = {m: [np.asarray(b, dtype=float), None, None] for m, b in enumerate(starts)}
-    done: dict[int, tuple] = {}
-    halvings = {m: 0 for m in state}
-    for _ in range(max_iter + 1):
-        active = {m: (models[m], st[0]) for m, st in state.items() if m not in done}
-        if not active:
-            break
-        stats = _newton_pass(patterns, active)
-        for m, (score, h, ll) in stats.items():
-            beta, prev_beta, prev_ll = state[m]
-            if prev_ll is not None and ll < prev_ll - 1e-9 * (abs(prev_ll) + 1.0) and halvings[m] < 30:
-                halvings[m] += 1
-                state[m] = [(beta + prev_beta) / 2.0, prev_beta, prev_ll]
-                continue
-            halvings[m] = 0
-            try:
-                step = np.linalg.solve(h, score)
-            except np.linalg.LinAlgError:
-                step = np.linalg.lstsq(h, score, rcond=None)[0]
-            gain = float(score @ step) / 2.0
-            if not np.isfinite(gain) or gain < epsilon:
-                done[m] = (beta, h, ll, bool(np.isfinite(gain)))
-                continue
-            state[m] = [beta + step, beta, ll]
-    for m, st in state.items():
-        if m not in done:
-            beta, _, _ = st
-            score, h, ll = _newton_pass(patterns, {m: (models[m], beta)})[m]
-            done[m] = (beta, h, ll, False)
-    return [done[m] for m in range(len(models))]
-
-
-def _covariance(h: np.ndarray) -> np.ndarray:
-    try:
-        return np.linalg.inv(h)
-    except np.linalg.LinAlgError:
-        return np.linalg.pinv(h)
-
-
-def fit_many(
-    patterns: DataFrame,
-    models: Sequence[Sequence[str]],
-    max_iter: int = MAX_ITER,
-    epsilon: float = EPSILON,
-    warm: LogitFit | None = None,
-    g: tuple[np.ndarray, float, float, list[str]] | None = None,
-) -> list[LogitFit]:
-    """Fit several logistic models on the same pattern table.
-
-    Constant and collinear features are found from one cross-product pass
-    (or from ``g``, a cross-product already computed over a superset of the
-    features) and left out.  All models are then fitted together by
-    ``newton_fit_many``, starting from ``warm``'s estimates where it has the
-    term, else from the intercept-only model.  The covariance is the inverse
-    Fisher information at the estimates.
+    rows: DataFrame
+    features: list[str]
+    r: np.ndarray
+    n: float
+    bads: float
+    #: Deviance of a model that gives every pattern its own share of bads; MLlib counts from there.
+    saturated: float
+
+    @classmethod
+    def of(cls, rows: DataFrame, features: Sequence[str]) -> _Sample:
+        y, w = F.col("label"), F.col("weight")
+        entropy = F.when((y > 0) & (y < 1), -y * F.log(y) - (1.0 - y) * F.log(1.0 - y)).otherwise(0.0)
+        n, bads, saturated = rows.agg(F.sum(w), F.sum(w * y), F.sum(2.0 * w * entropy)).first()
+        if not n or not 0 < bads < n:
+            raise ValueError("a logistic fit needs rows of both labels")
+        return cls(rows, list(features), correlations(rows, features), n, bads, saturated)
+
+    def correlations(self, features: Sequence[str]) -> np.ndarray:
+        at = [self.features.index(f) for f in features]
+        return self.r[np.ix_(at, at)]
+
+    def fit(self, features: Sequence[str], with_spread: bool = True) -> LogitFit:
+        kept = non_aliased(self.correlations(features), features)
+        p = self.bads / self.n
+        null_deviance = -2.0 * (self.bads * math.log(p) + (self.n - self.bads) * math.log(1.0 - p))
+        if not kept:
+            estimates, errors = {"intercept": math.log(p / (1.0 - p))}, {"intercept": 1.0 / math.sqrt(self.n * p * (1.0 - p))}
+            return LogitFit(list(features), [], estimates, errors, null_deviance, null_deviance, round(self.n), {})
+        data = _vectors(self.rows, kept)
+        model = GeneralizedLinearRegression(
+            family="binomial", link="logit", featuresCol="x", labelCol="label", weightCol="weight",
+            predictionCol="mu", regParam=0.0, maxIter=MAX_ITER, tol=TOLERANCE,
+        ).fit(data)
+        if model.summary.numIterations >= MAX_ITER:
+            warnings.warn(f"the logistic fit on {kept} has not converged after {MAX_ITER} steps", stacklevel=3)
+        terms = [*kept, "intercept"]
+        return LogitFit(
+            list(features), kept,
+            dict(zip(terms, [*model.coefficients.toArray().tolist(), model.intercept])),
+            dict(zip(terms, model.summary.coefficientStandardErrors)),
+            self.saturated + model.summary.deviance, null_deviance, round(self.n),
+            _spread(model.transform(data), kept) if with_spread else {},
+        )
+
+    def fit_many(self, models: Sequence[Sequence[str]]) -> list[LogitFit]:
+        """The models' fits without ``spread``, several at a time."""
+        in_thread = inheritable_thread_target(self.rows.sparkSession)
+        tasks = [in_thread(lambda m=m: self.fit(m, with_spread=False)) for m in models]
+        with ThreadPool(min(PARALLEL_FITS, len(tasks))) as pool:
+            return pool.map(lambda task: task(), tasks)
+
+
+def _spread(predicted: DataFrame, features: Sequence[str]) -> dict[str, float]:
+    """Sum of squares of each feature around its mean, rows weighted by weight x mu x (1 - mu)."""
+    w = F.col("weight") * F.col("mu") * (1.0 - F.col("mu"))
+    stats = predicted.select("x", w.alias("w")).agg(
+        Summarizer.metrics("variance").summary(F.col("x"), F.col("w")).alias("s"), F.sum("w"), F.sum(F.col("w") * F.col("w"))
+    ).first()
+    # The summarizer's variance is the sum of squares over this denominator.
+    denominator = stats[1] - stats[2] / stats[1]
+    return {f: float(v) * denominator for f, v in zip(features, stats["s"]["variance"])}
+
+
+def fit(patterns: DataFrame, features: Sequence[str]) -> LogitFit:
+    """Maximum-likelihood fit; constant features and those collinear with earlier ones are left out.
+
+    Raises ValueError when the patterns do not hold rows of both labels.
     """
-    if g is None:
-        all_features = sorted({f for m in models for f in m})
-        gm, n_total, b_total = gram(patterns, all_features)
-    else:
-        gm, n_total, b_total, all_features = g
-    pos = {f: i + 1 for i, f in enumerate(all_features)}
-    p0 = b_total / n_total if n_total else 0.5
-    null_ll = b_total * math.log(p0) + (n_total - b_total) * math.log(1 - p0) if 0 < p0 < 1 else 0.0
-    base = math.log(p0 / (1 - p0)) if 0 < p0 < 1 else 0.0
-    kept_per_model = []
-    starts = []
-    for m in models:
-        idx = [0] + [pos[f] for f in m]
-        kept = non_aliased(gm[np.ix_(idx, idx)], list(m))
-        kept_per_model.append(kept)
-        if warm is not None and warm.beta is not None:
-            starts.append(np.array([warm.estimate("intercept")] + [warm.estimate(f) or 0.0 for f in kept]))
-        else:
-            starts.append(np.array([base] + [0.0] * len(kept)))
-    results = newton_fit_many(patterns, kept_per_model, starts, max_iter, epsilon)
-    fits = []
-    for m, kept, (beta, h, ll, converged) in zip(models, kept_per_model, results):
-        if not converged:
-            warnings.warn(f"the logistic fit on {list(m)} has not converged after {max_iter} steps", stacklevel=2)
-        fits.append(LogitFit(list(m), kept, beta, _covariance(h), ll, null_ll, int(n_total), converged))
-    return fits
-
-
-def fit(patterns: DataFrame, features: Sequence[str], warm: LogitFit | None = None, g=None) -> LogitFit:
-    return fit_many(patterns, [list(features)], warm=warm, g=g)[0]
+    with _proportions(patterns) as rows:
+        return _Sample.of(rows, features).fit(features)
+
 
 def coefficient_frame(spark, fitted: LogitFit) -> DataFrame:
     """(term, estimate) rows: the intercept, then every requested feature (null when left out)."""
@@ -346,58 +278,48 @@ def stepwise_aic(patterns: DataFrame, candidates: Sequence[str], start: Sequence
     Every step lowers the AIC, so no model comes back and the search ends.
     """
     current = list(start if start is not None else candidates)
-    everything = sorted({*candidates, *current})
-    g = (*gram(patterns, everything), everything)
-    cur_fit = fit(patterns, current, g=g)
-    trace = [(0, "start", None, cur_fit.aic, len(current))]
-    for step in count(1):
-        moves = [("drop", t, [f for f in current if f != t]) for t in current]
-        moves += [("add", t, [*current, t]) for t in candidates if t not in current]
-        if not moves:
-            break
-        fits = fit_many(patterns, [m[2] for m in moves], warm=cur_fit, g=g)
-        best = None
-        for (action, term, feats), f in zip(moves, fits):
-            key = (f.aic, term)
-            if best is None or key < best[0]:
-                best = (key, action, term, feats, f)
-        if best is None or not best[4].aic < cur_fit.aic:
-            break
-        _, action, term, current, cur_fit = best
-        trace.append((step, action, term, cur_fit.aic, len(current)))
+    with _proportions(patterns) as rows:
+        sample = _Sample.of(rows, sorted({*candidates, *current}))
+        aic = sample.fit(current, with_spread=False).aic
+        trace = [(0, "start", None, aic, len(current))]
+        for step in count(1):
+            moves = [("drop", t, [f for f in current if f != t]) for t in current]
+            moves += [("add", t, [*current, t]) for t in candidates if t not in current]
+            if not moves:
+                break
+            fits = sample.fit_many([features for _, _, features in moves])
+            best, (action, term, features) = min(zip(fits, moves), key=lambda tried: (tried[0].aic, tried[1][1]))
+            if not best.aic < aic:
+                break
+            current, aic = features, best.aic
+            trace.append((step, action, term, aic, len(current)))
     return trace
 
 
+def _worst(values: dict[str, float], limit: float) -> tuple[str, float] | None:
+    """The term with the highest value above ``limit``, by name among equals."""
+    over = [(-v, t) for t, v in values.items() if v > limit]
+    return (min(over)[1], -min(over)[0]) if over else None
+
+
 def backward_elimination(patterns: DataFrame, features: Sequence[str], max_vif: float = 5.0, max_p: float = 0.05) -> list[tuple]:
     """Drop the worst-VIF term while any VIF exceeds ``max_vif``, then the worst p-value; returns the trace."""
     current = list(features)
-    g = (*gram(patterns, sorted(current)), sorted(current))
     trace = [(0, None, None, None, len(current))]
-    step = 0
-    f = None
-    while current:
-        f = fit(patterns, current, warm=f, g=g)
-        at = [0] + [1 + g[3].index(t) for t in current]
-        aliased = infinite_vif(g[0][np.ix_(at, at)], current)
-        if aliased:
-            worst = min(aliased)
-            reason, value = "vif", float("inf")
-        else:
-            vif = f.vif() if len(current) >= 2 else {}
-            over = [(v, t) for t, v in vif.items() if v > max_vif]
-            if over:
-                v, worst = max(over, key=lambda x: (x[0], [-ord(ch) for ch in x[1]]))
-                worst = sorted([t for vv, t in over if vv == v])[0]
-                reason, value = "vif", v
+    with _proportions(patterns) as rows:
+        sample = _Sample.of(rows, current)
+        while current:
+            dependent = infinite_vif(sample.correlations(current), current)
+            if dependent:
+                worst, reason = (min(dependent), math.inf), "vif"
             else:
-                pv = p_values(f)
-                over = [(v, t) for t, v in pv.items() if v > max_p]
-                if not over:
-                    break
-                v = max(x[0] for x in over)
-                worst = sorted([t for vv, t in over if vv == v])[0]
-                reason, value = "p", v
-        current = [t for t in current if t != worst]
-        step += 1
-        trace.append((step, worst, reason, value, len(current)))
+                fitted = sample.fit(current)
+                worst, reason = _worst(fitted.vif(), max_vif), "vif"
+                if worst is None:
+                    worst, reason = _worst(p_values(fitted), max_p), "p"
+            if worst is None:
+                break
+            term, value = worst
+            current = [t for t in current if t != term]
+            trace.append((len(trace), term, reason, value, len(current)))
     return trace

@@ -334,6 +334,9 @@ def test_logistic_fit_matches_row_level_newton(spark):
     for i, term in enumerate(["intercept", "a", "b", "c"]):
         assert math.isclose(fitted.estimate(term), beta[i], abs_tol=1e-6)
         assert math.isclose(fitted.std_errors()[term], math.sqrt(cov[i, i]), rel_tol=1e-6)
+    spread = np.sqrt(np.diag(cov)[1:])
+    inflation = np.diag(np.linalg.inv(cov[1:, 1:] / np.outer(spread, spread)))
+    assert np.allclose([fitted.vif()[t] for t in ["a", "b", "c"]], inflation, rtol=1e-6)
     mu = 1 / (1 + np.exp(-(np.column_stack([np.ones(n), a, b, c]) @ beta)))
     ll = float(np.sum(y * np.log(mu) + (1 - y) * np.log(1 - mu)))
     assert math.isclose(fitted.loglik, ll, rel_tol=1e-9)
@@ -341,6 +344,16 @@ def test_logistic_fit_matches_row_level_newton(spark):
     assert math.isclose(fitted.null_loglik, n * (p0 * math.log(p0) + (1 - p0) * math.log(1 - p0)), rel_tol=1e-9)
 
 
+def test_logistic_fit_without_usable_features_or_labels(spark):
+    patterns = spark.createDataFrame([(1.0, 40, 10)], "a double, n long, bads long")
+    fitted = logistic.fit(patterns, ["a"])
+    assert fitted.estimate("a") is None and math.isclose(fitted.estimate("intercept"), math.log(10 / 30))
+    assert math.isclose(fitted.deviance, fitted.null_deviance) and fitted.vif() == {}
+    for rows in ([(1.0, 40, 0), (2.0, 5, 0)], []):
+        with pytest.raises(ValueError, match="both labels"):
+            logistic.fit(spark.createDataFrame(rows, "a double, n long, bads long"), ["a"])
+
+
 def test_model_searches_match_one_at_a_time_fits(spark):
     rng = np.random.default_rng(11)
     n = 2000
