@@ -27,7 +27,8 @@ GAPS = (1, 2, 3)
 #: A feature must occur in this many sampled documents.
 LEAST_DOCUMENTS = 3
 PASSES = 10
-ALPHA, BETA, L1, L2 = 0.7, 1.0, 7.0, 0.1
+#: Chosen by cross-validation within the labels that are not held out.
+ALPHA, BETA, L1, L2 = 0.7, 1.0, 12.0, 0.1
 REJECT_FROM = 0.3
 
 
