@@ -1,6 +1,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskframe.llm import quality, urls
 from tests.llm.rows import ODD_TEXTS, documents, empty
@@ -96,6 +97,39 @@ def test_aliases_share_block_decisions_but_an_allowed_one_wins(spark):
     assert got == {1: "block", 2: "block", 3: "block", 4: "allow", 5: "allow", 6: "block", 7: "allow", 8: "block"}
 
 
+LINKS = [
+    ("<link rel=canonical href='/es/1'>", ["http://a.org/es/1"]),
+    ('<link href="x?a=1&amp;b=2" rel="canonical">', ["http://a.org/d/x?a=1&b=2"]),
+    ('<link rel="canonical" href="//b.org/it\'s">', ["http://b.org/it's"]),
+    ('<link rel="canonical" href="?p=2">', ["http://a.org/d/e?p=2"]),
+    ('<base href="/f/"><link rel="canonical" href="g">', ["http://a.org/f/g"]),
+    ('<meta http-equiv="refresh" content="0; url=/new">', ["http://a.org/new"]),
+    ('<META content="0;URL=\'/new\'" http-equiv=Refresh>', ["http://a.org/new"]),
+    ('<meta content=3;url=http://b.org/ http-equiv=refresh><link rel=canonical href=/c>', ["http://a.org/c", "http://b.org/"]),
+    ('<meta http-equiv="refresh" content="30"><link rel="canonical" href="mailto:x@b.org">', []),
+    ('<link rel="canonical" href="#top"><link rel="next" href="/2">', []),
+    (None, []),
+]
+
+
+def test_canonical_and_refresh_targets_are_resolved(spark):
+    rows = [(i, html) for i, (html, _) in enumerate(LINKS)]
+    pages = spark.createDataFrame(rows, "page_id int, html string").selectExpr("*", "'http://a.org/d/e?q=://c.org/#f' as url")
+    for r in pages.select("page_id", urls.link_targets(pages.url, pages.html).alias("found")).collect():
+        assert r.found == LINKS[r.page_id][1], LINKS[r.page_id]
+    nowhere = pages.select(urls.link_targets(F.lit(None).cast("string"), pages.html).alias("found"))
+    assert [r.found for r in nowhere.collect() if r.found] == [["http://b.org/"]]
+
+
+def test_both_links_of_a_page_make_aliases(spark):
+    both = '<link rel="canonical" href="../main/"><meta content="0; url=http://bad.net/es/9" http-equiv="refresh">'
+    pages = [(1, "http://a.org/x/1", both), (2, "http://a.org/main", None), (3, "http://bad.net/es/9", None), (4, "http://a.org/y", None)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    log = spark.createDataFrame([("http://a.org/y", "/main")], "url string, target string")
+    got = {r.page_id: r.verdict for r in urls.judge_urls(df, redirects=log).collect()}
+    assert got == dict.fromkeys((1, 2, 3, 4), "block")
+
+
 @pytest.mark.parametrize("least, most, kept", [(None, None, True), (2.0, None, False), (None, 0.5, False), (1.0, 1.0, True)])
 def test_bounds_are_inclusive_and_missing_ratios_fail(spark, least, most, kept):
     df = spark.createDataFrame([(1.0,), (None,)], "r double")
