@@ -33,6 +33,9 @@ RULES = (
     UrlRule("net", "/fr/", False),
 )
 
+#: Query parameters that say where a visitor came from, not which page is meant.
+TRACKING = r"(?i)^(utm|utm_[^=]*|gclid|fbclid|msclkid)(=|$)"
+
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?``, ``#`` or the end, in lower case; empty without ``://``."""
@@ -58,9 +61,20 @@ def rule_for(rules: tuple[UrlRule, ...]) -> Column:
 
 
 def address(url: Column) -> Column:
-    """The form in which links between pages meet: host without ``www.``, and path without dot segments and last slash; null without host."""
+    """The form in which links between pages meet; null without host.
+
+    Host without ``www.``, path without dot segments and last slash, and the
+    query without parameters that only track visits.
+    """
     host = F.regexp_replace(host_of(url), r"^www\.", "")
-    return F.when(host != "", F.concat(host, F.regexp_replace(_without_dots(path_of(url)), r"/+$", "")))
+    return F.when(host != "", F.concat(host, F.regexp_replace(_without_dots(path_of(url)), r"/+$", ""), _page_query(url)))
+
+
+def _page_query(url: Column) -> Column:
+    """The url's query from its ``?`` on, without tracking and empty parameters; empty if none is left."""
+    query = F.regexp_extract(url, r"(?s)^.*?://[^?#]*(?:\?([^#]*))?", 1)
+    kept = F.array_join(F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(TRACKING)), "&")
+    return F.when(query == "", "").otherwise(F.concat(F.when(kept == "", "").otherwise("?"), kept))
 
 
 def _without_dots(path: Column) -> Column:

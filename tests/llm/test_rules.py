@@ -130,6 +130,22 @@ def test_both_links_of_a_page_make_aliases(spark):
     assert got == dict.fromkeys((1, 2, 3, 4), "block")
 
 
+def test_pages_told_apart_by_their_query_are_no_aliases(spark):
+    link = '<link rel="canonical" href="{}">'
+    pages = [
+        (1, "http://a.org/view?id=1", link.format("http://bad.net/es/1")),
+        (2, "http://a.org/view?id=2", None),
+        (3, "http://a.org/view/?utm_source=x&id=1&gclid=7#top", None),
+        (4, "http://a.org/view", None),
+        (5, "http://b.org/1", link.format("http://a.org/view?id=1&amp;utm_medium=y")),
+        (6, "http://bad.net/es/1", None),
+        (7, "http://a.org/view?utm_source=x#?id=1", None),
+    ]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = {r.page_id for r in urls.judge_urls(df).where("verdict = 'block'").collect()}
+    assert got == {1, 3, 5, 6}
+
+
 @pytest.mark.parametrize("least, most, kept", [(None, None, True), (2.0, None, False), (None, 0.5, False), (1.0, 1.0, True)])
 def test_bounds_are_inclusive_and_missing_ratios_fail(spark, least, most, kept):
     df = spark.createDataFrame([(1.0,), (None,)], "r double")
