@@ -11,13 +11,16 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from riskframe.llm.text import filled
 from riskframe.llm.urls import host_of
 from riskframe.session import materialize
 
-#: Labelled documents, at most, whose letters make the language profiles; chosen by a hash of their doc_id.
-SAMPLE_ROWS = 8_000
+#: The letters of up to SLICES * SLICE_ROWS labelled documents a language make its profile.  Spark cuts the ranking
+#: of a slice short in every task as long as SLICE_ROWS is no more than 1000.
+SLICES = 16
+SLICE_ROWS = 1_000
 CELLS = 1 << 16
 SMOOTHING = 0.5
 #: Neighbouring letter triples overlap, so a triple counts for less than one observation.
@@ -44,15 +47,21 @@ def visible(html: str) -> str:
     return unescape(HIDDEN.sub(" ", html))
 
 
-def profiles(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> pd.DataFrame:
+def profiles(docs: DataFrame, slice_rows: int = SLICE_ROWS) -> pd.DataFrame:
     """Log-likelihood of each letter triple per language, one column per language of docs (doc_id, text, lang).
 
-    At most ``sample_rows`` documents are read, chosen by a hash of doc_id.
-    Documents without language are left out.
+    A hash of doc_id deals the documents of each language into ``SLICES``
+    slices, and the first ``slice_rows`` of each slice are read, so every
+    language is known however rare it is.  Rows that share a doc_id are read
+    or left out together.  Documents without language are left out.
     """
-    ids = docs.where("lang is not null").select("doc_id", F.xxhash64("doc_id").alias("turn")).orderBy("turn", "doc_id").limit(sample_rows)
-    rows = docs.select("doc_id", "lang", filled("text").alias("text")).where("lang is not null")
-    rows = rows.join(F.broadcast(ids.select("doc_id").distinct()), "doc_id")
+    turn = F.xxhash64("doc_id")
+    dealt = docs.where("lang is not null").withColumns({"turn": turn, "slice": F.pmod(turn, F.lit(SLICES))})
+    place = F.row_number().over(Window.partitionBy("lang", "slice").orderBy("turn"))
+    first = dealt.select("lang", "slice", "turn").withColumn("place", place).where(F.col("place") <= slice_rows)
+    last = first.groupBy("lang", "slice").agg(F.max("turn").alias("last"))
+    rows = dealt.select("lang", "slice", "turn", filled("text").alias("text")).join(F.broadcast(last), ["lang", "slice"])
+    rows = rows.where("turn <= last").select("lang", "text")
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -70,3 +70,10 @@ def test_languages_of_pages(spark):
     assert all(0 < r.probability <= 1 for r in rows.values())
     assert language.identify(df.limit(0), spoken(spark)).count() == 0
     assert language.identify(df, spoken(spark).limit(0)).where("lang is null").count() == len(pages)
+
+
+def test_a_rare_language_stays_known_in_a_large_corpus(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "'the and of' as text", "'en' as lang")
+    rare = spark.createDataFrame([(5000, "der die und", "de"), (None, "le la les", "fr")], "doc_id long, text string, lang string")
+    known = language.profiles(docs.unionByName(rare), 1)
+    assert list(known.columns) == ["de", "en", "fr"]
