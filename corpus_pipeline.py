@@ -44,9 +44,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """(doc_id, n_tokens, ids) of every row: the text's token ids as little-endian unsigned 32-bit integers."""
-    coded = bpe.encode(docs, bpe.tokenizer_file(None, "byte_bpe_50k.json"))
-    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+    """(doc_id, n_tokens, ids, decoded_sha256) of every row.
+
+    ``ids`` holds the text's token ids as little-endian unsigned 32-bit
+    integers.  They are decoded again, and the digest of the decoded text
+    shows whether they stand for the text they came from.
+    """
+    file = bpe.tokenizer_file(None, "byte_bpe_50k.json")
+    coded = bpe.decode(bpe.encode(docs, file), file)
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 STAGES = [
@@ -54,7 +60,7 @@ STAGES = [
     ("exact dedup", drop_copies),
     ("SimHash near-dedup", drop_near_copies),
     ("mixing sources to target weights", mix_sources),
-    ("BPE encoding", encode_texts),
+    ("BPE encoding and decoding", encode_texts),
 ]
 
 

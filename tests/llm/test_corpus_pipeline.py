@@ -26,7 +26,8 @@ def test_every_stage_keeps_the_columns_and_its_decisions_count(spark):
     assert at in counts[2] and at + 6 not in counts[2]
     assert counts[3] <= counts[2]
     coded = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
-    assert coded.count() == docs.count()
+    texts = docs.selectExpr("doc_id", "sha2(coalesce(text, ''), 256) as digest").collect()
+    assert sorted((r.doc_id, r.decoded_sha256) for r in coded.collect()) == sorted(map(tuple, texts))
 
 
 def test_whole_run(spark):
