@@ -6,40 +6,52 @@ left is mixed to the sources' target weights and encoded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm import bpe, exact_dedup, jobs, mixing, simhash, toxicity
 from riskframe.session import materialize
 
 
+def _known_id() -> Column:
+    """doc_id; for a document without one, a number from 2**62 on that its text and source give."""
+    made = F.shiftrightunsigned(F.xxhash64("text", "source"), 2).bitwiseOR(F.lit(1 << 62))
+    return F.coalesce("doc_id", made)
+
+
+def _named(docs: DataFrame) -> DataFrame:
+    """The documents, each with a doc_id by which a decision finds back to it."""
+    return docs.withColumn("doc_id", _known_id())
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose doc_id is not among the rejected ones."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The documents whose doc_id, as ``_named`` gives it, is not among the rejected ones."""
+    gone = rejected.select(F.col("doc_id").alias("known_id")).distinct()
+    return docs.withColumn("known_id", _known_id()).join(gone, "known_id", "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that the toxicity model rejects; it learns from the table labels."""
-    judged = toxicity.toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    judged = toxicity.toxicity(_named(docs), spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return _without(docs, judged.where("predicted = 1"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest doc_id of every distinct text."""
-    return _without(docs, exact_dedup.exact_duplicates(docs).where("not kept"))
+    return _without(docs, exact_dedup.exact_duplicates(_named(docs)).where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest doc_id of every group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=2)
+    groups = simhash.near_duplicates(_named(docs), shingle_words=3, max_distance=2)
     return _without(docs, groups.where("doc_id <> component_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that each source meets its target; a document taken n times gives n rows."""
-    copies = mixing.mix(jobs.sized(docs)).groupBy("doc_id").agg(F.max("copies").alias("times")).where("times > 0")
+    copies = mixing.mix(jobs.sized(_named(docs))).groupBy("doc_id").agg(F.max("copies").alias("times")).where("times > 0")
     taken = copies.select(F.col("doc_id").alias("taken_id"), "times")
-    rows = docs.join(taken, F.col("doc_id") == F.col("taken_id"))
+    rows = docs.withColumn("taken_id", _known_id()).join(taken, "taken_id")
     return rows.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("taken_number")).select(*docs.columns)
 
 

@@ -15,6 +15,8 @@ from riskframe.session import materialize
 #: Digests that a bucket of a new index is meant to hold.
 BUCKET_DIGESTS = 20_000
 INDEX_SCHEMA = "bucket int, slots binary, digests array<binary>, keep_ids array<long>, copies array<long>"
+#: Stands for a null doc_id inside the index, so that every other one is smaller.
+NO_ID = (1 << 63) - 1
 SLOTS = 4
 MAX_MOVES = 200
 
@@ -129,7 +131,7 @@ def new_index(spark, buckets: int) -> DataFrame:
 
 def insert(index: DataFrame, keyed: DataFrame) -> DataFrame:
     """The index with the texts of ``keyed`` (doc_id, digest) added."""
-    return _change(index, keyed.select("doc_id", "digest"), True)
+    return _change(index, keyed.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "digest"), True)
 
 
 def remove(index: DataFrame, digests: DataFrame) -> DataFrame:
@@ -161,9 +163,9 @@ def _change(index: DataFrame, changes: DataFrame, add: bool) -> DataFrame:
 
 
 def live_texts(index: DataFrame) -> DataFrame:
-    """(digest, keep_id, group_size) of every live text."""
+    """(digest, keep_id, group_size) of every live text; keep_id is null if no copy has a doc_id."""
     return index.select(F.explode(F.arrays_zip("digests", "keep_ids", "copies")).alias("t")).select(
-        F.col("t.digests").alias("digest"), F.col("t.keep_ids").alias("keep_id"), F.col("t.copies").alias("group_size")
+        F.col("t.digests").alias("digest"), F.nullif("t.keep_ids", F.lit(NO_ID)).alias("keep_id"), F.col("t.copies").alias("group_size")
     )
 
 
@@ -173,7 +175,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     Texts are equal if they are identical once every run of white space is
     one space; null counts as empty.  Of equal texts the row with the
     smallest doc_id stays.  A row delivered twice, doc_id included, counts
-    twice and stays or goes as one.  Other columns are ignored.
+    twice and stays or goes as one.  A null doc_id comes after all others, so
+    rows without one stay only if no copy has one, and then all do.  Other
+    columns are ignored.
     """
     keyed = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_digest().alias("digest")))
     buckets = keyed.count() // BUCKET_DIGESTS + 1
@@ -182,6 +186,6 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         "doc_id",
         "keep_id",
         "group_size",
-        (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        (F.coalesce("doc_id", F.lit(NO_ID)) == F.coalesce("keep_id", F.lit(NO_ID))).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )

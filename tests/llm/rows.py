@@ -1,5 +1,7 @@
 """Small document tables for the tests, all made up, with the rows that tend to break text jobs."""
 
+from pyspark.sql import functions as F
+
 ODD_TEXTS = [
     None,
     "",
@@ -27,5 +29,10 @@ def documents(spark, texts=ODD_TEXTS, repeat_last=True):
     ).repartition(3)
 
 
+def nameless(spark, texts):
+    """Documents with the given texts and without doc_id."""
+    return documents(spark, texts, repeat_last=False).withColumn("doc_id", F.lit(None).cast("long"))
+
+
 def empty(spark):
     return documents(spark, []).limit(0)

@@ -1,7 +1,9 @@
 import tempfile
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from tests.llm.rows import ODD_TEXTS, documents
+from tests.llm.rows import ODD_TEXTS, documents, nameless
 from tests.llm.test_models import labelled
 
 
@@ -30,6 +32,14 @@ def test_every_stage_keeps_the_columns_and_its_decisions_count(spark):
     assert sorted((r.doc_id, r.decoded_sha256) for r in coded.collect()) == sorted(map(tuple, texts))
 
 
+def test_documents_without_doc_id_are_judged_one_by_one(spark):
+    texts = [" ".join(f"{x}{i}" for i in range(40)) for x in "abc"]
+    docs = documents(spark, texts[:1], False).unionByName(nameless(spark, texts)).withColumn("source", F.lit("x"))
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        docs = stage(spark, docs, "")
+        assert sorted((r.text, r.doc_id) for r in docs.collect()) == [(texts[0], 0), (texts[1], None), (texts[2], None)]
+
+
 def test_whole_run(spark):
     folder = tempfile.mkdtemp(prefix="corpus-")
     docs = labelled(spark, 300)

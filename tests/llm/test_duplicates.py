@@ -3,10 +3,11 @@ from collections import defaultdict
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from riskframe.llm import exact_dedup, simhash
 from riskframe.llm.components import connected_components
-from tests.llm.rows import ODD_TEXTS, documents, empty
+from tests.llm.rows import ODD_TEXTS, documents, empty, nameless
 
 WHITE = " \t\n\x0b\f\r"
 
@@ -108,6 +109,16 @@ def test_exact_duplicates_match_plain_grouping(spark):
     assert exact_dedup.exact_duplicates(empty(spark)).count() == 0
 
 
+def test_documents_without_doc_id_come_last(spark):
+    large = 2**62 + 1  # not to be had from a float
+    named = documents(spark, ["a", "b"], False).withColumn("doc_id", F.col("doc_id") + large)
+    docs = named.unionByName(nameless(spark, ["a", "c", "c"])).coalesce(1)
+    got = exact_dedup.exact_duplicates(docs).select("doc_id", "keep_id", "group_size", "kept").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [(large, large, 2, True), (None, large, 2, False), (large + 3, large + 3, 1, True), *[(None, None, 2, True)] * 2], key=str
+    )
+
+
 def test_index_takes_in_and_gives_up_texts(spark):
     docs = spark.range(6000).selectExpr("id as doc_id", "cast(id % 5000 as string) as text")
     keyed = docs.select("doc_id", exact_dedup.text_digest().alias("digest"))
