@@ -25,18 +25,20 @@ STOP_WORDS = (
 
 @dataclass(frozen=True)
 class Rule:
-    """Texts whose ratio lies outside the bounds are rejected; a None bound is open."""
+    """Texts of at least ``lines`` lines whose ratio lies outside the bounds are rejected; a None bound is open."""
 
     ratio: str
     least: float | None = None
     most: float | None = None
+    lines: int = 0
 
 
 RULES = (
     Rule("mean_word_length", least=1.5, most=15.0),
     Rule("symbols_per_word", most=0.2),
     Rule("stop_word_ratio", least=0.04),
-    Rule("repeated_line_ratio", most=0.5),
+    Rule("repeated_line_ratio", most=0.5),  # in a text of a few lines, one or two repeats are already a large share
+    Rule("repeated_line_ratio", most=0.3, lines=10),
 )
 
 
@@ -71,6 +73,7 @@ def quality_verdicts(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFr
         F.col("m.words.n").alias("n_words"),
         "m.word_chars",
         "m.n_symbols",
+        F.col("m.lines.all").alias("n_lines"),
         F.col("m.lines.again").cast("long").alias("n_dup_lines"),
         F.col("m.words.repeated").alias("n_repeat_words"),
         F.try_divide("m.word_chars", "m.words.n").alias("mean_word_length"),
@@ -94,13 +97,17 @@ def quality_verdicts(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFr
 
 
 def passes(rules: tuple[Rule, ...]) -> Column:
-    """Whether every ratio lies within its bounds; a ratio without value, as of an empty text, does not."""
+    """Whether every ratio lies within its bounds; a ratio without value, as of an empty text, does not.
+
+    Rules for texts from some number of lines on read the column n_lines.
+    """
     held = F.lit(True)
     for rule in rules:
+        exempt = F.col("n_lines") < rule.lines if rule.lines else F.lit(False)
         if rule.least is not None:
-            held &= F.col(rule.ratio) >= rule.least
+            held &= exempt | (F.col(rule.ratio) >= rule.least)
         if rule.most is not None:
-            held &= F.col(rule.ratio) <= rule.most
+            held &= exempt | (F.col(rule.ratio) <= rule.most)
     return F.coalesce(held, F.lit(False))
 
 

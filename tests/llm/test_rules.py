@@ -52,6 +52,18 @@ def test_thresholds_are_a_table(spark):
     assert quality.quality_verdicts(docs, (quality.Rule("symbols_per_word", least=9.0),)).where("kept").count() == 0
 
 
+def test_long_texts_may_repeat_fewer_of_their_lines(spark):
+    def text(lines, repeats):
+        """Lines of their own, with ``repeats`` copies of the first strewn in."""
+        own = [f"the note {i} says and that {i}a {i}b {i}c {i}d" for i in range(lines - repeats - 1)]
+        return "\n".join(["read more", *(x for i, line in enumerate(own) for x in ([line, "read more"] if i < repeats else [line]))])
+
+    shares = [(6, 2, True), (9, 4, True), (10, 3, True), (10, 4, False), (40, 12, True), (40, 16, False)]
+    rows = quality.quality_verdicts(documents(spark, [text(n, again) for n, again, _ in shares], False)).collect()
+    assert not any(r.base_failed for r in rows)
+    assert {r.doc_id // 3: (r.n_dup_lines, r.kept) for r in rows} == {i: s[1:] for i, s in enumerate(shares)}
+
+
 CASES = [
     (None, "", "", None, "allow"),
     ("no scheme", "", "", None, "allow"),
