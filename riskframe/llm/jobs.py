@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import bpe, exact_dedup, language, mixing, quality, simhash, token_count, toxicity, urls
+from riskframe.llm import bpe, exact_dedup, language, mixing, quality, sharding, simhash, token_count, toxicity, urls, whitening
 from riskframe.llm.text import word_count
+from riskframe.session import materialize
 
 TOKEN_LIMIT = 4096
+SHARDS = 40
+COMPONENTS = 8
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,3 +81,39 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each web page may be used, by the rules on its url."""
     return urls.judge_urls(_table(spark, data_dir, "pages"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of 40 shards of near equal bytes every document goes to, and its place there."""
+    placed = sharding.assign_shards(_table(spark, data_dir, "documents"), SHARDS)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def whitened_components(vectors: DataFrame, column: str) -> DataFrame:
+    """A row for every vector of integers (vec_id, ``column``) and each of its first eight whitened components.
+
+    deviation is the vector's squared distance from the mean times the square
+    of the number n of vectors, in whole numbers; null where a long cannot hold it.
+    """
+    rows = materialize(vectors.select("vec_id", F.col(column).alias("x")))
+    model = whitening.fit(rows, "x", COMPONENTS)
+    shape = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if model is None:
+        return rows.sparkSession.createDataFrame([], shape)
+    sums = rows.select(F.posexplode("x").alias("at", "value")).groupBy("at").agg(F.sum("value").alias("value")).orderBy("at")
+    total = F.lit([s.value for s in sums.collect()])
+    apart = F.zip_with("x", total, lambda x, s: (x * model.rows - s).cast("decimal(19,0)"))
+    deviation = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"), lambda a, d: (a + d * d).cast("decimal(38,0)"))
+    white = materialize(whitening.whiten(rows.select("vec_id", deviation.try_cast("long").alias("deviation"), "x"), model, "x"))
+    error = whitening.identity_error(white, "x", len(model.variances))
+    return white.select("vec_id", "deviation", F.posexplode("x").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.rows).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.element_at(F.lit(model.explained().tolist()), F.col("at") + 1).alias("explained"),
+        F.lit(error).cast("double").alias("identity_error"),
+    )
