@@ -332,36 +332,50 @@ def coarse_classing(counts: DataFrame, plan: DataFrame) -> DataFrame:
 
 @dataclass
 class WoeEncoder:
-    """A fitted WOE table turned into one projection over the application rows."""
+    """A fitted WOE table, applied to application rows.
+
+    The bins of numeric variables, at most ten each, and the missing bins are
+    turned into expressions.  Text levels may be many, as every misspelling is
+    one, so they stay in a table that is joined to the rows.
+    """
 
     bins: list[dict]
+    levels: DataFrame
     numeric: list[str]
     text: list[str]
 
     @classmethod
-    def from_table(cls, woe_table: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> "WoeEncoder":
-        cols = ["variable", "bin_no", "lower", "upper", "level", "is_null_bin", "woe"]
-        rows = [r.asDict() for r in woe_table.select(*cols).collect()]
-        return cls(rows, list(numeric), list(text))
+    def from_table(cls, woe_table: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> WoeEncoder:
+        known = woe_table.where(F.col("level").isNotNull()).select("variable", "level", "woe")
+        ranges = woe_table.where(F.col("level").isNull()).select("variable", "bin_no", "upper", "is_null_bin", "woe")
+        return cls([r.asDict() for r in ranges.collect()], known, list(numeric), list(text))
 
-    def column(self, variable: str) -> Column:
+    def _ranges(self, variable: str) -> tuple[float, list[dict]]:
+        """WOE of missing values (0 if none were fitted) and the numeric bins in order."""
         rows = sorted((r for r in self.bins if r["variable"] == variable), key=lambda r: r["bin_no"])
+        missing = next((float(r["woe"]) for r in rows if r["is_null_bin"]), 0.0)
+        return missing, [r for r in rows if not r["is_null_bin"]]
+
+    def _numeric(self, variable: str) -> Column:
+        missing, rows = self._ranges(variable)
         x = F.col(variable)
-        null_woe = next((r["woe"] for r in rows if r["is_null_bin"]), 0.0)
-        expr = F.when(x.isNull(), F.lit(float(null_woe)))
-        value_rows = [r for r in rows if not r["is_null_bin"]]
-        if variable in self.text:
-            for r in value_rows:
-                expr = expr.when(x == F.lit(r["level"]), F.lit(float(r["woe"])))
-            return expr.otherwise(F.lit(0.0))
-        xd = x.cast("double")
-        for i, r in enumerate(value_rows):
-            last = i == len(value_rows) - 1
-            if last:
-                expr = expr.otherwise(F.lit(float(r["woe"])))
-                return expr
-            expr = expr.when(xd < F.lit(float(r["upper"])), F.lit(float(r["woe"])))
-        return expr.otherwise(F.lit(0.0))
-
-    def transform(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        return df.select(*keep, *[self.column(v).alias(f"woe_{v}") for v in self.numeric + self.text if v in df.columns])
+        expr = F.when(x.isNull(), F.lit(missing))
+        for r in rows[:-1]:
+            expr = expr.when(x.cast("double") < F.lit(float(r["upper"])), F.lit(float(r["woe"])))
+        return expr.otherwise(F.lit(float(rows[-1]["woe"]) if rows else 0.0))
+
+    def transform(self, df: DataFrame, keep: Sequence[str], variables: Sequence[str] | None = None) -> DataFrame:
+        """The ``keep`` columns and woe_ columns of the variables (by default all that ``df`` has), in their order.
+
+        Text levels that were not fitted get 0.
+        """
+        wanted = [v for v in variables or self.numeric + self.text if v in df.columns]
+        out = {v: self._numeric(v) for v in wanted if v in self.numeric}
+        rows = df.select(*dict.fromkeys([*keep, *wanted]))
+        text = [v for v in wanted if v in self.text]
+        levels = bounded_broadcast(self.levels) if text else self.levels
+        for v in text:
+            own = levels.where(F.col("variable") == v).select(F.col("level").alias(f"__level_{v}"), F.col("woe").alias(f"__woe_{v}"))
+            rows = rows.join(own, F.col(v) == F.col(f"__level_{v}"), "left")
+            out[v] = F.when(F.col(v).isNull(), F.lit(self._ranges(v)[0])).otherwise(F.coalesce(f"__woe_{v}", F.lit(0.0)))
+        return rows.select(*keep, *[out[v].alias(f"woe_{v}") for v in wanted])

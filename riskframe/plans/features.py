@@ -135,8 +135,7 @@ def clean_woe_encoder(spark: SparkSession, data_dir: str) -> tuple[binning.WoeEn
 
 
 def encode(clean: DataFrame, encoder: binning.WoeEncoder) -> DataFrame:
-    cols = [binning.WoeEncoder.column(encoder, v).alias(f"woe_{v}") for v in MODEL_VARIABLES]
-    return clean.select("application_id", "label", "balance_lakh", *cols)
+    return encoder.transform(clean, ["application_id", "label", "balance_lakh"], MODEL_VARIABLES)
 
 
 def woe_encode(spark: SparkSession, data_dir: str) -> DataFrame:

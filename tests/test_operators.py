@@ -185,8 +185,21 @@ def test_woe_encoder_handles_outside_values_and_unseen_levels(spark):
     )
     enc = binning.WoeEncoder.from_table(table, ["x"], ["t"])
     df = spark.createDataFrame([(-100.0, "A"), (100.0, "B"), (None, None)], "x double, t string")
-    got = df.select(enc.column("x").alias("x"), enc.column("t").alias("t")).collect()
-    assert [tuple(r) for r in got] == [(-0.5, 0.2), (0.7, 0.0), (0.0, 0.9)]
+    got = enc.transform(df, ["x"]).orderBy(F.col("x").asc_nulls_last()).collect()
+    assert [tuple(r) for r in got] == [(-100.0, -0.5, 0.2), (100.0, 0.7, 0.0), (None, 0.0, 0.9)]
+
+
+def test_a_hundred_thousand_text_levels_are_encoded(spark):
+    levels = spark.range(100_200).select(
+        F.lit("t").alias("variable"), (F.col("id") + 1).cast("int").alias("bin_no"), F.lit(None).cast("double").alias("lower"),
+        F.lit(None).cast("double").alias("upper"), F.concat(F.lit("typo "), "id").alias("level"), F.lit(False).alias("is_null_bin"),
+        (F.col("id") / 7).alias("woe"),
+    )
+    enc = binning.WoeEncoder.from_table(levels, [], ["t"])
+    assert enc.bins == []
+    df = spark.range(100_300).select("id", F.concat(F.lit("typo "), "id").alias("t"))
+    wrong = enc.transform(df, ["id"]).where(F.col("woe_t") != F.when(F.col("id") < 100_200, F.col("id") / 7).otherwise(0.0))
+    assert wrong.isEmpty() and enc.transform(df, ["id"]).count() == 100_300
 
 
 def test_transition_shares(spark):
@@ -256,7 +269,7 @@ def test_logistic_single_woe_feature_has_slope_one(spark):
     df = _expand(spark, "gender", ["F", "M"], [15677, 50714], [716, 2216])
     counts = binning.value_counts(binning.stack_variables(df, [], ["gender"]))
     enc = binning.WoeEncoder.from_table(binning.weigh_bins(binning.fine_bins(counts, binning.FineBins(text=["gender"]))), [], ["gender"])
-    encoded = df.select(enc.column("gender").alias("woe_gender"), "label")
+    encoded = enc.transform(df, ["label"])
     fit = logistic.fit(logistic.pattern_table(encoded, ["woe_gender"]), ["woe_gender"])
     assert math.isclose(fit.estimate("woe_gender"), 1.0, abs_tol=1e-5)
     assert math.isclose(fit.estimate("intercept"), -3.119877, abs_tol=1e-5)
