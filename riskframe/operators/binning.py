@@ -327,6 +327,59 @@ def coarse_classing(counts: DataFrame, plan: DataFrame) -> DataFrame:
     )
 
 
+def planned_group(value: Column, plan: Sequence[Mapping], text: bool) -> Column:
+    """The group that the plan rows of one variable give a value, matched row by row as in ``coarse_classing``.
+
+    ``plan`` holds group_no, lower, upper and level of the analyst's rows for
+    this variable.  Null stands for a value of no group or of several.
+    """
+    kinds = {"group_no": "int", "lower": "double", "upper": "double", "level": "string"}
+    rows = [F.struct(*[F.lit(r[c]).cast(kind).alias(c) for c, kind in kinds.items()]) for r in plan]
+    if not rows:
+        return F.lit(None).cast("int")
+
+    def fits(row: Column) -> Column:
+        unbounded = row.lower.isNull() & row.upper.isNull()
+        if text:
+            known = row.level == value
+        else:
+            x = value.cast("double")
+            inside = (row.lower.isNull() | (x >= row.lower)) & (row.upper.isNull() | (x < row.upper))
+            known = row.level.isNull() & ~unbounded & inside
+        return F.when(value.isNull(), row.level.isNull() & unbounded).otherwise(F.coalesce(known, F.lit(False)))
+
+    groups = F.array_distinct(F.transform(F.filter(F.array(*rows), fits), lambda row: row.group_no))
+    return F.when(F.size(groups) == 1, F.try_element_at(groups, F.lit(1)))
+
+
+# ---------------------------------------------------------------- placing values of another population
+
+
+def place_values(counts: DataFrame, table: DataFrame) -> DataFrame:
+    """Value counts with the ``bin_no`` of a bin table that was fitted on other rows; null for a value without a bin.
+
+    Numbers beyond the fitted range belong to the outer bins, text joins its
+    exact level, and missing values the missing bin, if there is one.
+    """
+    by_bin = Window.partitionBy("variable").orderBy("bin_no")
+    ranges = (
+        table.where(~F.col("is_null_bin") & F.col("level").isNull())
+        .withColumns({"first": F.lag("bin_no").over(by_bin).isNull(), "last": F.lead("bin_no").over(by_bin).isNull()})
+        .select("variable", "bin_no", F.when(~F.col("first"), F.col("lower")).alias("from"), F.when(~F.col("last"), F.col("upper")).alias("to"))
+    )
+    inside = (F.col("from").isNull() | (F.col("num") >= F.col("from"))) & (F.col("to").isNull() | (F.col("num") < F.col("to")))
+    numbers = counts.where("num is not null").alias("c").join(
+        F.broadcast(ranges).alias("r"), (F.col("c.variable") == F.col("r.variable")) & inside, "left"
+    )
+    levels = table.where(F.col("level").isNotNull()).select("variable", F.col("level").alias("txt"), "bin_no")
+    missing = table.where("is_null_bin").select("variable", "bin_no")
+    return (
+        numbers.select("c.*", "bin_no")
+        .unionByName(counts.where("txt is not null").join(levels, ["variable", "txt"], "left").select(*counts.columns, "bin_no"))
+        .unionByName(counts.where("is_missing").join(missing, "variable", "left").select(*counts.columns, "bin_no"))
+    )
+
+
 # ---------------------------------------------------------------- encoding
 
 

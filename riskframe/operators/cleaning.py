@@ -140,6 +140,12 @@ def clean_applications(merged: DataFrame, util_fill: float = UTIL_FILL) -> tuple
     return add_bands(step4), caps.get("cc_util_12m")
 
 
+def valid_applications(merged: DataFrame, util_fill: float = UTIL_FILL) -> DataFrame:
+    """The rows that the clean table keeps, with missing utilisation filled, but without caps and bands."""
+    filled = drop_invalid_values(merged).withColumn("cc_util_12m", F.coalesce(F.col("cc_util_12m"), F.lit(int(util_fill))))
+    return filled.where(F.col("trades_6m").isNotNull() & F.col("home_loan").isNotNull())
+
+
 def quarantine(merged: DataFrame, key: str = "application_id") -> DataFrame:
     """Rows the cleaning rules reject, each with the first rule it fails."""
     return merged.select(key, first_failed_rule().alias("rule")).where(F.col("rule").isNotNull())

@@ -147,7 +147,7 @@ def roc_from_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def _auc_from_counts(counts: DataFrame, order: Column) -> DataFrame:
+def auc_from_counts(counts: DataFrame, order: Column) -> DataFrame:
     """Mann-Whitney AUC: share of (bad, good) pairs ranked right, ties counting one half."""
     cum = running_totals(counts, ["run_id"], [order], {"cg": F.col("goods")})
     part = F.col("bads").cast("double") * ((F.col("cg") - F.col("goods")) + 0.5 * F.col("goods"))
@@ -164,7 +164,7 @@ def _auc_from_counts(counts: DataFrame, order: Column) -> DataFrame:
 
 def roc_auc(scored: DataFrame) -> DataFrame:
     """Exact area under the ROC curve per run."""
-    return _auc_from_counts(probability_counts(scored), F.col("prob_bad"))
+    return auc_from_counts(probability_counts(scored), F.col("prob_bad"))
 
 
 def approx_roc_auc(scored: DataFrame, bins: int = 100000) -> DataFrame:
@@ -177,7 +177,7 @@ def approx_roc_auc(scored: DataFrame, bins: int = 100000) -> DataFrame:
     counts = scored.withColumn("bin", b).groupBy("run_id", "bin").agg(
         F.count_if(F.col("label") == 1).alias("bads"), F.count_if(F.col("label") == 0).alias("goods")
     )
-    return _auc_from_counts(counts, F.col("bin"))
+    return auc_from_counts(counts, F.col("bin"))
 
 
 def ks_statistic(roc: DataFrame) -> DataFrame:
@@ -230,7 +230,7 @@ def model_comparison(scored: DataFrame, runs: DataFrame, cutoff: float = DEFAULT
         ]
     )
     metrics = metrics_from_counts(confusion).select("run_id", "n", "accuracy", "sensitivity", "specificity")
-    auc = _auc_from_counts(counts, F.col("prob_bad")).select("run_id", "auc")
+    auc = auc_from_counts(counts, F.col("prob_bad")).select("run_id", "auc")
     ks = ks_statistic(roc_from_counts(counts)).select("run_id", "ks")
     top = gain_lift_table(scored).where(F.col("bucket") == 1).select("run_id", F.col("gain").alias("top_decile_gain"))
     joined = (

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 import warnings
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import count
@@ -23,7 +23,7 @@ from pyspark import inheritable_thread_target
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.stat import Correlation, Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -260,16 +260,25 @@ def p_values(fitted: LogitFit) -> dict[str, float]:
     return out
 
 
+def log_odds(coefficients: Mapping[str, float | None]) -> Column:
+    """Log-odds of default from the columns that the terms name; terms without an estimate are left out."""
+    link = F.lit(float(coefficients.get("intercept") or 0.0))
+    for term, est in coefficients.items():
+        if term != "intercept" and est is not None:
+            link = link + F.lit(float(est)) * F.col(term)
+    return link
+
+
+def probability(link: Column) -> Column:
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-link))
+
+
 def predict(df: DataFrame, coefficients: DataFrame | dict[str, float | None]) -> DataFrame:
     """Log-odds and probability of default from a (term, estimate) table; a null feature gives null."""
     if isinstance(coefficients, DataFrame):
         coefficients = {r["term"]: r["estimate"] for r in coefficients.collect()}
-    link = F.lit(float(coefficients.get("intercept") or 0.0))
-    for term, est in coefficients.items():
-        if term == "intercept" or est is None:
-            continue
-        link = link + F.lit(float(est)) * F.col(term)
-    return df.select("application_id", "label", link.alias("link"), (F.lit(1.0) / (F.lit(1.0) + F.exp(-link))).alias("prob_bad"))
+    link = log_odds(coefficients)
+    return df.select("application_id", "label", link.alias("link"), probability(link).alias("prob_bad"))
 
 
 def stepwise_aic(patterns: DataFrame, candidates: Sequence[str], start: Sequence[str] | None = None) -> list[tuple]:

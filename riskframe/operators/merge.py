@@ -26,3 +26,10 @@ def merge_applications(applicants: DataFrame, bureau: DataFrame, key: str = "app
     a = labelled_first_loads(applicants, key).select(*APPLICANT_COLUMNS)
     b = labelled_first_loads(bureau, key).select(key, *BUREAU_MEASURES)
     return a.join(b, key, "full").select(*MERGED_COLUMNS)
+
+
+def merge_all_applications(applicants: DataFrame, bureau: DataFrame, key: str = "application_id") -> DataFrame:
+    """Like ``merge_applications``, but applications without a label stay; adds when the application was first loaded."""
+    a = first_loaded(applicants, key).select(*APPLICANT_COLUMNS, "loaded_at")
+    b = first_loaded(bureau, key).select(key, *BUREAU_MEASURES)
+    return a.join(b, key, "full").select(*MERGED_COLUMNS, "loaded_at")

@@ -41,6 +41,15 @@ def score_value(p: float, base: float = BASE_SCORE, base_odds: float = BASE_ODDS
     return base - factor * math.log(base_odds) + factor * math.log((1.0 - p) / p)
 
 
+def group_points(
+    woe: float, estimate: float, intercept: float, groups: int, base: float = BASE_SCORE, base_odds: float = BASE_ODDS, pdo: float = PDO
+) -> float:
+    """Points of one WOE group in a model of ``groups`` variables; an application's points add up to its score."""
+    factor = pdo / math.log(2.0)
+    offset = base - factor * math.log(base_odds)
+    return (offset - factor * intercept) / groups - factor * estimate * woe
+
+
 def decision(p: Column, cutoff: float = PD_CUTOFF) -> Column:
     return F.when(p >= F.lit(cutoff), F.lit("reject")).when(p.isNotNull(), F.lit("approve"))
 

@@ -47,7 +47,7 @@ def test_rates_and_area_of_runs_with_billions_of_rows(spark):
     row = evaluation.metrics_from_counts(counts).first()
     assert row.n == 6 * big and math.isclose(row.accuracy, 4 / 6) and math.isclose(row.kappa, 0.25)
     by_prob = spark.createDataFrame([("r", 0.1, big, 3 * big), ("r", 0.9, 3 * big, big)], "run_id string, prob_bad double, bads long, goods long")
-    assert math.isclose(evaluation._auc_from_counts(by_prob, F.col("prob_bad")).first().auc, 0.75)
+    assert math.isclose(evaluation.auc_from_counts(by_prob, F.col("prob_bad")).first().auc, 0.75)
 
 
 def test_constant_column_has_no_correlation(spark):
