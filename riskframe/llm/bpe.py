@@ -121,9 +121,12 @@ def tokenizer_file(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def encode(docs: DataFrame, tokenizer: str, part_bytes: int = PART_BYTES) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str, part_bytes: int = PART_BYTES, decoded: bool = False) -> DataFrame:
     """(doc_id, ids) of every document: token ids of the whole text as little-endian unsigned 32-bit integers.
 
+    With ``decoded``, the column text is added: what ``decode`` gives for the
+    ids, found by the same worker, so that only one vocabulary is held a core.
+
     ``tokenizer`` is the path of a tokenizer file with a byte-level BPE model;
     its content is sent to the tasks.  Texts of more than ``part_bytes`` are
     cut into parts that different tasks encode, and joined per text.  Null
@@ -136,11 +139,16 @@ def encode(docs: DataFrame, tokenizer: str, part_bytes: int = PART_BYTES) -> Dat
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", filled("text").alias("text"))
 
+    shape = f"doc_id {kind}, ids binary" + ", text string" * decoded
+
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(shared.value)
         for batch in _small(batches):
-            ids = [coder.encode(t.encode()).tobytes() for t in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            found = [coder.encode(t.encode()) for t in batch["text"].to_pylist()]
+            columns = {"doc_id": batch["doc_id"], "ids": pa.array([i.tobytes() for i in found], pa.binary())}
+            if decoded:
+                columns["text"] = pa.array(map(coder.decode, found), pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -164,7 +172,10 @@ def encode(docs: DataFrame, tokenizer: str, part_bytes: int = PART_BYTES) -> Dat
         while len(row) > 1:
             pairs = [(a[0] + b[0], coder.join(a[0] + b[0], len(a[0]), a[1], b[1])) for a, b in zip(row[::2], row[1::2], strict=False)]
             row = pairs + row[2 * len(pairs) :]
-        return pd.DataFrame({"doc_id": [parts["doc_id"].iloc[0]] * copies, "ids": [row[0][1].tobytes()] * copies})
+        columns = {"doc_id": parts["doc_id"].iloc[0], "ids": row[0][1].tobytes()}
+        if decoded:
+            columns["text"] = coder.decode(row[0][1])
+        return pd.DataFrame([columns] * copies)
 
     size = F.octet_length("text")
     parts = (
@@ -176,8 +187,8 @@ def encode(docs: DataFrame, tokenizer: str, part_bytes: int = PART_BYTES) -> Dat
     )
     return (
         texts.where(size <= part_bytes)
-        .mapInArrow(whole, f"doc_id {kind}, ids binary")
-        .unionByName(parts.groupBy("doc_id", "digest").applyInPandas(joined, f"doc_id {kind}, ids binary"))
+        .mapInArrow(whole, shape)
+        .unionByName(parts.groupBy("doc_id", "digest").applyInPandas(joined, shape))
     )
 
 

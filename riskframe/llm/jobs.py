@@ -51,7 +51,7 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None =
     ``tokenizers``: folder of the vocabulary files, by default TOKENIZER_DIR.
     """
     file = bpe.tokenizer_file(tokenizers, "byte_bpe_50k.json")
-    return bpe.decode(bpe.encode(_table(spark, data_dir, "documents"), file), file).select(
+    return bpe.encode(_table(spark, data_dir, "documents"), file, decoded=True).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

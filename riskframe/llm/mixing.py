@@ -6,7 +6,6 @@ from collections import deque
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from riskframe.session import materialize
 
@@ -14,8 +13,8 @@ from riskframe.session import materialize
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 SEED = 17
-#: Documents, on average, in one bucket of the seeded order.
-BUCKET_ROWS = 4000
+#: Bits of a document's place in the seeded order, and those by which one pass over the documents narrows a cut down.
+RANK_BITS, PASS_BITS = 56, 8
 #: Membership patterns up to which their table is broadcast.
 BROADCAST_PATTERNS = 100_000
 
@@ -107,61 +106,90 @@ def mix(sized: DataFrame, targets=weighted_targets, most: int = MAX_REPEATS, see
     """(doc_id, size, copies, sources, source_size, target, taken) of every document of ``sized`` (doc_id, size, sources).
 
     ``sources`` is the array of sources that a document belongs to; null is a
-    source of its own.  ``targets`` turns the size of each source into its
-    target.  Documents are aggregated by membership pattern, tokens are routed
-    from patterns to sources, and each pattern then gives whole passes plus
-    documents in a seeded order until its share is reached.  source_size and
-    target are those of the first source.  The order depends on doc_id and
-    seed alone, so reruns agree.  Documents of size 0 never add to a total;
-    repeated rows are separate documents of equal rank.
-
-    Only the totals of sources and patterns reach the driver.
+    source of its own.  source_size and target are those of the first source.
+    See ``mix_plan`` for how often a document is taken.
     """
-    ranked = materialize(
-        sized.select("doc_id", F.col("size").cast("long").alias("size"), F.array_sort("sources").alias("sources"))
-        .withColumn("pattern", F.to_json("sources"))
-        .withColumn("rank", F.xxhash64(F.lit(seed), F.col("doc_id")))
+    rows = materialize(sized.select("doc_id", F.col("size").cast("long").alias("size"), F.array_sort("sources").alias("sources")))
+    return take(rows, mix_plan(rows, targets, most, seed), seed).select(
+        "doc_id", "size", "copies", "sources", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
     )
-    totals = ranked.groupBy("pattern").agg(F.first("sources").alias("sources"), F.sum("size").alias("size"), F.count("*").alias("n"))
-    patterns = {r.pattern: (tuple(r.sources), r.size, r.n) for r in totals.collect()}
-    if not patterns:
-        return ranked.selectExpr(
-            "doc_id", "size", "0L as copies", "sources", "0L as source_size", "0D as target", "0L as taken"
-        )
+
+
+def mix_plan(sized: DataFrame, targets=weighted_targets, most: int = MAX_REPEATS, seed: int = SEED) -> DataFrame:
+    """(pattern, passes, upto, source_size, target): how often to take the documents of every membership pattern.
+
+    ``targets`` turns the size of each source into its target.  Documents are
+    aggregated by membership pattern, tokens are routed from patterns to
+    sources, and each pattern then gives whole passes, plus one more for the
+    documents that come first in a seeded order, up to the place ``upto``.  The
+    order depends on doc_id and seed alone, so reruns agree.  Documents of
+    size 0 never add to a total; rows of one doc_id are taken alike.
+
+    Only totals reach the driver: those of the patterns, and in every pass for
+    a cut those of at most 256 stretches of the order per pattern.
+    """
+    ranked = materialize(sized.select(F.col("size").cast("long").alias("size"), *_placed(seed), "sources"))
+    totals = ranked.groupBy("pattern").agg(F.first("sources").alias("sources"), F.sum("size").alias("size"))
+    patterns = {r.pattern: (tuple(r.sources), r.size) for r in totals.collect()}
     sizes: dict = {}
-    for sources, size, _ in patterns.values():
+    for sources, size in patterns.values():
         for s in sources:
             sizes[s] = sizes.get(s, 0) + size
-    aims = targets(sizes)
-    routed = route({sources: size for sources, size, _ in patterns.values()}, aims, most)
-    buckets = sum(n for *_, n in patterns.values()) // BUCKET_ROWS + 1
+    aims = targets(sizes) if sizes else {}
+    routed = route({sources: size for sources, size in patterns.values()}, aims, most)
+    passes = {p: divmod(routed[sources], size or 1) for p, (sources, size) in patterns.items()}
+    cuts = _cuts(ranked, {p: rest for p, (_, rest) in passes.items() if rest})
     plan = [
-        (p, *divmod(routed[sources], size or 1), sizes.get(sources[0], 0) if sources else 0, aims.get(sources[0], 0.0) if sources else 0.0)
-        for p, (sources, size, _) in patterns.items()
+        (p, passes[p][0], cuts.get(p, -1), sizes.get(sources[0], 0) if sources else 0, float(aims.get(sources[0], 0.0)) if sources else 0.0)
+        for p, (sources, _) in patterns.items()
     ]
-    table = ranked.sparkSession.createDataFrame(
-        plan, "pattern string, passes long, rest long, source_size long, target double"
-    )
-    table = F.broadcast(table) if len(plan) <= BROADCAST_PATTERNS else table
-    placed = ranked.join(table, "pattern").withColumn("bucket", F.pmod("rank", F.lit(buckets)))
-
-    by_bucket = Window.partitionBy("pattern").orderBy("bucket")
-    edges = (
-        placed.groupBy("pattern", "bucket").agg(F.sum("size").alias("held"), F.first("rest").alias("rest"))
-        .withColumn("before", F.sum("held").over(by_bucket) - F.col("held"))
-        .where("before < rest and before + held >= rest")
-        .select("pattern", F.col("bucket").alias("edge"), "before")
-    )
-    cut = placed.join(F.broadcast(edges) if len(plan) <= BROADCAST_PATTERNS else edges, "pattern", "left")
-    inside = Window.partitionBy("pattern").orderBy("rank", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    whole = cut.where("edge is null or bucket <> edge").withColumn("more", F.coalesce(F.col("bucket") < F.col("edge"), F.lit(False)))
-    split = (
-        cut.where("bucket = edge")
-        .withColumn("upto", F.col("before") + F.sum("size").over(inside))
-        .withColumn("more", F.col("upto") - F.col("size") / 2 <= F.col("rest"))
-        .drop("upto")
-    )
-    copies = F.col("passes") + F.col("more").cast("long")
-    return whole.unionByName(split).select(
-        "doc_id", "size", copies.alias("copies"), "sources", "source_size", "target", (copies * F.col("size")).alias("taken")
-    )
+    return _small(sized.sparkSession.createDataFrame(plan, "pattern string, passes long, upto long, source_size long, target double"), len(plan))
+
+
+def take(docs: DataFrame, plan: DataFrame, seed: int = SEED) -> DataFrame:
+    """The rows of ``docs`` (doc_id, sources, any others) with the columns of their pattern's plan and ``copies``, how often to take them."""
+    more = (F.col("place") <= F.col("upto")).cast("long")
+    return docs.select("*", *_placed(seed)).join(plan, "pattern").withColumn("copies", F.col("passes") + more)
+
+
+def _placed(seed: int) -> list:
+    """The membership pattern of a document and its place in the seeded order."""
+    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 64 - RANK_BITS)
+    return [F.to_json(F.array_sort("sources")).alias("pattern"), place.alias("place")]
+
+
+def _small(table: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(table) if rows <= BROADCAST_PATTERNS else table
+
+
+def _cuts(ranked: DataFrame, rests: dict[str, int]) -> dict[str, int]:
+    """Per pattern the place up to which its documents hold about ``rests`` words, to half a document.
+
+    Every pass sums the words over equal stretches of the order and goes on
+    inside the stretch that holds the cut, so no pattern is ever sorted.
+    """
+    found: dict[str, int] = {}
+    within = dict.fromkeys(rests, (0, 0))
+    for shift in range(RANK_BITS - PASS_BITS, -1, -PASS_BITS):
+        if not within:
+            break
+        table = ranked.sparkSession.createDataFrame([(p, at) for p, (at, _) in within.items()], "pattern string, at long")
+        inside = ranked.join(_small(table, len(within)), "pattern").where(F.shiftright("place", shift + PASS_BITS) == F.col("at"))
+        sums = inside.groupBy("pattern", F.shiftright("place", shift).alias("stretch")).agg(
+            F.sum("size").alias("held"), F.min("place").alias("first"), F.max("place").alias("last")
+        )
+        stretches: dict[str, list] = {}
+        for row in sums.collect():
+            stretches.setdefault(row.pattern, []).append(row)
+        for p, rows in stretches.items():
+            before = within.pop(p)[1]
+            for row in sorted(rows, key=lambda r: r.stretch):
+                if before + row.held < rests[p]:
+                    before += row.held
+                elif row.first == row.last:
+                    found[p] = row.last if 2 * (rests[p] - before) >= row.held else row.last - 1
+                    break
+                else:
+                    within[p] = row.stretch, before
+                    break
+    return found

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from zlib import crc32
 
 import numpy as np
@@ -11,6 +11,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from riskframe.llm.text import filled
 from riskframe.session import materialize
@@ -133,8 +134,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> p
     return found if len(found) else pd.DataFrame({"feature": [-1], "weight": [-5.0]})
 
 
-def score(docs: DataFrame, model: pd.DataFrame) -> DataFrame:
-    """(doc_id, score) of the whole text of every document, from 0 to 1.
+def score(docs: DataFrame, model: pd.DataFrame, text: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The ``keep`` columns and the score, from 0 to 1, of the whole text of every document.
 
     A text without known features, as the empty one or null, gets the score of
     the bias.  Repeated rows score alike; other columns are ignored.
@@ -142,7 +143,7 @@ def score(docs: DataFrame, model: pd.DataFrame) -> DataFrame:
     known = model[model["feature"] >= 0]
     bias = float(model.loc[model["feature"] < 0, "weight"].sum())
     shared = docs.sparkSession.sparkContext.broadcast((known["feature"].to_numpy(), known["weight"].to_numpy()))
-    table = docs.select("doc_id", filled("text").alias("text"))
+    table = docs.select(*dict.fromkeys([*keep, text]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.zeros(1 << BITS)
@@ -151,12 +152,17 @@ def score(docs: DataFrame, model: pd.DataFrame) -> DataFrame:
         features = Features()
         for batch in batches:
             scores = []
-            for text in batch["text"].to_pylist():
-                found = features(text)
+            for content in batch[text].to_pylist():
+                found = features(content or "")
                 scores.append(_chance(bias + weights[np.unique(found[active[found]])].sum()))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores, pa.float64())], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([*[batch[c] for c in keep], pa.array(scores, pa.float64())], [*keep, "score"])
 
-    return table.mapInArrow(run, f"doc_id {table.schema['doc_id'].dataType.simpleString()}, score double")
+    return table.mapInArrow(run, StructType([*[table.schema[c] for c in keep], StructField("score", DoubleType())]))
+
+
+def learnt(docs: DataFrame, labels: DataFrame) -> pd.DataFrame:
+    """The model of the labels that are not held out."""
+    return fit(docs, labels.select("doc_id", "toxic").where(~held_out()))
 
 
 def fold(doc_id: str = "doc_id", folds: int = 4):
@@ -171,6 +177,5 @@ def held_out(doc_id: str = "doc_id"):
 
 def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, held_out, score, predicted) of every document, learnt from the labels that are not held out."""
-    model = fit(docs, labels.select("doc_id", "toxic").where(~held_out()))
-    scored = score(docs, model)
+    scored = score(docs, learnt(docs, labels))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= REJECT_FROM).cast("int").alias("predicted"))

@@ -46,3 +46,18 @@ def test_whole_run(spark):
     docs.select("doc_id", "toxic").write.parquet(f"{folder}/labels.parquet")
     docs.select("doc_id", "text", "source").write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).where("n_tokens > 0").count() > 100
+
+
+def test_one_row_of_every_text_stays(spark):
+    rows = documents(spark, ["again and again", "alone", "again  and again"])
+    twice = rows.unionByName(rows.where("doc_id = 0")).unionByName(nameless(spark, ["no id", "no id", "alone"]).withColumn("source", F.lit("y")))
+    other = rows.where("doc_id = 3").withColumn("text", F.lit("the same id with another text"))
+    got = corpus_pipeline.drop_copies(spark, twice.unionByName(other), "").select("text", "doc_id").collect()
+    assert sorted(map(tuple, got)) == [("again and again", 0), ("alone", 3), ("no id", None), ("the same id with another text", 3)]
+
+
+def test_an_empty_table_gives_no_tokens(spark):
+    folder = tempfile.mkdtemp(prefix="corpus-")
+    documents(spark).limit(0).write.parquet(f"{folder}/documents.parquet")
+    spark.range(5).selectExpr("id as doc_id", "0 as toxic").write.parquet(f"{folder}/labels.parquet")
+    assert corpus_pipeline.run(spark, folder).collect() == []

@@ -1,13 +1,50 @@
+import random
+from itertools import combinations, product
+
 from riskframe.llm import jobs, mixing
 from tests.llm.rows import ODD_TEXTS, documents, empty
 
 
 def test_targets_are_capped_and_reshared():
     got = mixing.weighted_targets({"b": 100, "a": 10, None: 50, "c": 40})
-    # weights: a 5, b 2, c 1, null 5; a stops at 30 and null at 150, then b and c share the last 20 of 200 two to one
-    assert got == {"a": 30.0, None: 72.5 * 0 + got[None], "b": got["b"], "c": got["c"]}
-    assert abs(sum(got.values()) - 200) < 1e-9
-    assert abs(got["b"] - 2 * got["c"]) < 1e-9 and got[None] <= 150
+    # Weights: a 5, b 2, c 1, null 5.  a stops at 30; the other 170 are shared 2 : 1 : 5.
+    assert got == {"a": 30.0, "b": 42.5, "c": 21.25, None: 106.25}
+
+
+def least_cost(capacity, need, most=3):
+    """The cheapest way to fill the quotas, found by trying all: the n-th pass over a unit of a pattern costs n."""
+    patterns, best = list(capacity), None
+    for taken in product(*[range(most * capacity[p] + 1) for p in patterns]):
+        if sum(taken) != sum(need.values()) or not servable(dict(zip(patterns, taken, strict=True)), need):
+            continue
+        cost = sum(sum(min(capacity[p], max(0, t - n * capacity[p])) * n for n in range(most)) for p, t in zip(patterns, taken, strict=True))
+        best = cost if best is None else min(best, cost)
+    return best
+
+
+def servable(taken, need):
+    """Hall's condition: no set of sources needs more than the patterns that touch it give."""
+    sources = list(need)
+    return all(
+        sum(need[s] for s in some) <= sum(t for p, t in taken.items() if set(p) & set(some))
+        for k in range(1, len(sources) + 1) for some in combinations(sources, k)
+    )
+
+
+def test_routing_costs_the_least_of_all_ways():
+    draw = random.Random(3)
+    tried = 0
+    while tried < 40:
+        capacity = {p: draw.randrange(1, 4) for p in draw.sample([("a",), ("b",), ("a", "b"), ("b", "c"), ("a", "c")], 3)}
+        need = {s: draw.randrange(0, 6) for s in "abc"}
+        cheapest = least_cost(capacity, need)
+        if cheapest is None:
+            continue
+        tried += 1
+        taken = mixing.route(capacity, need)
+        assert sum(taken.values()) == sum(need.values()) and servable(taken, need)
+        cost = sum(sum(min(capacity[p], max(0, t - n * capacity[p])) * n for n in range(3)) for p, t in taken.items())
+        assert cost == cheapest, (capacity, need, taken)
 
 
 def test_flow_moves_overlap_before_repeating():
