@@ -1,7 +1,9 @@
 """Turns raw documents into token ids for training, stage by stage.
 
 Toxic documents and repeated texts go first, then near-duplicates; what is
-left is mixed to the sources' target weights and encoded.
+left is mixed to the sources' target weights and encoded.  The stages decide
+on narrow tables; the texts themselves are not shuffled as long as the rows to
+be dropped are few enough to be sent to every task.
 """
 
 from __future__ import annotations
@@ -9,9 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.joins import bounded_broadcast
 from riskframe.llm import bpe, exact_dedup, jobs, mixing, simhash, toxicity
 from riskframe.session import materialize
 
+#: Decisions on more rows than this are joined to the documents by a shuffle.
+BROADCAST_DECISIONS = 1_000_000
+
 
 def _known_id() -> Column:
     """doc_id; for a document without one, a number from 2**62 on that its text and source give."""
@@ -24,35 +30,47 @@ def _named(docs: DataFrame) -> DataFrame:
     return docs.withColumn("doc_id", _known_id())
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose doc_id, as ``_named`` gives it, is not among the rejected ones."""
-    gone = rejected.select(F.col("doc_id").alias("known_id")).distinct()
-    return docs.withColumn("known_id", _known_id()).join(gone, "known_id", "left_anti").select(*docs.columns)
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that the toxicity model rejects; it learns from the table labels."""
-    judged = toxicity.toxicity(_named(docs), spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return _without(docs, judged.where("predicted = 1"))
+    model = toxicity.learnt(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    numbered = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    scored = toxicity.score(numbered, model, f"c{docs.columns.index('text')}", numbered.columns)
+    return scored.where(F.col("score") < toxicity.REJECT_FROM).drop("score").toDF(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of every distinct text."""
-    return _without(docs, exact_dedup.exact_duplicates(_named(docs)).where("not kept"))
+    """Keeps one row of every distinct text: one with the smallest doc_id.
+
+    Of several such rows, as when a row was delivered twice, the first in the
+    order of all columns stays.
+    """
+    judged = exact_dedup.exact_duplicates(_named(docs)).groupBy("doc_id", "text_sha256", "kept").agg(F.count("*").alias("rows"))
+    marks = materialize(judged.where("not kept or rows > 1"))
+    known = marks.select(F.col("doc_id").alias("known_id"), F.unhex("text_sha256").alias("digest"), "kept")
+    document = F.struct(*docs.columns).alias("document")
+    rows = docs.select(document, _known_id().alias("known_id"), exact_dedup.text_digest().alias("digest"))
+    rows = rows.join(bounded_broadcast(known, BROADCAST_DECISIONS), ["known_id", "digest"], "left")
+    once = rows.where("kept is null").select("document.*")
+    if marks.where("kept").isEmpty():
+        return once
+    again = rows.where("kept").groupBy("known_id", "digest").agg(F.min("document").alias("document"))
+    return once.unionByName(again.select("document.*"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest doc_id of every group of near-duplicates."""
     groups = simhash.near_duplicates(_named(docs), shingle_words=3, max_distance=2)
-    return _without(docs, groups.where("doc_id <> component_id"))
+    gone = materialize(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("known_id")).distinct())
+    rows = docs.select(F.struct(*docs.columns).alias("document"), _known_id().alias("known_id"))
+    return rows.join(bounded_broadcast(gone, BROADCAST_DECISIONS), "known_id", "left_anti").select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that each source meets its target; a document taken n times gives n rows."""
-    copies = mixing.mix(jobs.sized(_named(docs))).groupBy("doc_id").agg(F.max("copies").alias("times")).where("times > 0")
-    taken = copies.select(F.col("doc_id").alias("taken_id"), "times")
-    rows = docs.withColumn("taken_id", _known_id()).join(taken, "taken_id")
-    return rows.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("taken_number")).select(*docs.columns)
+    plan = mixing.mix_plan(jobs.sized(_named(docs)))
+    rows = docs.select(F.struct(*docs.columns).alias("document"), _known_id().alias("doc_id"), F.array("source").alias("sources"))
+    taken = mixing.take(rows, plan).where("copies > 0")
+    return taken.select("document", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("document.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +80,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     integers.  They are decoded again, and the digest of the decoded text
     shows whether they stand for the text they came from.
     """
-    file = bpe.tokenizer_file(None, "byte_bpe_50k.json")
-    coded = bpe.decode(bpe.encode(docs, file), file)
+    coded = bpe.encode(docs, bpe.tokenizer_file(None, "byte_bpe_50k.json"), decoded=True)
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.sha2("text", 256).alias("decoded_sha256"))
 
 
@@ -77,7 +94,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the table documents, each written before the next reads it."""
+    """All stages over the table documents, each written before the next reads it.
+
+    An empty table gives an empty result.  Null texts count as empty, so one
+    of them stays; documents without doc_id are judged like any other.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir))
