@@ -14,7 +14,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.text import filled
+from riskframe.llm.text import filled, small_batches
 
 #: How byte-level BPE splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -105,12 +105,6 @@ def _boundary(data: bytes, at: int) -> int:
     return at
 
 
-def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-            yield batch.slice(start, ROWS_AT_ONCE)
-
-
 @lru_cache(maxsize=2)
 def _coder(spec: str) -> ByteBpe:
     return ByteBpe(spec)
@@ -143,7 +137,7 @@ def encode(docs: DataFrame, tokenizer: str, part_bytes: int = PART_BYTES, decode
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(shared.value)
-        for batch in _small(batches):
+        for batch in small_batches(batches, ROWS_AT_ONCE):
             found = [coder.encode(t.encode()) for t in batch["text"].to_pylist()]
             columns = {"doc_id": batch["doc_id"], "ids": pa.array([i.tobytes() for i in found], pa.binary())}
             if decoded:
@@ -201,7 +195,7 @@ def decode(coded: DataFrame, tokenizer: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(shared.value)
-        for batch in _small(batches):
+        for batch in small_batches(batches, ROWS_AT_ONCE):
             texts = [coder.decode(np.frombuffer(i, "<u4")) for i in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 

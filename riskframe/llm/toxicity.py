@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from riskframe.llm.text import filled
+from riskframe.llm.text import filled, small_batches
 from riskframe.session import materialize
 
 #: Labelled documents, at most, that a fit uses: those first in the order of a hash of their doc_id.
 SAMPLE_ROWS = 8_000
 BITS = 20
 WORD = re.compile(r"\w+")
-REMEMBERED = 500_000
+#: Words whose hashes a worker remembers, and documents whose texts it holds at once.
+REMEMBERED, ROWS_AT_ONCE = 200_000, 500
 #: Insults are inflected: words that share their first letters share a feature.
 STEM_LETTERS = 4
 #: Offsets of the second word of a pair: neighbours, then skip-grams over one and two words.
@@ -150,7 +151,7 @@ def score(docs: DataFrame, model: pd.DataFrame, text: str = "text", keep: Sequen
         weights[shared.value[0]] = shared.value[1]
         active = weights != 0
         features = Features()
-        for batch in batches:
+        for batch in small_batches(batches, ROWS_AT_ONCE):
             scores = []
             for content in batch[text].to_pylist():
                 found = features(content or "")
