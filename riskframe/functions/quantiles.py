@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.ranking import running_totals
+from riskframe.session import materialize
 
 _ONE = "__one"
 
@@ -25,13 +26,14 @@ def _with_key(df: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, list
     return df.withColumn(_ONE, F.lit(0)), [_ONE]
 
 
-def ranked_value_counts(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
-    """Per group and distinct non-null value: ``cnt`` rows and ``cum`` rows up to and including it."""
-    counts = (
-        df.where(F.col(value_col).isNotNull())
-        .groupBy(*group_cols, value_col)
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
+def value_counts(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+    """Rows (``cnt``) per group and distinct non-null value, as a double; written once, as several steps read them."""
+    values = df.select(*group_cols, F.col(value_col).cast("double").alias(value_col)).where(F.col(value_col).isNotNull())
+    return materialize(values.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("cnt")))
+
+
+def ranked_value_counts(counts: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+    """The value counts with ``cum``, the rows of the group up to and including the value."""
     return running_totals(counts, group_cols, [F.col(value_col)], {"cum": F.col("cnt")})
 
 
@@ -55,14 +57,16 @@ def exact_quantiles(
     group_cols: Sequence[str],
     value_col: str,
     probs: Mapping[str, float],
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Linear-interpolated quantiles (h = (n-1)p) per group, one column per entry of ``probs``.
 
     Returns one row per group that has at least one non-null value, with the
-    group columns, ``n`` and the quantile columns.
+    group columns, ``n`` and the quantile columns.  ``counts`` are the value
+    counts of ``df``, if they are known.
     """
-    df, keys = _with_key(df.select(*group_cols, F.col(value_col).cast("double").alias(value_col)), group_cols)
-    ranked = ranked_value_counts(df, keys, value_col)
+    counts, keys = _with_key(counts or value_counts(df, group_cols, value_col), group_cols)
+    ranked = ranked_value_counts(counts, keys, value_col)
     sizes = ranked.groupBy(*keys).agg(F.sum("cnt").alias("n"))
     spec = F.array(*[F.struct(F.lit(k).alias("q"), F.lit(float(p)).alias("p")) for k, p in probs.items()])
     h = (F.col("n") - 1) * F.col("t.p")
@@ -108,8 +112,8 @@ def values_at_rank_exprs(
     Returns one row per group and entry of ``rank_exprs`` with columns
     group..., ``name``, ``n``, ``r`` and ``value``.  Ranks outside 1..n give no row.
     """
-    df, keys = _with_key(df.select(*group_cols, F.col(value_col).cast("double").alias(value_col)), group_cols)
-    ranked = ranked_value_counts(df, keys, value_col)
+    counts, keys = _with_key(value_counts(df, group_cols, value_col), group_cols)
+    ranked = ranked_value_counts(counts, keys, value_col)
     sizes = ranked.groupBy(*keys).agg(F.sum("cnt").alias("n"))
     spec = F.array(*[F.struct(F.lit(k).alias("name"), e.cast("long").alias("r")) for k, e in rank_exprs.items()])
     lookup = sizes.select(*keys, "n", F.explode(spec).alias("t")).select(*keys, "n", "t.name", "t.r")

@@ -9,6 +9,7 @@ from riskframe.functions.joins import bounded_broadcast
 from riskframe.functions.quantiles import values_at_rank_exprs
 from riskframe.functions.stats import safe_div
 from riskframe.operators.scorecard import LGD, PD_CUTOFF
+from riskframe.session import materialize
 
 SCORE_BINS = 10
 #: Shares below this count as this much, so that an empty bin does not make the index infinite.
@@ -42,6 +43,7 @@ def population_stability(rows: DataFrame, bins: int = SCORE_BINS) -> DataFrame:
     cuts = found.groupBy("run_id").agg(
         F.array_sort(F.collect_set("value")).alias("values"), F.max(F.when(F.col("name") == "least", F.col("value"))).alias("least")
     ).select("run_id", F.filter("values", lambda v: v > F.col("least")).alias("cuts"))
+    cuts = materialize(cuts)  # one row per run, read by two joins
     placed = (
         rows.where(~early | F.col("label").isNotNull())
         .join(bounded_broadcast(cuts), "run_id", "left")

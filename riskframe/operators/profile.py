@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskframe.functions.quantiles import exact_quantiles
+from riskframe.functions.quantiles import exact_quantiles, value_counts
 
 #: Default (variable, width) pairs of the exploratory histograms.
 HISTOGRAM_WIDTHS = {
@@ -116,13 +116,13 @@ BOX_COLUMNS = ["n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "out
 
 def box_stats(rows: DataFrame, keys: Sequence[str], k: float = 1.5) -> DataFrame:
     """Box statistics of the column ``value`` per key, with whiskers at the last values within k box lengths."""
-    q = exact_quantiles(rows, keys, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    counts = value_counts(rows, keys, "value")
+    q = exact_quantiles(rows, keys, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75}, counts)
     fences = q.select(
         *keys, "n", "q1", "median", "q3",
         (F.col("q1") - k * (F.col("q3") - F.col("q1"))).alias("lo"),
         (F.col("q3") + k * (F.col("q3") - F.col("q1"))).alias("hi"),
     )
-    counts = rows.where(F.col("value").isNotNull()).groupBy(*keys, F.col("value").cast("double").alias("value")).agg(F.count("*").alias("cnt"))
     # One fence row per key: a small, bounded broadcast.
     tagged = counts.join(F.broadcast(fences.select(*keys, "lo", "hi")), list(keys))
     whiskers = tagged.groupBy(*keys).agg(

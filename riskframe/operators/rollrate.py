@@ -61,10 +61,10 @@ def roll_rate_matrix(df: DataFrame) -> DataFrame:
     return tabulate(transition_pairs(df), ["window"]).select("window", "from_count", "to_count", "n", "share")
 
 
-def roll_rate_wide(long: DataFrame, window: str) -> DataFrame:
-    """One window's matrix in wide form: a row per from_count, a column per to_count."""
+def roll_rate_wide(long: DataFrame, window: str, cell: str = "share") -> DataFrame:
+    """One window's matrix in wide form: a row per from_count, a column per to_count; ``cell`` is share or n."""
     part = long.where(F.col("window") == window)
-    return part.groupBy("from_count").pivot("to_count").agg(F.first("n")).orderBy("from_count")
+    return part.groupBy("from_count").pivot("to_count").agg(F.first(cell)).orderBy("from_count")
 
 
 def segment_roll_rates(df: DataFrame, segments: Sequence[str] | None = None) -> DataFrame:

@@ -194,5 +194,5 @@ def decision_summary(rows: DataFrame, pd_cutoff: float = PD_CUTOFF, lgd: float =
         safe_div(100 * F.col("wrong"), F.col("labelled")).alias("misclassified_pct"),
         "total_el",
         "defaulter_el",
-        F.when(F.col("labelled") > 0, F.col("avoided")).alias("loss_avoided"),
+        F.col("avoided").alias("loss_avoided"),
     )

@@ -19,7 +19,8 @@ def chi_square_test(counts: DataFrame, alpha: float = ALPHA) -> DataFrame:
     """Chi-square of each variable's unbinned levels against the 0/1 label.
 
     ``counts`` holds (variable, num, txt, is_missing, cnt, goods, bads); null
-    values are skipped.  Yates' correction applies to 2 x 2 tables only.
+    values are skipped, so a variable without any value has no levels and no
+    p-value.  Yates' correction applies to 2 x 2 tables only.
     """
     levels = counts.where(~F.col("is_missing")).where(F.col("goods") + F.col("bads") > 0)
     totals = levels.groupBy("variable").agg(
@@ -40,9 +41,10 @@ def chi_square_test(counts: DataFrame, alpha: float = ALPHA) -> DataFrame:
 
     contrib = cells.select("variable", (cell("goods", "G") + cell("bads", "B")).alias("x2_part"))
     stat = contrib.groupBy("variable").agg(F.sum("x2_part").alias("x2"))
-    out = totals.join(stat, "variable").withColumn(
+    tested = totals.join(stat, "variable").withColumn(
         "df", ((F.col("levels") - 1) * (F.col("classes") - 1)).cast("long")
     )
+    out = counts.select("variable").distinct().join(tested, "variable", "left").fillna(0, ["levels", "n", "x2", "df"])
     p = chi2_upper_tail(F.col("x2"), F.col("df"))
     return out.select(
         "variable",

@@ -53,12 +53,13 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roll_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pooled 30-to-60 and 60-to-90 day transitions per window; writes one wide matrix per window."""
+    """Pooled 30-to-60 and 60-to-90 day transitions per window; writes a wide matrix of shares and one of counts per window."""
     long = materialize(rollrate.roll_rate_matrix(merged_applications(spark, data_dir)))
     out = run_dir(spark, "roll_rate_matrix")
     for window in rollrate.WINDOW_PAIRS:
-        # A wide matrix has a row per delinquency count, so one file per window is small.
-        write_csv(rollrate.roll_rate_wide(long, window).coalesce(1), f"{out}/{window}")
+        # A wide matrix has a row per delinquency count, so one file each is small.
+        for cell, name in (("share", window), ("n", f"{window}_counts")):
+            write_csv(rollrate.roll_rate_wide(long, window, cell).coalesce(1), f"{out}/{name}")
     return long
 
 

@@ -514,3 +514,36 @@ def test_coarse_groups_pool_their_values(spark):
         ("gender", 1): (30, 24, 6), ("gender", 2): (10, 6, 4), ("gender", None): (10, 10, 0),
     }
     assert math.isclose(abs(got[("age", 1)].woe), abs(math.log((26 / 36) / (4 / 9))))
+
+
+def test_a_variable_without_values_is_still_listed(spark):
+    df = spark.createDataFrame([(None, 1.0, 0), (None, 2.0, 1), (None, 2.0, 0)], "x double, y double, label int")
+    got = {r.variable: r for r in selection.chi_square_test(binning.value_counts(binning.stack_variables(df, ["x", "y"], []))).collect()}
+    assert tuple(got["x"]) == ("x", 0, 0, 0.0, 0, None, False) and got["y"].n == 3
+
+
+def test_a_run_without_labelled_rows_avoids_no_loss(spark):
+    rows = spark.createDataFrame([("r", 0.9, None, 100), ("s", 0.9, 1, 100), ("s", 0.01, 1, 50)], "run_id string, prob_bad double, label int, ead long")
+    got = {r.run_id: r for r in scorecard.decision_summary(rows).collect()}
+    assert (got["r"].loss_avoided, got["r"].misclassified_pct) == (0.0, None)
+    assert math.isclose(got["s"].loss_avoided, 70.0) and got["s"].misclassified_pct == 50.0
+
+
+def test_wide_roll_rates_hold_shares_or_counts(spark):
+    long = spark.createDataFrame([("6m", 0, 0, 3, 0.75), ("6m", 0, 1, 1, 0.25), ("12m", 0, 0, 9, 1.0)], "window string, from_count int, to_count int, n long, share double")
+    assert tuple(rollrate.roll_rate_wide(long, "6m").first()) == (0, 0.75, 0.25)
+    assert tuple(rollrate.roll_rate_wide(long, "6m", "n").first()) == (0, 3, 1)
+
+
+def test_quantiles_count_the_rows_once(spark):
+    """The values pass through a counting function, which the later steps must not call again."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(v):
+        seen.add(1)
+        return float(v)
+
+    once = F.udf(counted, "double").asNondeterministic()  # so that the optimizer does not repeat the call in a filter
+    rows = spark.range(101).select(F.lit("g").alias("g"), once("id").alias("value"))
+    box = profile.box_stats(rows, ["g"]).first()
+    assert (box.q1, box.median, box.q3, box.n) == (25.0, 50.0, 75.0, 101) and seen.value == 101
