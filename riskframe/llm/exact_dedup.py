@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.text import SPACE, filled
 from riskframe.session import materialize
 
-#: Digests that a bucket of a new index is meant to hold.
-BUCKET_DIGESTS = 20_000
-INDEX_SCHEMA = "bucket int, slots binary, digests array<binary>, keep_ids array<long>, copies array<long>"
+#: Digests that a bucket is meant to hold, and four-slot cells of its filter, a power of two.
+BUCKET_DIGESTS, CELLS = 20_000, 8192
+FILTERS, TEXTS = "bucket int, slots binary", "digest binary, doc_id long, copies long"
 #: Stands for a null doc_id inside the index, so that every other one is smaller.
 NO_ID = (1 << 63) - 1
 SLOTS = 4
@@ -66,53 +67,17 @@ class CuckooFilter:
                 return
 
 
-class LiveDigests:
-    """One bucket of the index: the filter, and behind it the stored key of every live text."""
-
-    def __init__(self, state: pd.DataFrame):
-        self.keys: dict[bytes, list[int]] = {}
-        slots = None
-        if len(state):
-            row = state.iloc[0]
-            slots = row["slots"]
-            self.keys = {
-                bytes(d): [int(k), int(n)] for d, k, n in zip(row["digests"], row["keep_ids"], row["copies"], strict=True)
-            }
-        self.filter = CuckooFilter(len(slots) // (2 * SLOTS) if slots else 256, slots)
-
-    def insert(self, digest: bytes, doc_id: int, copies: int) -> None:
-        """A miss in the filter proves the text new; a hit is verified against the stored keys."""
-        if digest in self.filter and digest in self.keys:
-            held = self.keys[digest]
-            held[0] = min(held[0], doc_id)
-            held[1] += copies
-            return
-        self.keys[digest] = [doc_id, copies]
-        if not self.filter.add(digest):
-            self._grow()
-
-    def remove(self, digest: bytes) -> None:
-        if digest in self.filter and self.keys.pop(digest, None):
-            self.filter.discard(digest)
-
-    def _grow(self) -> None:
-        size = self.filter.mask + 1
-        full = True
-        while full:
-            size *= 2
-            self.filter = CuckooFilter(size)
-            full = not all(map(self.filter.add, self.keys))
-
-    def row(self, bucket: int) -> pd.DataFrame:
-        return pd.DataFrame(
-            {
-                "bucket": [bucket],
-                "slots": [self.filter.slots.tobytes()],
-                "digests": [list(self.keys)],
-                "keep_ids": [[k for k, _ in self.keys.values()]],
-                "copies": [[n for _, n in self.keys.values()]],
-            }
-        )
+class DigestIndex(NamedTuple):
+    """The live texts: one cuckoo filter per bucket of digests, and the stored keys that back them.
+
+    ``filters`` holds (bucket, slots) and ``texts`` (digest, doc_id, copies),
+    one row or more for every document that has the text.  To keep an index,
+    write both tables and remember ``buckets``.
+    """
+
+    filters: DataFrame
+    texts: DataFrame
+    buckets: int
 
 
 def text_digest(text: str | Column = "text") -> Column:
@@ -120,53 +85,123 @@ def text_digest(text: str | Column = "text") -> Column:
     return F.unhex(F.sha2(F.regexp_replace(filled(text), f"{SPACE}+", " "), 256))
 
 
-def new_index(spark, buckets: int) -> DataFrame:
-    """An index without digests, dealt into ``buckets`` buckets."""
-    return spark.range(buckets).select(
-        F.col("id").cast("int").alias("bucket"),
-        F.lit(None).cast("binary").alias("slots"),
-        *[F.lit(None).cast(kind).alias(c) for c, kind in (("digests", "array<binary>"), ("keep_ids", "array<long>"), ("copies", "array<long>"))],
+def new_index(spark: SparkSession, buckets: int = 1) -> DigestIndex:
+    """An index without texts.  ``buckets`` is a start: it grows once a filter is full."""
+    return DigestIndex(spark.createDataFrame([], FILTERS), spark.createDataFrame([], TEXTS), buckets)
+
+
+def insert(index: DigestIndex, keyed: DataFrame) -> tuple[DigestIndex, DataFrame]:
+    """The index with the rows of ``keyed`` (doc_id, digest) added, and the digests among them that it now holds more than once.
+
+    The filters are asked first.  Only keys that they may hold are read from
+    the stored ones, to tell true repeats from false alarms.  A full filter
+    has all filters built anew from the stored keys, in more buckets.
+    """
+    came = _held(keyed)
+    texts = index.texts.unionByName(came)
+    changed = materialize(_admitted(came, index))
+    repeats = changed.where("digest is not null").select("digest")
+    buckets = index.buckets
+    while not changed.where("slots is null and digest is null").isEmpty():
+        buckets = max(2 * buckets, texts.select("digest").distinct().count() // BUCKET_DIGESTS + 1)
+        changed = materialize(_admitted(texts, new_index(keyed.sparkSession, buckets)))
+        repeats = changed.where("digest is not null").select("digest").join(came, "digest", "left_semi")
+    return DigestIndex(changed.where("slots is not null").select("bucket", "slots"), texts, buckets), repeats
+
+
+def remove(index: DigestIndex, keyed: DataFrame) -> DigestIndex:
+    """The index without the rows of ``keyed`` (doc_id, digest).
+
+    A text stays live as long as other rows hold it.  Rows that the index
+    does not hold are ignored.
+    """
+    asked = _held(keyed).groupBy("digest", "doc_id").agg(F.sum("copies").alias("gone"))
+    asked = materialize(asked.join(_possible(asked, index), "digest", "left_semi"))
+    held = index.texts.groupBy("digest", "doc_id").agg(F.sum("copies").alias("copies")).join(asked, ["digest", "doc_id"], "left")
+    texts = materialize(
+        held.withColumn("copies", F.col("copies") - F.coalesce("gone", F.lit(0))).where("copies > 0").select("digest", "doc_id", "copies")
     )
+    dead = asked.select("digest").distinct().join(index.texts, "digest", "left_semi").join(texts, "digest", "left_anti")
+
+    def cleared(key: tuple, gone: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
+        for at, slots in enumerate(state["slots"]):
+            live = CuckooFilter(CELLS, slots)
+            for digest in gone["digest"]:
+                live.discard(digest)
+            state.at[at, "slots"] = live.slots.tobytes()
+        return state
+
+    dealt = dead.withColumn("bucket", _bucket(index.buckets)).groupBy("bucket")
+    filters = dealt.cogroup(index.filters.groupBy("bucket")).applyInPandas(cleared, FILTERS)
+    return DigestIndex(materialize(filters), texts, index.buckets)
 
 
-def insert(index: DataFrame, keyed: DataFrame) -> DataFrame:
-    """The index with the texts of ``keyed`` (doc_id, digest) added."""
-    return _change(index, keyed.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "digest"), True)
+def _held(keyed: DataFrame) -> DataFrame:
+    return keyed.select("digest", F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.lit(1).cast("long").alias("copies"))
 
 
-def remove(index: DataFrame, digests: DataFrame) -> DataFrame:
-    """The index without the texts of ``digests`` (digest); digests that are not live are ignored."""
-    return _change(index, digests.select(F.lit(0).cast("long").alias("doc_id"), "digest"), False)
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("digest"), F.lit(buckets)).cast("int")
 
 
-def _change(index: DataFrame, changes: DataFrame, add: bool) -> DataFrame:
-    buckets = index.agg(F.max("bucket")).first()[0] + 1
+def _dealt(rows: DataFrame, buckets: int) -> DataFrame:
+    """(digest, copies, bucket), where copies met before the shuffle, so a text that fills a third of the corpus sends few rows."""
 
     def combined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Copies of a text meet before the shuffle, so a text that fills a third of the corpus sends few rows."""
         for batch in batches:
-            yield batch.groupby("digest", as_index=False).agg(doc_id=("doc_id", "min"), copies=("doc_id", "size"))
-
-    def applied(key: tuple, batch: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
-        live = LiveDigests(state[state["slots"].notna()])
-        for digest, doc_id, copies in zip(batch["digest"], batch["doc_id"], batch["copies"], strict=True):
-            if add:
-                live.insert(bytes(digest), int(doc_id), int(copies))
-            else:
-                live.remove(bytes(digest))
-        return live.row(int(key[0]))
-
-    dealt = changes.mapInPandas(combined, "digest binary, doc_id long, copies long").withColumn(
-        "bucket", F.pmod(F.xxhash64("digest"), F.lit(buckets)).cast("int")
-    )
-    return dealt.groupBy("bucket").cogroup(index.groupBy("bucket")).applyInPandas(applied, INDEX_SCHEMA)
+            yield batch.groupby("digest", as_index=False)["copies"].sum()
+
+    return rows.select("digest", "copies").mapInPandas(combined, "digest binary, copies long").withColumn("bucket", _bucket(buckets))
+
 
+def _possible(rows: DataFrame, index: DigestIndex) -> DataFrame:
+    """The digests of ``rows`` that the filters may hold; all others are certainly not live."""
 
-def live_texts(index: DataFrame) -> DataFrame:
+    def asked(key: tuple, came: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
+        filters = [CuckooFilter(CELLS, slots) for slots in state["slots"]]
+        return pd.DataFrame({"digest": [d for d in came["digest"].unique() if any(d in f for f in filters)]})
+
+    dealt = rows.select("digest").distinct().withColumn("bucket", _bucket(index.buckets))
+    return dealt.groupBy("bucket").cogroup(index.filters.groupBy("bucket")).applyInPandas(asked, "digest binary")
+
+
+def _admitted(rows: DataFrame, index: DigestIndex) -> DataFrame:
+    """(bucket, slots, digest): the filters with the digests of ``rows`` added, and a row for each digest held more than once.
+
+    Both slots and digest are null for a bucket whose filter is full.
+    """
+    state = index.filters.withColumn("digest", F.lit(None).cast("binary"))
+    if not index.filters.isEmpty():
+        known = index.texts.select("digest").join(_possible(rows, index), "digest", "left_semi").distinct()
+        state = state.unionByName(known.select(_bucket(index.buckets).alias("bucket"), F.lit(None).cast("binary").alias("slots"), "digest"))
+
+    def admitted(key: tuple, came: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
+        live = CuckooFilter(CELLS, next(iter(state["slots"].dropna()), None))
+        stored, repeated = set(state["digest"].dropna()), set()
+        for digest, copies in zip(came["digest"], came["copies"], strict=True):
+            held = digest in live and digest in stored
+            if held or copies > 1:
+                repeated.add(digest)
+            if not held:
+                stored.add(digest)
+                if not live.add(digest):
+                    return pd.DataFrame({"bucket": [key[0]], "slots": [None], "digest": [None]})
+        return pd.DataFrame(
+            {"bucket": key[0], "slots": [live.slots.tobytes(), *[None] * len(repeated)], "digest": [None, *repeated]}
+        )
+
+    dealt = _dealt(rows, index.buckets).groupBy("bucket")
+    return dealt.cogroup(state.groupBy("bucket")).applyInPandas(admitted, f"{FILTERS}, digest binary")
+
+
+def live_texts(index: DigestIndex) -> DataFrame:
     """(digest, keep_id, group_size) of every live text; keep_id is null if no copy has a doc_id."""
-    return index.select(F.explode(F.arrays_zip("digests", "keep_ids", "copies")).alias("t")).select(
-        F.col("t.digests").alias("digest"), F.nullif("t.keep_ids", F.lit(NO_ID)).alias("keep_id"), F.col("t.copies").alias("group_size")
-    )
+    return _groups(index.texts)
+
+
+def _groups(texts: DataFrame) -> DataFrame:
+    sizes = texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.sum("copies").alias("group_size"))
+    return sizes.select("digest", F.nullif("first", F.lit(NO_ID)).alias("keep_id"), "group_size")
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -178,14 +213,18 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     twice and stays or goes as one.  A null doc_id comes after all others, so
     rows without one stay only if no copy has one, and then all do.  Other
     columns are ignored.
+
+    Texts that the index finds only once need no grouping.
     """
     keyed = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_digest().alias("digest")))
-    buckets = keyed.count() // BUCKET_DIGESTS + 1
-    index = insert(new_index(docs.sparkSession, buckets), keyed)
-    return keyed.join(live_texts(index), "digest").select(
+    index, repeats = insert(new_index(docs.sparkSession, keyed.count() // BUCKET_DIGESTS + 1), keyed)
+    groups = _groups(index.texts.join(repeats, "digest", "left_semi"))
+    judged = keyed.join(groups.withColumn("repeated", F.lit(True)), "digest", "left")
+    keep_id = F.when(F.col("repeated"), F.col("keep_id")).otherwise(F.col("doc_id"))
+    return judged.select(
         "doc_id",
-        "keep_id",
-        "group_size",
-        (F.coalesce("doc_id", F.lit(NO_ID)) == F.coalesce("keep_id", F.lit(NO_ID))).alias("kept"),
+        keep_id.alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        F.col("doc_id").eqNullSafe(keep_id).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )

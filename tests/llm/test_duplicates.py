@@ -119,16 +119,44 @@ def test_documents_without_doc_id_come_last(spark):
     )
 
 
-def test_index_takes_in_and_gives_up_texts(spark):
-    docs = spark.range(6000).selectExpr("id as doc_id", "cast(id % 5000 as string) as text")
-    keyed = docs.select("doc_id", exact_dedup.text_digest().alias("digest"))
-    index = exact_dedup.insert(exact_dedup.new_index(spark, 2), keyed)
-    assert exact_dedup.live_texts(index).selectExpr("count(*)", "sum(group_size)", "sum(keep_id)").first()[:] == (5000, 6000, 5000 * 4999 // 2)
-    index = exact_dedup.remove(index, keyed.where("doc_id < 4000"))
-    assert exact_dedup.live_texts(index).count() == 1000
-    index = exact_dedup.insert(index, keyed.where("doc_id between 3990 and 4009"))
-    found = {r.keep_id: r.group_size for r in exact_dedup.live_texts(index).collect()}
-    assert len(found) == 1010 and found[3990] == 1 and found[4000] == 2
+def held(index):
+    return {bytes(r.digest): (r.keep_id, r.group_size) for r in exact_dedup.live_texts(index).collect()}
+
+
+def test_index_takes_in_and_gives_up_texts(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "BUCKET_DIGESTS", 600)
+    monkeypatch.setattr(exact_dedup, "CELLS", 256)
+    rng = random.Random(9)
+    index, rows = exact_dedup.new_index(spark), []
+
+    def frame(batch):
+        return spark.createDataFrame(batch, "doc_id long, digest binary")
+
+    def expected():
+        groups = defaultdict(list)
+        for i, d in rows:
+            groups[d].append(i)
+        return {d: (min(ids), len(ids)) for d, ids in groups.items()}
+
+    digests = [rng.randbytes(32) for _ in range(2500)]
+    batches = [[(1000 * n + i, rng.choice(digests[: 900 * (n + 1)])) for i in range(1000)] for n in range(3)]
+    for batch in batches:
+        before = {d for _, d in rows}
+        rows += batch
+        index, repeats = exact_dedup.insert(index, frame(batch))
+        counts = {d: n for d, (_, n) in expected().items()}
+        assert {bytes(r.digest) for r in repeats.collect()} == {d for _, d in batch if d in before or counts[d] > 1}
+        assert held(index) == expected()
+    assert index.buckets > 1  # one filter cannot hold them
+    for batch in (batches[0], [(5, rng.randbytes(32)), (-1, batches[1][0][1])]):
+        index = exact_dedup.remove(index, frame(batch))
+        rows = [r for r in rows if r not in set(batch)]
+        assert held(index) == expected()
+    filters = {r.bucket: exact_dedup.CuckooFilter(exact_dedup.CELLS, r.slots) for r in index.filters.collect()}
+    places = frame(rows).select("digest", exact_dedup._bucket(index.buckets).alias("bucket")).collect()
+    assert all(bytes(r.digest) in filters[r.bucket] for r in places)
+    used = sum(s > 0 for f in filters.values() for s in f.slots)
+    assert used == len(expected())  # texts that are gone left no trace
 
 
 def test_filter_has_no_false_negatives_and_forgets():
