@@ -13,6 +13,7 @@ from riskframe.session import materialize
 
 PAGES_PER_ARCHIVE = 1000
 RECORD_END = "\r\n\r\n"
+RECORD_ID = r"(?i)\r\nWARC-Record-ID:\s*<([^>\r\n]*)>"
 RECORD_SCHEMA = "archive string, offset long, record binary"
 #: Bytes of an archive that one lowest node of the hash tree covers, and children of every higher node.
 LEAF_BYTES = 1 << 20
@@ -92,18 +93,33 @@ def record_spans(data: bytes) -> Iterator[tuple[int, int]]:
         start = stop
 
 
-def fixity_audit(first: DataFrame, second: DataFrame) -> DataFrame:
-    """(archive, offset, first_sha256, second_sha256) of every record that differs between two copies.
+def fixity_audit(first: DataFrame, second: DataFrame, moved: bool = False) -> DataFrame:
+    """(archive, record_id, finding, first_offset, second_offset, first_sha256, second_sha256) of every record that differs between two copies.
 
-    Both copies hold (archive, offset, record).  A hash is null where a copy
-    has no record at that offset.  Records are hashed once; ranges of offsets
-    are hashed into a tree per archive and copy.  Roots are compared first,
-    and only the children of nodes that differ are looked at further down.
-    Equal copies give no rows; a record stored twice at one offset counts as
-    one with both hashes.
+    Both copies hold (archive, offset, record); other columns are ignored.
+    Records are hashed once; ranges of offsets are hashed into a tree per
+    archive and copy.  Roots are compared first, and only the children of
+    nodes that differ are looked at further down.  Below the lowest such nodes
+    records are matched by content and then by their WARC-Record-ID, so a
+    record that lost bytes does not make those behind it differ.
+
+    ``finding`` is 'changed', 'only in first' or 'only in second'; offset and
+    hash are null for the copy without the record.  With ``moved``, equal
+    records at another offset are listed too, as 'moved'.  A record whose id
+    is damaged counts as one that only the first and one that only the second
+    copy has; records without id go by their offset.  Null records and
+    archive names are like empty ones, a null offset is like 0, and equal
+    copies give no rows.
     """
+    head = F.substring_index(F.col("record").cast("string"), RECORD_END, 1)
     hashed = [
-        side.select(F.lit(n).alias("copy"), "archive", F.col("offset").alias("at"), F.sha2("record", 256).alias("hash"))
+        side.select(
+            F.lit(n).alias("copy"),
+            F.coalesce("archive", F.lit("")).alias("archive"),
+            F.coalesce("offset", F.lit(0)).alias("at"),
+            F.sha2(F.coalesce("record", F.lit(b"")), 256).alias("hash"),
+            F.nullif(F.regexp_extract(head, RECORD_ID, 1), F.lit("")).alias("record_id"),
+        )
         for n, side in enumerate((first, second))
     ]
     levels = [materialize(hashed[0].unionByName(hashed[1]))]
@@ -115,13 +131,52 @@ def fixity_audit(first: DataFrame, second: DataFrame) -> DataFrame:
             break
         width = FAN_OUT
     differing = _differing(levels[-1])
-    for level in reversed(levels[:-1]):
-        width = LEAF_BYTES if level is levels[0] else FAN_OUT
-        parents = differing.select("archive", F.col("at").alias("parent"))
-        below = level.withColumn("parent", _range(width)).join(parents, ["archive", "parent"], "left_semi")
-        differing = _differing(below)
-    return differing.select(
-        "archive", F.col("at").alias("offset"), F.col("one").alias("first_sha256"), F.col("two").alias("second_sha256")
+    for level in reversed(levels[1:-1]):
+        differing = _differing(_below(level, differing, FAN_OUT))
+    return _matched(_below(levels[0], differing, LEAF_BYTES), moved)
+
+
+def _below(level: DataFrame, differing: DataFrame, width: int) -> DataFrame:
+    """The nodes of a level whose parents differ."""
+    parents = differing.select("archive", F.col("at").alias("parent"))
+    return level.withColumn("parent", _range(width)).join(parents, ["archive", "parent"], "left_semi")
+
+
+def _matched(records: DataFrame, moved: bool) -> DataFrame:
+    """Pairs of records of the two copies that are not the same, from (copy, archive, at, hash, record_id).
+
+    No window is larger than one archive.
+    """
+    name = F.coalesce("record_id", F.col("at").cast("string"))
+
+    def paired(rows: DataFrame, *keys: str) -> DataFrame:
+        nth = F.row_number().over(Window.partitionBy("copy", "archive", *keys).orderBy("at"))
+        sides = [F.max(F.when(F.col("copy") == n, F.struct("at", "hash"))).alias(side) for n, side in enumerate(("first", "second"))]
+        return rows.withColumn("nth", nth).groupBy("archive", *keys, "nth").agg(F.max("record_id").alias("id"), *sides)
+
+    same = paired(records, "hash")
+    alone = same.where("first is null or second is null").select(
+        "archive",
+        F.col("id").alias("record_id"),
+        F.when(F.col("first").isNull(), 1).otherwise(0).alias("copy"),
+        F.explode(F.array(F.coalesce("first", "second"))).alias("one"),
+    )
+    found = paired(alone.select("archive", "record_id", "copy", "one.*").withColumn("name", name), "name").withColumn(
+        "finding",
+        F.when(F.col("first").isNull(), "only in second").when(F.col("second").isNull(), "only in first").otherwise("changed"),
+    )
+    if moved:
+        found = found.unionByName(
+            same.where("first.at <> second.at").withColumn("finding", F.lit("moved")), allowMissingColumns=True
+        )
+    return found.select(
+        "archive",
+        F.col("id").alias("record_id"),
+        "finding",
+        F.col("first.at").alias("first_offset"),
+        F.col("second.at").alias("second_offset"),
+        F.col("first.hash").alias("first_sha256"),
+        F.col("second.hash").alias("second_sha256"),
     )
 
 
@@ -139,14 +194,6 @@ def _parents(nodes: DataFrame, width: int) -> DataFrame:
 
 
 def _differing(nodes: DataFrame) -> DataFrame:
-    """Nodes whose hash differs between the copies, or that only one has."""
-    sides = [
-        F.array_join(F.array_sort(F.collect_list(F.when(F.col("copy") == n, F.col("hash")))), "+").alias(name)
-        for n, name in enumerate(("one", "two"))
-    ]
-    return (
-        nodes.groupBy("archive", "at")
-        .agg(*sides)
-        .where("one <> two")
-        .select("archive", "at", F.nullif("one", F.lit("")).alias("one"), F.nullif("two", F.lit("")).alias("two"))
-    )
+    """(archive, at) of the nodes whose hash differs between the copies, or that only one has."""
+    sides = [F.max(F.when(F.col("copy") == n, F.col("hash"))) for n in (0, 1)]
+    return nodes.groupBy("archive", "at").agg(sides[0].eqNullSafe(sides[1]).alias("equal")).where("not equal").select("archive", "at")

@@ -47,10 +47,52 @@ def test_audit_finds_exactly_the_damage(spark, monkeypatch):
     del second[("a2", 0)]
     second[("a0", 99_999)] = b"added"
     second[("new", 5)] = b"archive"
-    frames = [spark.createDataFrame([(*k, v) for k, v in side.items()], "archive string, offset long, record binary") for side in (first, second)]
+    frames = [copy_of(spark, side) for side in (first, second)]
     hashed = lambda side, k: hashlib.sha256(side[k]).hexdigest() if k in side else None
     expected = {(*k, hashed(first, k), hashed(second, k)) for k in {*first, *second} if first.get(k) != second.get(k)}
-    assert {tuple(r) for r in warc.fixity_audit(*frames).collect()} == expected
+    found = warc.fixity_audit(*frames).selectExpr("archive", "coalesce(first_offset, second_offset)", "first_sha256", "second_sha256")
+    assert {tuple(r) for r in found.collect()} == expected
     assert warc.fixity_audit(frames[0], frames[0]).count() == 0
     assert warc.fixity_audit(frames[0].limit(0), frames[0].limit(0)).count() == 0
     assert warc.fixity_audit(frames[0], frames[0].limit(0)).count() == len(first)
+
+
+def copy_of(spark, records):
+    rows = [(*k, v, "x", 1) for k, v in records.items()]
+    return spark.createDataFrame(rows, "archive string, offset long, record binary, hash string, copy int")
+
+
+def test_lost_bytes_do_not_spread_to_later_records(spark, monkeypatch):
+    monkeypatch.setattr(warc, "LEAF_BYTES", 1000)
+    monkeypatch.setattr(warc, "FAN_OUT", 4)
+
+    def record(name, body):  # made up for the test
+        return b"WARC/1.1\r\nWARC-Record-ID: <%s>\r\n\r\n%s\r\n\r\n" % (name, body)
+
+    def laid_out(records):
+        at, out = 0, {}
+        for r in records:
+            out["a", at] = r
+            at += len(r)
+        return out
+
+    records = [record(b"r%d" % i, b"text %d " % i * (i % 7)) for i in range(200)]
+    records[20] = records[21] = records[150]  # stored three times
+    other = list(records)
+    other[30] = other[30].replace(b"text 30 ", b"text", 1)
+    other[90] = record(b"r90", b"else")
+    del other[150], other[60]
+    other.append(record(b"new", b""))
+    frames = [copy_of(spark, laid_out(side)) for side in (records, other)]
+    rows = warc.fixity_audit(*frames, moved=True).collect()
+    damage = sorted((r.record_id, r.finding) for r in rows if r.finding != "moved")
+    assert damage == [("new", "only in second"), ("r150", "only in first"), ("r30", "changed"), ("r60", "only in first"), ("r90", "changed")]
+    assert all(r.first_sha256 == r.second_sha256 and r.first_offset != r.second_offset for r in rows if r.finding == "moved")
+    assert {r.record_id for r in rows if r.finding == "moved"} >= {f"r{i}" for i in range(31, 200) if i not in (60, 90, 150)}
+    assert warc.fixity_audit(*frames).count() == 5
+
+
+def test_audit_of_nulls(spark):
+    one, two = (copy_of(spark, {("a", 0): None, ("a", 5): b"x", (None, None): last}) for last in (b"y", None))
+    assert [r[:5] for r in warc.fixity_audit(one, two).collect()] == [("", None, "changed", 0, 0)]
+    assert warc.fixity_audit(two, two).count() == 0
