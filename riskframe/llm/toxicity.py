@@ -9,6 +9,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -88,6 +89,20 @@ def _chance(x: float) -> float:
     return float(1 / (1 + np.exp(-np.clip(x, -30, 30))))
 
 
+def _frequent(sets: list[np.ndarray]) -> list[np.ndarray]:
+    """The feature sets without rare features, side by side in one array, which a worker can give back as a whole."""
+    seen = np.zeros(1 << BITS, np.int32)
+    for s in sets:
+        seen[s] += 1
+    known = seen >= LEAST_DOCUMENTS
+    ends = np.cumsum([np.count_nonzero(known[s]) for s in sets])
+    kept = np.empty(ends[-1], np.int32)
+    parts = np.split(kept, ends[:-1])
+    for part, s in zip(parts, sets, strict=True):
+        part[:] = s[known[s]]
+    return parts
+
+
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> pd.DataFrame:
     """Weights (feature, weight) of a model of ``toxic`` in labels (doc_id, toxic); feature -1 is the bias.
 
@@ -108,28 +123,27 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> p
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features = Features()
-        for batch in batches:
+        for batch in small_batches(batches, ROWS_AT_ONCE):
             found = [np.unique(features(t)).tobytes() for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["turn"], batch["toxic"], pa.array(found, pa.binary())], ["turn", "toxic", "features"])
 
-    def learned(sample: pd.DataFrame) -> pd.DataFrame:
-        sample = sample.sort_values(["turn", "features"])
-        sets = [np.frombuffer(f, np.int32) for f in sample["features"]]
-        seen = np.bincount(np.concatenate(sets), minlength=1 << BITS)
-        sets = [s[seen[s] >= LEAST_DOCUMENTS] for s in sets]
+    def learned(sample: pa.Table) -> pa.Table:
+        order = pc.sort_indices(sample, [("turn", "ascending"), ("features", "ascending")]).to_numpy()
+        labels = sample["toxic"].to_numpy()[order]
+        sets = _frequent([np.frombuffer(sample["features"][int(i)].as_buffer(), np.int32) for i in order])
         model = Ftrl(1 << BITS)
         for _ in range(PASSES):
-            for at, label in zip(sets, sample["toxic"], strict=True):
+            for at, label in zip(sets, labels, strict=True):
                 model.learn(at, label)
         weights = model.weights()
         used = np.flatnonzero(weights)
-        return pd.DataFrame({"feature": np.r_[-1, used], "weight": np.r_[model.bias(), weights[used]]})
+        return pa.table({"feature": np.r_[-1, used], "weight": np.r_[model.bias(), weights[used]]})
 
     found = (
         rows.mapInArrow(featured, "turn long, toxic double, features binary")
         .withColumn("model", F.lit("toxic"))
         .groupBy("model")
-        .applyInPandas(learned, "feature long, weight double")
+        .applyInArrow(learned, "feature long, weight double")
         .toPandas()
     )
     return found if len(found) else pd.DataFrame({"feature": [-1], "weight": [-5.0]})
