@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -132,3 +134,29 @@ def risk_segments(clean: DataFrame, probabilities: DataFrame, dpd_columns: list[
         "segment", "n", (F.col("n") / F.col("total")).alias("share"), "mean_income", "mean_balance", "mean_cc_util", "approved", "rejected",
         safe_div(F.col("approved"), F.col("approved") + F.col("rejected")).alias("approval_rate"), "rejected_balance",
     )
+
+
+def plain_level(column: str) -> Column:
+    """A text level in lower case without outer white space; null if nothing is left."""
+    return F.nullif(F.lower(F.regexp_replace(column, r"^\s+|\s+$", "")), F.lit(""))
+
+
+def approval_gaps(rows: DataFrame, groups: Mapping[str, Column], pd_cutoff: float = PD_CUTOFF) -> DataFrame:
+    """Approval rates per level of every attribute in ``groups``, over all rows and over the good ones.
+
+    ``impact_ratio`` compares a level with the attribute's most frequent known
+    level (of equally frequent ones, the first by name).  It is null where
+    that level is never approved, or no level is known.
+    """
+    approved, good = F.col("prob_bad") < F.lit(pd_cutoff), F.col("label") == 0
+    pairs = [F.struct(F.lit(name).alias("attribute"), level.alias("level")) for name, level in groups.items()]
+    counts = rows.select("prob_bad", "label", F.inline(F.array(*pairs))).groupBy("attribute", "level").agg(
+        F.count("*").alias("n"), F.count_if(approved).alias("approved"), F.count_if(good).alias("goods"), F.count_if(approved & good).alias("approved_goods")
+    )
+    rates = materialize(counts.withColumn("approval_rate", F.col("approved") / F.col("n")))
+    usual = rates.where("level is not null").groupBy("attribute").agg(F.min_by("approval_rate", F.struct(-F.col("n"), "level")).alias("usual_rate"))
+    return rates.join(F.broadcast(usual), "attribute", "left").select(
+        "attribute", "level", "n", "approved", "approval_rate", "goods",
+        safe_div(F.col("approved_goods"), F.col("goods")).alias("good_approval_rate"),
+        safe_div(F.col("approval_rate"), F.col("usual_rate")).alias("impact_ratio"),
+    )

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.operators import calibration
 from riskframe.operators import evaluation as ev
 from riskframe.operators import scorecard as sc
-from riskframe.session import shared_stage
+from riskframe.session import materialize, run_dir, shared_stage, write_parquet
 from riskframe.sources.tables import read_applicants, read_bureau, read_runs, read_scores, table_path
 
 FINAL_RUN = "lr_full_final"
@@ -185,3 +186,15 @@ def loss_avoided(spark: SparkSession, data_dir: str, run: str = FINAL_RUN, pd_cu
 def portfolio_decision_summary(spark: SparkSession, data_dir: str, pd_cutoff: float = sc.PD_CUTOFF) -> DataFrame:
     """Approval rate, misclassification and losses of every run at the policy cutoff, in one aggregation."""
     return sc.decision_summary(loss_rows(spark, data_dir, None), pd_cutoff)
+
+
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run's probabilities corrected to the default rates observed, so that one cutoff suits all runs.
+
+    Returns the steps of the correction, and writes the scored rows with their
+    corrected probability.
+    """
+    rows = scored_rows(spark, data_dir)
+    steps = materialize(calibration.calibration_steps(ev.probability_counts(rows)))
+    write_parquet(calibration.calibrate(rows, steps), f"{run_dir(spark, 'probability_calibration')}/scores")
+    return steps

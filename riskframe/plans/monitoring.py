@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.operators import monitoring, profile, scorecard
+from riskframe.operators import cleaning, monitoring, profile, scorecard
+from riskframe.operators.quality import first_loaded
 from riskframe.plans import evaluation
 from riskframe.plans.applications import clean_table
 from riskframe.sources.tables import read_applicants, read_bureau, read_runs, read_scores
@@ -38,3 +39,16 @@ def risk_segment_profile(spark: SparkSession, data_dir: str, run: str = evaluati
     """Defaulters, late payers who recover and punctual payers, and how many of each the final run approves."""
     scores = read_scores(spark, data_dir).where(F.col("run_id") == run)
     return monitoring.risk_segments(clean_table(spark, data_dir), monitoring.latest_probability(scores), profile.DPD_COLUMNS)
+
+
+def fair_lending_audit(spark: SparkSession, data_dir: str, run: str = evaluation.FINAL_RUN, pd_cutoff: float = scorecard.PD_CUTOFF) -> DataFrame:
+    """Whether the run approves applicants of some gender, marital status or age group less often, also among those who pay back."""
+    people = first_loaded(read_applicants(spark, data_dir).select("application_id", "load_seq", "gender", "marital_status", "age", "label"))
+    age = F.when(~F.col("age").isin(*cleaning.INVALID_AGE), F.col("age"))
+    groups = {
+        "gender": monitoring.plain_level("gender"),
+        "marital_status": monitoring.plain_level("marital_status"),
+        "age_band": cleaning.band(age, *cleaning.AGE_BANDS),
+    }
+    rows = evaluation.distinct_scores(spark, data_dir, run).join(people, "application_id")
+    return monitoring.approval_gaps(rows, groups, pd_cutoff)

@@ -77,6 +77,19 @@ def new_application_decisions(
     return write_parquet(decided, f"{out}/decisions")
 
 
+def rejection_reasons(spark: SparkSession, data_dir: str, scorecard: str | None = None, pd_cutoff: float = sc.PD_CUTOFF) -> DataFrame:
+    """Why each new applicant was rejected: the score points that every measure of the scorecard cost them, most first.
+
+    ``scorecard`` is as in ``new_application_decisions``.
+    """
+    if scorecard is None:
+        scorecard = f"{run_dir(spark, 'rejection_reasons')}/scorecard"
+        build_scorecard(spark, data_dir, scorecard)
+    rejected = new_application_decisions(spark, data_dir, scorecard, pd_cutoff).where("decision = 'reject'").select("application_id")
+    rows = undecided_applications(read_applicants(spark, data_dir), read_bureau(spark, data_dir))
+    return Scorecard.load(spark, scorecard).points_lost(rows.join(rejected, "application_id", "left_semi"))
+
+
 def split_by_time(rows: DataFrame, share: float = EARLY_SHARE) -> DataFrame:
     """The rows with ``sample``: 'train' for the earliest ``share`` by loaded_at, then application_id, and 'test' for the rest.
 

@@ -81,6 +81,26 @@ def test_a_saved_scorecard_decides_as_written(spark, folder, tmp_path):
         Scorecard.load(spark, f"{tmp_path}/card").score(read_applicants(spark, folder), ["application_id"])
 
 
+def test_rejected_applicants_learn_what_each_measure_cost_them(spark, folder, tmp_path):
+    bins = spark.createDataFrame(
+        [("dpd30_12m", 1, None, 1.0, None, False, -1.0), ("dpd30_12m", 2, 1.0, None, None, False, 2.0), ("gender", 1, None, None, "F", False, 0.5), ("gender", 2, None, None, "M", False, -0.5)],
+        "variable string, bin_no int, lower double, upper double, level string, is_null_bin boolean, woe double",
+    )
+    terms = spark.createDataFrame([("intercept", -2.9), ("woe_dpd30_12m", 1.0), ("woe_gender", 4.0), ("woe_age", None)], "term string, estimate double")
+    Scorecard(bins, terms).save(f"{tmp_path}/card")
+    decided = {r.application_id: r for r in scorecards.new_application_decisions(spark, folder, f"{tmp_path}/card").collect()}
+    got = scorecards.rejection_reasons(spark, folder, f"{tmp_path}/card").orderBy("application_id", "rank").collect()
+    assert {r.application_id for r in got} == {i for i, r in decided.items() if r.decision == "reject"} == {1000, 1002}
+    point = 20 / math.log(2)
+    first = [(r.variable, r.value, r.rank) for r in got if r.application_id == 1000]
+    assert first == [("gender", "F", 1), ("dpd30_12m", "5", 2), ("age", "30", 3)]
+    assert [r.points_lost / point for r in got if r.application_id == 1000] == pytest.approx([4, 3, 0])
+    assert [(r.variable, r.value) for r in got if r.application_id == 1002] == [("gender", None), ("dpd30_12m", None), ("age", "-3")]
+    best = scorecard.score_value(1 / (1 + math.exp(2.9 + 1 + 2)))
+    for i in (1000, 1002):
+        assert math.isclose(sum(r.points_lost for r in got if r.application_id == i), best - decided[i].score)
+
+
 def test_split_by_time_is_exact_and_breaks_ties_by_id(spark):
     rows = spark.createDataFrame([(i, START) for i in (4, 1, 3)] + [(2, START - dt.timedelta(1)), (0, START + dt.timedelta(1))], "application_id long, loaded_at timestamp")
     samples = {r.application_id: r.sample for r in scorecards.split_by_time(rows, 0.7).collect()}  # 3.5 rows, rounded up
