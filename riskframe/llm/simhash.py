@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.components import connected_components
-from riskframe.llm.text import filled
+from riskframe.llm.text import filled, small_batches
 from riskframe.session import materialize
 
 HASH_SEED = 42
+#: Documents whose texts a worker holds at once.
+ROWS_AT_ONCE = 500
 BYTES = 8
 #: Shingles whose bits are counted at once.
 VOTES_AT_ONCE = 1 << 16
@@ -48,7 +50,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     table = docs.select("doc_id", filled("text").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, ROWS_AT_ONCE):
             found = np.array([simhash(t, shingle_words) for t in batch["text"].to_pylist()], np.uint64)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
 

@@ -28,7 +28,12 @@ def bound(value: Column, use) -> Column:
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``rows``."""
+    """The same rows in batches of at most ``rows``.
+
+    Arrow keeps freed memory for later use, and workers outlive their task, so
+    it is given back after every incoming batch.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+        pa.default_memory_pool().release_unused()
