@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.ranking import task_count
 from riskframe.operators import calibration
 from riskframe.operators import evaluation as ev
 from riskframe.operators import scorecard as sc
@@ -18,18 +19,29 @@ def _score_inputs(data_dir: str) -> list[str]:
     return [table_path(data_dir, "model_scores"), table_path(data_dir, "applicants")]
 
 
+def _score_tasks(spark: SparkSession, data_dir: str) -> int:
+    """Partitions for the score rows; their number follows the rows, so a task's share stays the same size."""
+    return task_count(read_scores(spark, data_dir))
+
+
+def _distinct(spark: SparkSession, data_dir: str, run: str | None, tasks: int) -> DataFrame:
+    """Score rows with a probability, each delivered row counted once, dealt out by application.
+
+    Few rows are copies, so combining them before the shuffle would only fill
+    the memory of the reading tasks.
+    """
+    scores = read_scores(spark, data_dir).where(F.col("prob_bad").isNotNull())
+    return (scores if run is None else scores.where(F.col("run_id") == run)).repartition(tasks, "application_id").dropDuplicates()
+
+
 def distinct_scores(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Score rows with a probability, each delivered row counted once (shared per session).
 
-    The de-duplication is an aggregate over every column, so copies are
-    combined inside each task before the shuffle and an id delivered many
-    times is spread over tasks by its distinct rows.  For one run only that
-    run's rows are read and de-duplicated.
+    For one run only that run's rows are read and de-duplicated.
     """
 
     def build():
-        scores = read_scores(spark, data_dir).where(F.col("prob_bad").isNotNull())
-        return (scores if run is None else scores.where(F.col("run_id") == run)).dropDuplicates()
+        return _distinct(spark, data_dir, run, _score_tasks(spark, data_dir))
 
     return shared_stage(spark, f"distinct_scores {run or ''}", _score_inputs(data_dir), build)
 
@@ -47,13 +59,14 @@ def first_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def scored_rows(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Distinct scores joined to the first-loaded label; unlabelled and unknown ids dropped (shared per session).
 
-    The join on the id is left to AQE, which splits a skewed id's partition
-    of the scores across tasks.
+    The scores are shuffled once, by id, both to drop copies and to meet their
+    label; the labels of a task fit a hash table, so the scores are not sorted.
     """
 
     def build():
-        labels = first_labels(spark, data_dir).where(F.col("label").isNotNull())
-        return distinct_scores(spark, data_dir, run).join(labels, "application_id", "inner")
+        tasks = _score_tasks(spark, data_dir)
+        labels = first_labels(spark, data_dir).where(F.col("label").isNotNull()).repartition(tasks, "application_id")
+        return _distinct(spark, data_dir, run, tasks).join(labels.hint("shuffle_hash"), "application_id", "inner")
 
     return shared_stage(spark, f"scored_rows {run or ''}", _score_inputs(data_dir), build)
 
