@@ -273,12 +273,15 @@ def probability(link: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-link))
 
 
-def predict(df: DataFrame, coefficients: DataFrame | dict[str, float | None]) -> DataFrame:
-    """Log-odds and probability of default from a (term, estimate) table; a null feature gives null."""
+def predict(df: DataFrame, coefficients: DataFrame | dict[str, float | None], keep: Sequence[str] = ()) -> DataFrame:
+    """Log-odds and probability of default from a (term, estimate) table; a null feature gives null.
+
+    Further columns of ``df`` named in ``keep`` stay with their row.
+    """
     if isinstance(coefficients, DataFrame):
         coefficients = {r["term"]: r["estimate"] for r in coefficients.collect()}
     link = log_odds(coefficients)
-    return df.select("application_id", "label", link.alias("link"), probability(link).alias("prob_bad"))
+    return df.select("application_id", "label", *keep, link.alias("link"), probability(link).alias("prob_bad"))
 
 
 def stepwise_aic(patterns: DataFrame, candidates: Sequence[str], start: Sequence[str] | None = None) -> list[tuple]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,8 +136,9 @@ def clean_woe_encoder(spark: SparkSession, data_dir: str) -> tuple[binning.WoeEn
     return binning.WoeEncoder.from_table(table, NUMERIC_VARIABLES, TEXT_VARIABLES), table
 
 
-def encode(clean: DataFrame, encoder: binning.WoeEncoder) -> DataFrame:
-    return encoder.transform(clean, ["application_id", "label", "balance_lakh"], MODEL_VARIABLES)
+def encode(clean: DataFrame, encoder: binning.WoeEncoder, keep: Sequence[str] = ()) -> DataFrame:
+    """The model input of the clean applications; further columns named in ``keep`` stay with their row."""
+    return encoder.transform(clean, ["application_id", "label", "balance_lakh", *keep], MODEL_VARIABLES)
 
 
 def woe_encode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,17 +114,14 @@ def woe_scorecard_build(
     out = run_dir(spark, "woe_scorecard_build")
     clean = clean_table(spark, data_dir)
     split = materialize(sampling.stratified_split(clean, seed=seed))
-    rows = clean.join(split.select("application_id", "is_train"), "application_id")
+    rows = materialize(clean.join(split.select("application_id", "is_train"), "application_id"))
     encoder, bins = fit_woe_encoder(rows.where(F.col("is_train")))
     bins.write.parquet(f"{out}/bins")
-    encoded = materialize(
-        encode(rows, encoder).join(split.select("application_id", "is_train"), "application_id")
-    )
+    encoded = materialize(encode(rows, encoder, ["is_train"]))
     fitted = lg.fit(materialize(lg.pattern_table(encoded.where(F.col("is_train")), list(features))), list(features))
     lg.coefficient_frame(spark, fitted).write.parquet(f"{out}/coefficients")
     coefs = {"intercept": fitted.estimate("intercept"), **{f: fitted.estimate(f) for f in features}}
-    predicted = lg.predict(encoded, coefs).join(encoded.select("application_id", "is_train"), "application_id")
-    scored = predicted.select(
+    scored = lg.predict(encoded, coefs, ["is_train"]).select(
         "application_id", "label", "is_train", "prob_bad",
         sc.score_of(F.col("prob_bad")).alias("score"),
         sc.decision(F.col("prob_bad"), pd_cutoff).alias("decision"),
