@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe.operators import forest as fo
 from riskframe.operators import trees
 from riskframe.operators.binning import NUMERIC_VARIABLES, TEXT_VARIABLES
 
@@ -54,3 +55,27 @@ def test_forest_does_not_grow_with_the_rows(spark):
         sizes.append(trees.fit_forest(rows, num_trees=5, leaves=100).stages[-1].totalNumNodes)
     assert max(sizes) <= 5 * 2 * 100 and max(sizes) <= 1.4 * min(sizes), sizes
     assert np.all(np.array(sizes) > 50)
+
+
+def test_deeper_trees_take_no_more_passes(spark):
+    """Labels are noise, so trees on more rows are deeper."""
+    jobs, sizes = [], []
+    for n in (100, 5000):
+        rows = applications(spark, n, bad="hash(id) % 2 = 0")
+        prep = trees.fit_prep(rows)
+        spark.sparkContext.setJobGroup(f"forest of {n}", "")
+        sizes.append(trees.fit_forest(rows, num_trees=3, prep=prep).stages[-1].totalNumNodes)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"forest of {n}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sizes[1] > 10 * sizes[0] and jobs[0] == jobs[1] > 0, (sizes, jobs)
+
+
+def test_nodes_too_large_for_a_task_split_alike(spark, monkeypatch):
+    """Every split has one best place, so trees are the same whether or not whole-table counts choose their upper splits."""
+    rows = applications(spark, 4000, bad="dpd30_12m >= 5 and cc_util_12m >= 3 and age < 8")
+    whole = trees.fit_forest(rows, num_trees=4, candidates="all")
+    monkeypatch.setattr(fo, "BRANCH_ROWS", 600)
+    parted = trees.fit_forest(rows, num_trees=4, candidates="all")
+    assert parted.stages[-1].totalNumNodes == whole.stages[-1].totalNumNodes == 4 * 7
+    assert parted.stages[-1].importances == pytest.approx(whole.stages[-1].importances)
+    assert trees.forest_votes(parted, rows, "f").where("predicted <> label or prob_bad <> label").count() == 0
