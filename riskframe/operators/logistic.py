@@ -4,8 +4,8 @@ Rows are first reduced to distinct feature patterns with their row and bad
 counts; the binomial likelihood depends on nothing else, so every fit runs
 over the (much smaller) pattern table, with the share of bads as label and
 the row count as weight.  The fits are MLlib's
-``GeneralizedLinearRegression``.  Model searches fit the candidate models of
-a step side by side.
+``GeneralizedLinearRegression``.  The stepwise search only compares AICs: it
+fits all candidate models of a step side by side, in the same few passes.
 """
 
 from __future__ import annotations
@@ -16,10 +16,9 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import count
-from multiprocessing.pool import ThreadPool
 
 import numpy as np
-from pyspark import inheritable_thread_target
+import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.stat import Correlation, Summarizer
@@ -34,8 +33,8 @@ MAX_ITER = 25
 TOLERANCE = 1e-9
 #: Share of a feature's variance left by earlier features below which it counts as collinear with them.
 ALIAS_TOL = 1e-7
-#: Candidate models of a search step that are fitted at the same time.
-PARALLEL_FITS = 8
+#: A model of a search is fitted when a further step would lower its deviance by less than this.
+SETTLED = 1e-8
 DEFAULT_FEATURES = ["woe_dpd30_12m", "woe_cc_util_12m", "woe_trades_12m", "woe_inquiries_12m"]
 
 
@@ -188,12 +187,73 @@ class _Sample:
             _spread(model.transform(data), kept) if with_spread else {},
         )
 
-    def fit_many(self, models: Sequence[Sequence[str]]) -> list[LogitFit]:
-        """The models' fits without ``spread``, several at a time."""
-        in_thread = inheritable_thread_target(self.rows.sparkSession)
-        tasks = [in_thread(lambda m=m: self.fit(m, with_spread=False)) for m in models]
-        with ThreadPool(min(PARALLEL_FITS, len(tasks))) as pool:
-            return pool.map(lambda task: task(), tasks)
+
+class _Search:
+    """AICs of many models: a pass over the patterns takes one Newton step for each model that still moves."""
+
+    def __init__(self, sample: _Sample):
+        self.sample = sample
+        #: Deviance and estimates by the features that a model keeps.
+        self.known: dict[frozenset[str], tuple[float, dict[str, float]]] = {}
+
+    def aics(self, models: Sequence[Sequence[str]], near: Sequence[str] = ()) -> list[float]:
+        """The models' AICs; the steps start from the estimates of the model ``near``, if that is known."""
+        kept = [frozenset(non_aliased(self.sample.correlations(m), m)) for m in models]
+        start = self.known.get(frozenset(near), (0.0, {}))[1]
+        moving = {}
+        for model in kept:
+            if model not in self.known:
+                terms = ["intercept", *sorted(model)]
+                moving[model] = terms, np.array([start.get(t, 0.0) for t in terms]), math.inf
+        for _ in range(MAX_ITER):
+            if not moving:
+                break
+            sums = _newton_sums(self.sample.rows, self.sample.features, [(t, b) for t, b, _ in moving.values()])
+            for (model, (terms, estimates, last)), (deviance, slope, curvature) in zip(list(moving.items()), sums):
+                if not deviance <= last + 1e-6 * abs(deviance):
+                    del moving[model]
+                    continue
+                step = np.linalg.lstsq(curvature, slope)[0]
+                left = float(slope @ step)
+                if left < SETTLED:
+                    self.known[model] = deviance - left, dict(zip(terms, estimates))
+                    del moving[model]
+                else:
+                    moving[model] = terms, estimates + step, deviance
+        for model in {m for m in kept if m not in self.known}:
+            fitted = self.sample.fit(sorted(model), with_spread=False)
+            self.known[model] = fitted.deviance, fitted.estimates
+        return [float(self.known[m][0]) + 2.0 * (len(m) + 1) for m in kept]
+
+
+def _newton_sums(rows: DataFrame, features: Sequence[str], models: Sequence[tuple[list[str], np.ndarray]]) -> list[tuple]:
+    """Deviance, slope and curvature of the log-likelihood of each (terms, estimates) model, from one pass over the patterns."""
+    place = {t: i for i, t in enumerate(["intercept", *features])}
+    columns = [([place[t] for t in terms], estimates) for terms, estimates in models]
+
+    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = 0.0
+        for batch in batches:
+            x = np.column_stack([np.ones(len(batch)), batch[features].to_numpy(float)])
+            y, w = batch["label"].to_numpy(), batch["weight"].to_numpy()
+            parts = []
+            for at, estimates in columns:
+                own = x[:, at]
+                link = own @ estimates
+                mu = np.exp(-np.logaddexp(0.0, -link))
+                deviance = 2.0 * (w @ (np.logaddexp(0.0, link) - y * link))
+                parts += [[deviance], own.T @ (w * (y - mu)), ((own.T * (w * mu * (1.0 - mu))) @ own).ravel()]
+            total += np.concatenate(parts)
+        if np.ndim(total):
+            yield pd.DataFrame({"sums": [total]})
+
+    total = sum(np.array(r.sums) for r in rows.mapInPandas(summed, "sums array<double>").collect())
+    out = []
+    for terms, _ in models:
+        k = len(terms)
+        own, total = np.split(total, [1 + k + k * k])
+        out.append((own[0], own[1 : k + 1], own[k + 1 :].reshape(k, k)))
+    return out
 
 
 def _spread(predicted: DataFrame, features: Sequence[str]) -> dict[str, float]:
@@ -292,18 +352,19 @@ def stepwise_aic(patterns: DataFrame, candidates: Sequence[str], start: Sequence
     current = list(start if start is not None else candidates)
     with _proportions(patterns) as rows:
         sample = _Sample.of(rows, sorted({*candidates, *current}))
-        aic = sample.fit(current, with_spread=False).aic
+        search = _Search(sample)
+        aic = search.aics([current])[0]
         trace = [(0, "start", None, aic, len(current))]
         for step in count(1):
             moves = [("drop", t, [f for f in current if f != t]) for t in current]
             moves += [("add", t, [*current, t]) for t in candidates if t not in current]
             if not moves:
                 break
-            fits = sample.fit_many([features for _, _, features in moves])
-            best, (action, term, features) = min(zip(fits, moves), key=lambda tried: (tried[0].aic, tried[1][1]))
-            if not best.aic < aic:
+            aics = search.aics([features for _, _, features in moves], near=current)
+            best, (action, term, features) = min(zip(aics, moves), key=lambda tried: (tried[0], tried[1][1]))
+            if not best < aic:
                 break
-            current, aic = features, best.aic
+            current, aic = features, best
             trace.append((step, action, term, aic, len(current)))
     return trace
 

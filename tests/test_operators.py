@@ -547,3 +547,18 @@ def test_quantiles_count_the_rows_once(spark):
     rows = spark.range(101).select(F.lit("g").alias("g"), once("id").alias("value"))
     box = profile.box_stats(rows, ["g"]).first()
     assert (box.q1, box.median, box.q3, box.n) == (25.0, 50.0, 75.0, 101) and seen.value == 101
+
+
+def test_stepwise_search_passes_over_the_patterns_for_all_candidates_at_once(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(400, 8))
+    label = (rng.random(400) < 1 / (1 + np.exp(-x[:, 0] + 1))).astype(int)
+    names = [f"x{i}" for i in range(8)]
+    rows = spark.createDataFrame([(*map(float, r), int(y)) for r, y in zip(x, label)], [*names, "label"])
+    patterns = logistic.pattern_table(rows, names)
+    spark.sparkContext.setJobGroup("search", "")
+    trace = logistic.stepwise_aic(patterns, names)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("search"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # A search that fits each of its candidates alone runs at least five jobs for each.
+    assert len(trace) > 4 and jobs < 5 * len(trace) + 15, (trace, jobs)
