@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from riskframe.operators import forest as fo
@@ -79,3 +80,13 @@ def test_nodes_too_large_for_a_task_split_alike(spark, monkeypatch):
     assert parted.stages[-1].totalNumNodes == whole.stages[-1].totalNumNodes == 4 * 7
     assert parted.stages[-1].importances == pytest.approx(whole.stages[-1].importances)
     assert trees.forest_votes(parted, rows, "f").where("predicted <> label or prob_bad <> label").count() == 0
+
+
+def test_saved_forest_votes_alike(spark, tmp_path):
+    rows = applications(spark, 1000, bad="pmod(hash(id), 10) < dpd30_12m")
+    forest = trees.fit_forest(rows, num_trees=7)
+    forest.write().save(f"{tmp_path}/forest")
+    loaded = PipelineModel.load(f"{tmp_path}/forest")
+    first, second = (trees.forest_votes(m, rows, "f").orderBy("application_id").collect() for m in (forest, loaded))
+    assert first == second and len({r.prob_bad for r in first}) > 2
+    assert trees.importances(forest, "f") == trees.importances(loaded, "f")
