@@ -82,6 +82,25 @@ def test_nodes_too_large_for_a_task_split_alike(spark, monkeypatch):
     assert trees.forest_votes(parted, rows, "f").where("predicted <> label or prob_bad <> label").count() == 0
 
 
+def test_large_nodes_split_on_their_own_as_together(monkeypatch):
+    """Nodes of any size give the same tree, and its leaves hold the shares of bads of the rows that fall into them."""
+    rng = np.random.default_rng(5)
+    codes = rng.integers(0, 9, (4, 3000)).astype(np.uint8)
+    bad, weight = rng.random(3000) < codes[1] / 12, rng.poisson(1.0, 3000) + 1
+    growth = fo.Growth(features=4, bins=9, candidates=2, least=3, max_depth=50, seed=1)
+    grown = []
+    for alone in (1, 40, 10_000):
+        monkeypatch.setattr(fo, "ROWS_ALONE", alone)
+        grown.append(growth.branch(codes, fo.weighed(weight, bad), 0, growth.draws(0, 0)))
+    nodes, gains = grown[0]
+    assert len(nodes) > 300 and all((n == nodes).all() and (g == gains).all() for n, g in grown[1:])
+    leaf = fo.leaves(nodes, codes)
+    n, bads = np.bincount(leaf, weight, len(nodes)), np.bincount(leaf, weight * bad, len(nodes))
+    ends = nodes["feature"] < 0
+    assert n[~ends].sum() == 0 and n[ends].min() >= 3
+    assert nodes["bad_share"][ends] == pytest.approx(bads[ends] / n[ends])
+
+
 def test_saved_forest_votes_alike(spark, tmp_path):
     rows = applications(spark, 1000, bad="pmod(hash(id), 10) < dpd30_12m")
     forest = trees.fit_forest(rows, num_trees=7)
