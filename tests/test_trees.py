@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskframe.operators import forest as fo
 from riskframe.operators import trees
 from riskframe.operators.binning import NUMERIC_VARIABLES, TEXT_VARIABLES
+from riskframe.plans import trees as plans
 
 
 def applications(spark, n, gender="'F'", profession="'SAL'", bad="dpd30_12m >= 7"):
@@ -109,3 +110,18 @@ def test_saved_forest_votes_alike(spark, tmp_path):
     first, second = (trees.forest_votes(m, rows, "f").orderBy("application_id").collect() for m in (forest, loaded))
     assert first == second and len({r.prob_bad for r in first}) > 2
     assert trees.importances(forest, "f") == trees.importances(loaded, "f")
+
+
+def test_classes_are_weighed_without_running_the_split(spark, tmp_path, monkeypatch):
+    joined, weigh = [], trees.balance_weights
+
+    def spied(df):
+        joined.append("Join" in df._jdf.queryExecution().optimizedPlan().toString())
+        return weigh(df)
+
+    monkeypatch.setattr(trees, "balance_weights", spied)
+    monkeypatch.setattr(plans, "clean_table", lambda *_: applications(spark, 400, bad="id % 10 = 0").drop("weight"))
+    rows = plans.split_rows(spark, str(tmp_path))
+    assert joined == [False]
+    sums = rows.groupBy("label").agg(F.sum("weight"), F.sum(F.col("is_train").cast("int"))).collect()
+    assert {r[0]: (pytest.approx(r[1]), r[2]) for r in sums} == {0: (200.0, 252), 1: (200.0, 28)}
